@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.operators import analytics as A
+from wardflow.operators import quality as Q
 from wardflow.sources.tables import load_tables
 
 
@@ -113,3 +114,60 @@ def run_understaffed_equipment_types(spark: SparkSession, tables_dir: str) -> Da
 
 def run_types_purchased_in_years(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.types_purchased_in_years(_load(spark, tables_dir, "equipment_unit"))
+
+
+# ---------------------------------------------------------------- audits
+
+QUALITY_TABLES = (
+    "employee",
+    "doctor",
+    "patient",
+    "admission",
+    "admission_number",
+    "examination",
+    "room_stay",
+    "room_service",
+    "equipment_unit",
+    "technician_type",
+    "room_access",
+)
+
+
+def run_audit_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.audit_not_null(_load(spark, tables_dir, *QUALITY_TABLES))
+
+
+def run_audit_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.audit_domains(_load(spark, tables_dir, "employee", "admission", "equipment_unit"))
+
+
+def run_audit_text_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.audit_text_lengths(_load(spark, tables_dir, *QUALITY_TABLES))
+
+
+def run_audit_primary_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.audit_primary_keys(_load(spark, tables_dir, *QUALITY_TABLES))
+
+
+def run_audit_unique_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.audit_unique_keys(_load(spark, tables_dir, "employee", "admission_number"))
+
+
+def run_audit_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.audit_foreign_keys(_load(spark, tables_dir, *QUALITY_TABLES))
+
+
+def run_require_admission_number(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.require_admission_number(_load(spark, tables_dir, "admission_number"))
+
+
+def run_require_exam_comment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.require_exam_comment(_load(spark, tables_dir, "examination"))
+
+
+def run_check_supervisors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.check_supervisors(_load(spark, tables_dir, "employee"))
+
+
+def run_data_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.data_quality_report(_load(spark, tables_dir, *QUALITY_TABLES))
