@@ -82,3 +82,8 @@ def person_name(first: Column | str, last: Column | str) -> Column:
 def row_struct(columns: list[str]) -> Column:
     """All columns as one struct, which orders rows by the columns in turn, nulls first."""
     return F.struct(*[F.col(c) for c in columns])
+
+
+def ntz_literal(value) -> Column:
+    """A TIMESTAMP_NTZ literal from a naive datetime, independent of any time zone setting."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")

@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.operators import analytics as A
 from wardflow.operators import quality as Q
-from wardflow.sources.tables import load_tables
+from wardflow.operators import reports as P
+from wardflow.operators import rules as R
+from wardflow.session import new_run_dir
+from wardflow.sources.tables import load_tables, table_path, write_and_read
 
 
 def _load(spark: SparkSession, tables_dir: str, *names: str):
@@ -171,3 +174,58 @@ def run_check_supervisors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_data_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.data_quality_report(_load(spark, tables_dir, *QUALITY_TABLES))
+
+
+# ---------------------------------------------------------------- rules
+
+
+def run_assign_admission_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number new admissions and append the numbers to a new version of admission_number."""
+    t = _load(spark, tables_dir, "admission", "admission_number")
+    run = new_run_dir(spark, "assign_admission_numbers")
+    added = write_and_read(R.assign_admission_numbers(t), f"{run}/new_numbers")
+    t["admission_number"].unionByName(added).write.parquet(table_path(run, "admission_number"))
+    return added
+
+
+def run_apply_insurance_percent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.apply_insurance_percent(_load(spark, tables_dir, "admission")["admission"])
+
+
+def run_schedule_emergency_followups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Schedule follow-ups and write the admission table carrying them."""
+    t = _load(spark, tables_dir, "room_stay", "room_service", "admission")
+    run = new_run_dir(spark, "schedule_emergency_followups")
+    followups = write_and_read(R.schedule_emergency_followups(t), f"{run}/followups")
+    R.with_followups(t["admission"], followups).write.parquet(table_path(run, "admission"))
+    return followups
+
+
+def run_refresh_inspections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refresh stale inspections and write the equipment_unit table with the new times."""
+    t = _load(spark, tables_dir, "equipment_unit", "technician_type")
+    run = new_run_dir(spark, "refresh_inspections")
+    result = write_and_read(R.refresh_inspections(t), f"{run}/refresh")
+    result.drop("refreshed").write.parquet(table_path(run, "equipment_unit"))
+    return result
+
+
+# ---------------------------------------------------------------- reports
+
+
+def run_patient_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.patient_report(_load(spark, tables_dir, "admission", "patient"))
+
+
+def run_doctor_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.doctor_report(_load(spark, tables_dir, "examination", "employee", "doctor"))
+
+
+def run_admission_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _load(spark, tables_dir, "admission_number", "admission", "room_stay", "examination")
+    return P.admission_report(t)
+
+
+def run_discharge_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _load(spark, tables_dir, "admission", "examination", "employee", "patient")
+    return P.discharge_summaries(t)

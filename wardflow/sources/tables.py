@@ -92,3 +92,18 @@ def write_tables(tables: Tables, base: str, mode: str = "overwrite") -> None:
     """Write each table to ``<base>/<table>.parquet``; ``overwrite`` replaces an earlier copy whole."""
     for name, df in tables.items():
         df.write.mode(mode).parquet(table_path(base, name))
+
+
+def write_and_read(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` once as Parquet at a fresh ``path`` and return it read back.
+
+    Later steps then read the written files instead of recomputing the plan, and the
+    lineage is cut at this point.
+    """
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path) if not partition_by else (
+        df.sparkSession.read.parquet(path).select(*df.columns)
+    )
