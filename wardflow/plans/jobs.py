@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.operators import analytics as A
+from wardflow.operators import ingest as I
 from wardflow.operators import quality as Q
 from wardflow.operators import reports as P
 from wardflow.operators import rules as R
@@ -229,3 +230,91 @@ def run_admission_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_discharge_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _load(spark, tables_dir, "admission", "examination", "employee", "patient")
     return P.discharge_summaries(t)
+
+
+# ---------------------------------------------------------------- batch ingestion
+
+
+def _ingest_output(spark: SparkSession, job: str, table: str, outcome: DataFrame) -> tuple[str, DataFrame]:
+    """Write a validation outcome once, partitioned by status, and read it back.
+
+    The ``status=accepted`` folder holds the rows to append to the table and the
+    ``status=rejected`` folder is the quarantine, each row with the rule it failed.
+    """
+    run = new_run_dir(spark, job)
+    return run, write_and_read(outcome, table_path(run, table), partition_by=["status"])
+
+
+def run_ingest_patients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _load(spark, tables_dir, "patient")
+    return _ingest_output(spark, "ingest_patients", "patient", I.ingest_patients(t["patient"]))[1]
+
+
+def run_ingest_doctors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _load(spark, tables_dir, "doctor", "employee")
+    outcome = I.ingest_doctors(t["doctor"], t["employee"])
+    return _ingest_output(spark, "ingest_doctors", "doctor", outcome)[1]
+
+
+def run_ingest_room_services(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _load(spark, tables_dir, "room_service")
+    outcome = I.ingest_room_services(t["room_service"])
+    return _ingest_output(spark, "ingest_room_services", "room_service", outcome)[1]
+
+
+def run_ingest_room_access(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _load(spark, tables_dir, "room_access", "employee")
+    outcome = I.ingest_room_access(t["room_access"], t["employee"])
+    return _ingest_output(spark, "ingest_room_access", "room_access", outcome)[1]
+
+
+def run_ingest_technician_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _load(spark, tables_dir, "technician_type", "employee")
+    outcome = I.ingest_technician_types(t["technician_type"], t["employee"])
+    return _ingest_output(spark, "ingest_technician_types", "technician_type", outcome)[1]
+
+
+def run_ingest_admission_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _load(spark, tables_dir, "admission_number", "admission")
+    outcome = I.ingest_admission_numbers(t["admission_number"], t["admission"])
+    return _ingest_output(spark, "ingest_admission_numbers", "admission_number", outcome)[1]
+
+
+def run_ingest_examinations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _load(spark, tables_dir, "examination", "employee", "admission")
+    outcome = I.ingest_examinations(t["examination"], t["employee"], t["admission"])
+    return _ingest_output(spark, "ingest_examinations", "examination", outcome)[1]
+
+
+def run_ingest_equipment_units(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _load(spark, tables_dir, "equipment_unit", "technician_type")
+    outcome = I.ingest_equipment_units(t["equipment_unit"], t["technician_type"])
+    return _ingest_output(spark, "ingest_equipment_units", "equipment_unit", outcome)[1]
+
+
+def run_ingest_employees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _load(spark, tables_dir, "employee")
+    return _ingest_output(spark, "ingest_employees", "employee", I.ingest_employees(t["employee"]))[1]
+
+
+def run_ingest_room_stays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validate stays, then write the admission table with the Emergency follow-ups."""
+    t = _load(spark, tables_dir, "room_stay", "admission", "room_service")
+    outcome = I.ingest_room_stays(t["room_stay"], t["admission"], t["room_service"])
+    run, result = _ingest_output(spark, "ingest_room_stays", "room_stay", outcome)
+    followups = I.followups_from_stays(result)
+    R.with_followups(t["admission"], followups).write.parquet(table_path(run, "admission"))
+    return result
+
+
+def run_ingest_admissions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validate admissions and write the new admission numbers beside the outcome."""
+    t = _load(spark, tables_dir, "admission", "patient", "admission_number")
+    outcome = I.ingest_admissions(t["admission"], t["patient"], t["admission_number"])
+    run, result = _ingest_output(spark, "ingest_admissions", "admission", outcome)
+    (
+        result.filter(result.admission_num.isNotNull())
+        .select("admission_num", "start_date", "ssn")
+        .write.parquet(f"{run}/admission_number_added")
+    )
+    return result
