@@ -8,9 +8,14 @@ written result read back, so the work is done once.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardflow.operators import analytics as A
+from wardflow.operators import changes as C
+from wardflow.operators import hierarchy as H
 from wardflow.operators import ingest as I
 from wardflow.operators import quality as Q
 from wardflow.operators import reports as P
@@ -318,3 +323,88 @@ def run_ingest_admissions(spark: SparkSession, tables_dir: str) -> DataFrame:
         .write.parquet(f"{run}/admission_number_added")
     )
     return result
+
+
+# ---------------------------------------------------------------- changes and deletes
+
+CHANGE_TABLES = ("admission", "admission_number", "admission_change")
+
+
+def run_apply_payment_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply payments; write the new admission table and the rejected changes with a reason."""
+    t = _load(spark, tables_dir, *CHANGE_TABLES)
+    updated, rejected = C.apply_payment_changes(t, t["admission_change"])
+    run = new_run_dir(spark, "apply_payment_changes")
+    rejected.write.parquet(f"{run}/quarantine")
+    return write_and_read(updated, table_path(run, "admission"))
+
+
+def run_discharge_admissions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply discharges; write the new admission table, summaries and rejected changes."""
+    t = _load(spark, tables_dir, "admission", "admission_change", "examination", "employee", "patient")
+    updated, winners, rejected = C.discharge_admissions(t, t["admission_change"])
+    run = new_run_dir(spark, "discharge_admissions")
+    rejected.write.parquet(f"{run}/quarantine")
+    P.discharge_summaries(t, keys=winners).write.parquet(f"{run}/discharge_summaries")
+    return write_and_read(updated, table_path(run, "admission"))
+
+
+def run_rekey_admissions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay re-keys; write the new admission and admission_number tables."""
+    t = _load(spark, tables_dir, "admission", "admission_number", "examination", "room_stay",
+              "admission_change")
+    run = new_run_dir(spark, "rekey_admissions")
+    replayed = write_and_read(C.replay_rekeys(t, t["admission_change"]), f"{run}/replay")
+    moves = replayed.filter(F.col("kind") == F.lit("move"))
+    C.rekey_table(t["admission"], moves).write.parquet(table_path(run, "admission"))
+    C.rekey_table(t["admission_number"], moves).write.parquet(table_path(run, "admission_number"))
+    return replayed.filter(F.col("kind") == F.lit("change")).select(
+        "seq", "status", "final_start_date", "final_ssn"
+    )
+
+
+def _deletion_summary(before: Tables, after: Tables) -> DataFrame:
+    """rows_before and rows_deleted per table, from counts of the input and the written output."""
+    parts = [
+        before[name].select(F.lit(name).alias("table_name"), F.lit(1).alias("b"), F.lit(0).alias("a"))
+        .unionByName(after[name].select(F.lit(name).alias("table_name"), F.lit(0).alias("b"), F.lit(1).alias("a")))
+        for name in after
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.groupBy("table_name").agg(
+        F.sum("b").cast("bigint").alias("rows_before"),
+        (F.sum("b") - F.sum("a")).cast("bigint").alias("rows_deleted"),
+    )
+
+
+def _write_tables(run: str, tables: Tables) -> Tables:
+    return {name: write_and_read(df, table_path(run, name)) for name, df in tables.items()}
+
+
+def run_cascade_delete_employees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delete employee 10, its reports at any depth and their rows; write the five tables."""
+    t = _load(spark, tables_dir, "employee", *C.EMPLOYEE_DEPENDANTS)
+    remaining, _ = C.cascade_delete_employees(t, root=10)
+    written = _write_tables(new_run_dir(spark, "cascade_delete_employees"), remaining)
+    return _deletion_summary({n: t[n].select() for n in written}, {n: d.select() for n, d in written.items()})
+
+
+def run_purge_admissions_before(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delete admissions started before 2020-01-01 and their children; write the four tables."""
+    t = _load(spark, tables_dir, "admission", "admission_number", "examination", "room_stay")
+    remaining, _ = C.purge_admissions_before(t, datetime.datetime(2020, 1, 1))
+    written = _write_tables(new_run_dir(spark, "purge_admissions_before"), remaining)
+    return _deletion_summary({n: t[n].select() for n in written}, {n: d.select() for n, d in written.items()})
+
+
+# ---------------------------------------------------------------- hierarchy
+
+
+def run_reporting_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return H.reporting_chains(_load(spark, tables_dir, "employee"))
+
+
+def run_transitive_report_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return H.transitive_report_counts(_load(spark, tables_dir, "employee"))
