@@ -20,8 +20,10 @@ from wardflow.operators import ingest as I
 from wardflow.operators import quality as Q
 from wardflow.operators import reports as P
 from wardflow.operators import rules as R
-from wardflow.session import new_run_dir
-from wardflow.sources.tables import load_tables, table_path, write_and_read
+from wardflow.schemas import ALL_TABLES
+from wardflow.session import new_run_dir, shared_dir
+from wardflow.sources.snapshots import write_snapshot
+from wardflow.sources.tables import load_tables, table_counts, table_path, write_and_read
 
 
 def _load(spark: SparkSession, tables_dir: str, *names: str):
@@ -408,3 +410,19 @@ def run_reporting_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_transitive_report_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.transitive_report_counts(_load(spark, tables_dir, "employee"))
+
+
+# ---------------------------------------------------------------- sources and sinks
+
+
+def run_load_hospital_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed, schema-checked read of the twelve tables, registered as views, with row counts."""
+    t = load_tables(spark, tables_dir, ALL_TABLES, register_views=True)
+    return table_counts(t)
+
+
+def run_snapshot_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all twelve tables as a new snapshot version under the shared snapshots folder."""
+    t = load_tables(spark, tables_dir, ALL_TABLES)
+    target = f"{shared_dir(spark)}/wardflow-snapshots/hospital"
+    return write_snapshot(t, target)[1]
