@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -187,7 +187,8 @@ def replay_rekeys(t: Tables, changes: DataFrame) -> DataFrame:
     """Decide every re-key in arrival order and trace where each original key ends up.
 
     Output rows of kind 'change' carry (seq, status, final key when applied); rows of
-    kind 'move' map an original key to its final key. A change with a missing old or
+    kind 'move' map an original key to its final key; rows of kind 'step' record that
+    the rows of an original key moved to a new key at a seq. A change with a missing old or
     new value is rejected outright; the rest are grouped by the connected component
     of keys they link and replayed per component, in parallel across components.
     """
@@ -218,6 +219,8 @@ def replay_rekeys(t: Tables, changes: DataFrame) -> DataFrame:
             ok = occupied[old] and (new == old or not occupied[new]) and not r.old_has_children
             if ok:
                 if new != old:
+                    for origin in groups[old]:
+                        out.append(("step", r.seq, None, origin[0], origin[1], new[0], new[1]))
                     groups[new] = groups[new] + groups[old]
                     groups[old] = []
                     occupied[new], occupied[old] = True, False
@@ -478,3 +481,174 @@ UNION ALL SELECT 'examination', count(*),
 UNION ALL SELECT 'room_stay', count(*),
   count(*) FILTER (WHERE (admission_start_date, ssn) IN (SELECT (start_date, ssn) FROM gone)) FROM room_stay
 """
+
+
+# ---------------------------------------------------------------- the whole feed in seq order
+
+
+def key_intervals(replayed: DataFrame) -> DataFrame:
+    """Where the rows of each moved original key were, as seq intervals.
+
+    One row per (orig key, location, from_seq, to_seq): the rows were at the location
+    for seq values strictly between from_seq and to_seq (null meaning unbounded).
+    Keys that never moved have no rows here and stay at their own key throughout.
+    """
+    steps = replayed.filter(F.col("kind") == F.lit("step")).select(
+        "seq", "orig_start_date", "orig_ssn",
+        F.col("final_start_date").alias("loc_start_date"), F.col("final_ssn").alias("loc_ssn"),
+    )
+    first = steps.groupBy("orig_start_date", "orig_ssn").agg(F.min("seq").alias("to_seq")).select(
+        "orig_start_date", "orig_ssn",
+        F.col("orig_start_date").alias("loc_start_date"), F.col("orig_ssn").alias("loc_ssn"),
+        F.lit(None).cast("bigint").alias("from_seq"), "to_seq",
+    )
+    by_origin = Window.partitionBy("orig_start_date", "orig_ssn").orderBy("seq")
+    later = steps.select(
+        "orig_start_date", "orig_ssn", "loc_start_date", "loc_ssn",
+        F.col("seq").alias("from_seq"), F.lead("seq").over(by_origin).alias("to_seq"),
+    )
+    return first.unionByName(later)
+
+
+def _covers(seq: F.Column) -> F.Column:
+    return (F.col("from_seq").isNull() | (F.col("from_seq") < seq)) & (
+        F.col("to_seq").isNull() | (seq < F.col("to_seq"))
+    )
+
+
+def admission_at(events: DataFrame, intervals: DataFrame, admission_keys: DataFrame) -> DataFrame:
+    """For events (seq, at_start_date, at_ssn): the original admission key at that key then.
+
+    Adds ``adm_start_date`` / ``adm_ssn`` (null when no admission was there). Moved
+    admissions are found through their intervals (an equi-join on the location plus a
+    seq range filter); unmoved ones are at their own key.
+    """
+    origins = admission_keys.select(
+        F.col("start_date").alias("orig_start_date"), F.col("ssn").alias("orig_ssn")
+    )
+    moved_admissions = intervals.join(origins, ["orig_start_date", "orig_ssn"], "left_semi")
+    moved = events.join(
+        moved_admissions,
+        (F.col("loc_start_date") == F.col("at_start_date")) & (F.col("loc_ssn") == F.col("at_ssn"))
+        & _covers(F.col("seq")),
+    ).select("seq", F.col("orig_start_date").alias("adm_start_date"), F.col("orig_ssn").alias("adm_ssn"))
+    still = origins.join(
+        intervals.select("orig_start_date", "orig_ssn").distinct(),
+        ["orig_start_date", "orig_ssn"], "left_anti",
+    )
+    unmoved = events.join(
+        still,
+        (F.col("orig_start_date") == F.col("at_start_date")) & (F.col("orig_ssn") == F.col("at_ssn")),
+    ).select("seq", F.col("orig_start_date").alias("adm_start_date"), F.col("orig_ssn").alias("adm_ssn"))
+    return events.join(moved.unionByName(unmoved), "seq", "left")
+
+
+def apply_change_feed(t: Tables, changes: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Apply every change in ascending seq, each seeing the state left by smaller seqs.
+
+    Re-keys do not depend on payments or discharges, so they are replayed first (per
+    key component). A discharge then applies to the admission standing at its key at
+    its seq, and a payment to the admission standing at the single key that all rows
+    of its number stand at, at its seq. The last applied change of each kind per
+    admission wins. Kinds other than payment, discharge and rekey are rejected.
+
+    Returns the final admission rows with ``admission_num`` (the single number held at
+    the final key, else null), the rejected changes with a reason, and the applied
+    discharges (seq, start_date, ssn) to summarise.
+    """
+    spark = changes.sparkSession
+    ensure_checkpoint_dir(spark)
+    feed = changes.dropDuplicates(["seq"])
+    unknown_kind = feed.filter(~F.coalesce(F.col("kind").isin(list(KNOWN_KINDS)), F.lit(False))).select(
+        "seq", F.lit("unknown_kind").alias("reason")
+    )
+    replayed = replay_rekeys(t, feed).checkpoint(eager=True)
+    intervals = key_intervals(replayed).checkpoint(eager=True)
+    admission_keys = t["admission"].select(*KEY).distinct()
+
+    # discharges
+    discharges = changes_of_kind(feed, DISCHARGE).select(
+        "seq", F.col("start_date").alias("at_start_date"), F.col("ssn").alias("at_ssn"), "end_date"
+    )
+    placed = admission_at(discharges, intervals, admission_keys)
+    applied_discharges = placed.filter(F.col("adm_start_date").isNotNull())
+    discharge_win = applied_discharges.groupBy("adm_start_date", "adm_ssn").agg(
+        F.max(F.struct("seq", "end_date")).getField("end_date").alias("_end"),
+        F.lit(True).alias("_ended"),
+    )
+
+    # payments
+    payments = changes_of_kind(feed, PAYMENT).select("seq", "admission_num", "visit_cost")
+    holders = (
+        t["admission_number"].filter(F.col("admission_num").isNotNull())
+        .select("admission_num", F.col("start_date").alias("orig_start_date"), F.col("ssn").alias("orig_ssn"))
+        .distinct()
+    )
+    held = payments.join(holders, "admission_num")
+    moved_loc = held.join(intervals, ["orig_start_date", "orig_ssn"]).filter(_covers(F.col("seq"))).select(
+        "seq", "loc_start_date", "loc_ssn"
+    )
+    still_loc = held.join(
+        intervals.select("orig_start_date", "orig_ssn").distinct(), ["orig_start_date", "orig_ssn"], "left_anti"
+    ).select("seq", F.col("orig_start_date").alias("loc_start_date"), F.col("orig_ssn").alias("loc_ssn"))
+    locations = (
+        moved_loc.unionByName(still_loc).distinct()
+        .groupBy("seq")
+        .agg(F.count(F.lit(1)).alias("_locs"), F.min(F.struct("loc_start_date", "loc_ssn")).alias("_loc"))
+    )
+    resolved = payments.join(locations, "seq", "left").select(
+        "seq", "visit_cost", "_locs",
+        F.col("_loc.loc_start_date").alias("at_start_date"), F.col("_loc.loc_ssn").alias("at_ssn"),
+    )
+    payment_reason = (
+        F.when(F.col("_locs").isNull(), F.lit("unknown_number"))
+        .when(F.col("_locs") > 1, F.lit("ambiguous_number"))
+        .when(~F.coalesce(F.col("visit_cost") > 0, F.lit(False)), F.lit("cost_not_positive"))
+    )
+    resolved = resolved.withColumn("reason", payment_reason)
+    paid = admission_at(
+        resolved.filter(F.col("reason").isNull()).select("seq", "at_start_date", "at_ssn", "visit_cost"),
+        intervals,
+        admission_keys,
+    )
+    payment_win = paid.filter(F.col("adm_start_date").isNotNull()).groupBy("adm_start_date", "adm_ssn").agg(
+        F.max(F.struct("seq", "visit_cost")).getField("visit_cost").alias("_cost"),
+        F.lit(True).alias("_paid"),
+    )
+
+    # final rows
+    moves = replayed.filter(F.col("kind") == F.lit("move"))
+    win_cols = lambda df: df.withColumnRenamed("adm_start_date", "start_date").withColumnRenamed("adm_ssn", "ssn")
+    updated = (
+        t["admission"]
+        .join(win_cols(discharge_win), KEY, "left")
+        .join(win_cols(payment_win), KEY, "left")
+        .withColumn("end_date", F.when(F.col("_ended"), F.col("_end")).otherwise(F.col("end_date")))
+        .withColumn("visit_cost", F.when(F.col("_paid"), F.col("_cost")).otherwise(F.col("visit_cost")))
+        .select(*ADMISSION_COLUMNS)
+    )
+    updated = rekey_table(updated, moves)
+    numbers = (
+        rekey_table(t["admission_number"], moves)
+        .filter(F.col("admission_num").isNotNull())
+        .select(*KEY, "admission_num").distinct()
+        .groupBy(*KEY)
+        .agg(F.count(F.lit(1)).alias("_n"), F.min("admission_num").alias("_num"))
+        .select(*KEY, F.when(F.col("_n") == 1, F.col("_num")).alias("admission_num"))
+    )
+    final = updated.join(numbers, KEY, "left").select(*ADMISSION_COLUMNS, "admission_num")
+
+    rejected = (
+        unknown_kind
+        .unionByName(placed.filter(F.col("adm_start_date").isNull()).select("seq", F.lit("unknown_admission").alias("reason")))
+        .unionByName(resolved.filter(F.col("reason").isNotNull()).select("seq", "reason"))
+        .unionByName(paid.filter(F.col("adm_start_date").isNull()).select("seq", F.lit("no_admission").alias("reason")))
+        .unionByName(
+            replayed.filter((F.col("kind") == F.lit("change")) & (F.col("status") == F.lit("rejected")))
+            .select("seq", F.lit("rekey_refused").alias("reason"))
+        )
+    )
+    summaries_for = applied_discharges.select(
+        "seq", F.col("at_start_date").alias("start_date"), F.col("at_ssn").alias("ssn")
+    )
+    return final, rejected, summaries_for

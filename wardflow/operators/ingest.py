@@ -340,12 +340,19 @@ def ingest_equipment_units(
 
 
 def ingest_admissions(
-    new: DataFrame, patient: DataFrame, admission_number: DataFrame
+    new: DataFrame,
+    patient: DataFrame,
+    admission_number: DataFrame,
+    earlier_keys: DataFrame | None = None,
+    numbered_after: int | None = None,
 ) -> DataFrame:
     """Admissions: insurance share set to 65, checks, then numbers for new accepted keys.
 
     Accepted keys without a stored non-null number are numbered after the largest
     stored number, in ascending (start_date, ssn); other rows get a null number.
+    ``earlier_keys`` (keys accepted by earlier batches) makes a repeat of such a key a
+    primary-key rejection, and ``numbered_after`` continues the numbering after the
+    numbers earlier batches gave out.
     """
     cols = _cols("admission")
     rewritten = R.apply_insurance_percent(new)
@@ -361,35 +368,61 @@ def ingest_admissions(
         [KeyRule("primary_key", ("start_date", "ssn"))],
         cols,
     )
+    if earlier_keys is not None:
+        out = reject_seen_keys(out, earlier_keys, ["start_date", "ssn"])
     outcome = finish(out, cols)
     new_keys = (
         outcome.filter(F.col("status") == F.lit(ACCEPTED))
         .select("start_date", "ssn")
         .join(R.numbered_keys(admission_number), ["start_date", "ssn"], "left_anti")
     )
-    numbers = R.number_new_keys(new_keys, R.largest_number(admission_number)).withColumn(
-        "status", F.lit(ACCEPTED)
-    )
+    after = R.largest_number(admission_number)
+    if numbered_after is not None:
+        after = max(after, numbered_after)
+    numbers = R.number_new_keys(new_keys, after).withColumn("status", F.lit(ACCEPTED))
     return outcome.join(numbers, ["start_date", "ssn", "status"], "left").select(
         *cols, "status", "rule", "admission_num"
     )
 
 
+def reject_seen_keys(rows: DataFrame, seen: DataFrame, key: list[str], rule: str = "primary_key") -> DataFrame:
+    """Surviving rows whose key was already accepted earlier fail ``rule``."""
+    seen = seen.select(*key).distinct().withColumn("_seen", F.lit(True))
+    return (
+        rows.join(seen, key, "left")
+        .withColumn(
+            RULE,
+            F.when(F.col(RULE).isNull() & F.col("_seen").isNotNull(), F.lit(rule)).otherwise(F.col(RULE)),
+        )
+        .drop("_seen")
+    )
+
+
 # ---------------------------------------------------------------- employees
 
 
-def ingest_employees(new: DataFrame) -> DataFrame:
+def ingest_employees(
+    new: DataFrame, stored: DataFrame | None = None, full_rows: bool = False
+) -> DataFrame:
     """Employees, supervisor rules first, reference to the manager checked until stable.
 
     A manager's level is that of the first row (in the order of all columns) with its
     id; an id on no row passes the supervisor rule. After the key rules, rows whose
     manager is on no accepted row are rejected, repeatedly, since each rejection can
     orphan that employee's own reports; each round is checkpointed.
+
+    ``stored`` holds rows accepted before (for example by earlier micro-batches). They
+    come first in every order, so they keep their ids and offices, serve as managers,
+    and are not themselves re-checked or returned.
     """
     cols = _cols("employee")
-    tagged = tag_rows(new)
+    incoming = new.select(*cols).withColumn("_stored", F.lit(False))
+    if stored is not None:
+        incoming = stored.select(*cols).withColumn("_stored", F.lit(True)).unionByName(incoming)
+    order = ["_order"] + cols
+    tagged = tag_rows(incoming).withColumn("_order", (~F.col("_stored")).cast("int"))
     first_rows = tagged.groupBy("employee_id").agg(
-        F.min(F.struct(*[F.col(c) for c in cols])).getField("employee_level").alias("_mgr_level")
+        F.min(F.struct(*[F.col(c) for c in order])).getField("employee_level").alias("_mgr_level")
     )
     mgr = first_rows.select(
         F.col("employee_id").alias("manager_id"),
@@ -405,31 +438,33 @@ def ingest_employees(new: DataFrame) -> DataFrame:
         F.col("_is_division"),
         F.col("_is_general"),
     ).isNotNull()
+    fresh = ~F.col("_stored")
     out = validate(
         tagged,
         [
-            ("supervisor", supervisor),
+            ("supervisor", fresh & supervisor),
             (
                 "not_null",
-                any_missing("employee", ["first_name", "last_name", "employee_id", "employee_level"]),
+                fresh & any_missing("employee", ["first_name", "last_name", "employee_id", "employee_level"]),
             ),
             (
                 "domain",
-                (F.col("salary") <= 0) | (F.col("employee_id") <= 0) | (F.col("office_number") <= 0),
+                fresh & ((F.col("salary") <= 0) | (F.col("employee_id") <= 0) | (F.col("office_number") <= 0)),
             ),
             (
                 "length",
-                any_too_wide(
+                fresh & any_too_wide(
                     "employee",
                     ["job_title", "first_name", "last_name", "street", "town", "zip", "employee_level"],
                 ),
             ),
         ],
         [KeyRule("primary_key", ("employee_id",)), KeyRule("unique", ("office_number",))],
-        cols,
+        order,
     )
-    out = reject_orphaned_reports(out.select(*cols, TAG, RULE))
-    return finish(out, ["employee_id", "manager_id", "employee_level", "office_number"])
+    out = reject_orphaned_reports(out.select(*cols, "_stored", TAG, RULE))
+    shown = cols if full_rows else ["employee_id", "manager_id", "employee_level", "office_number"]
+    return finish(out.filter(~F.col("_stored")), shown)
 
 
 def reject_orphaned_reports(rows: DataFrame) -> DataFrame:

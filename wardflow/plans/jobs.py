@@ -24,6 +24,8 @@ from wardflow.schemas import ALL_TABLES
 from wardflow.session import new_run_dir, shared_dir
 from wardflow.sources.snapshots import write_snapshot
 from wardflow.sources.tables import load_tables, table_counts, table_path, write_and_read
+from wardflow.plans.load_all import validate_and_load_all
+from wardflow.streaming import jobs as S
 
 
 def _load(spark: SparkSession, tables_dir: str, *names: str):
@@ -426,3 +428,34 @@ def run_snapshot_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = load_tables(spark, tables_dir, ALL_TABLES)
     target = f"{shared_dir(spark)}/wardflow-snapshots/hospital"
     return write_snapshot(t, target)[1]
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def run_stream_ingest_examinations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return S.stream_ingest_examinations(spark, tables_dir)
+
+
+def run_stream_ingest_admissions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return S.stream_ingest_admissions(spark, tables_dir)
+
+
+def run_stream_emergency_followups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return S.stream_emergency_followups(spark, tables_dir)
+
+
+def run_stream_discharge_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return S.stream_discharge_summaries(spark, tables_dir)
+
+
+def run_stream_ingest_employees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return S.stream_ingest_employees(spark, tables_dir)
+
+
+def run_stream_admission_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return S.stream_admission_changes(spark, tables_dir)
+
+
+def run_validate_and_load_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return validate_and_load_all(spark, tables_dir)
