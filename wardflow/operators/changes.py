@@ -386,8 +386,9 @@ def cascade_delete_employees(t: Tables, root: int = 10) -> tuple[Tables, DataFra
 def purge_admissions_before(t: Tables, cutoff: dt.datetime) -> tuple[Tables, DataFrame]:
     """Delete admissions started before ``cutoff`` with their numbers, examinations and stays.
 
-    The date filter is applied first on every table (and pushed to the scan), so only
-    old rows take part in the key join. Child rows whose key is no admission stay.
+    The date filter is pushed into the admission scan, so only the old keys are
+    collected; every table is still read whole, since all of its rows are rewritten.
+    Child rows whose key is no admission stay.
     """
     limit = ntz_literal(cutoff)
     old_keys = (
