@@ -296,7 +296,9 @@ def ingest_room_stays(
         F.col(RULE).isNull() & F.col("_emergency").isNotNull(),
         add_calendar_months("admission_start_date", months),
     )
-    return finish(out.withColumn("emergency_followup", followup), cols + ["emergency_followup"])
+    return finish(out.withColumn("emergency_followup", followup), cols + ["emergency_followup"]).select(
+        *cols, "status", "rule", "emergency_followup"
+    )
 
 
 def followups_from_stays(stays_outcome: DataFrame) -> DataFrame:
@@ -489,3 +491,184 @@ def reject_orphaned_reports(rows: DataFrame) -> DataFrame:
             .drop("_orphan")
             .checkpoint(eager=True)
         )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+#
+# The same outcomes stated with windows: the first surviving row per key is the one
+# numbered 1 in the order of all columns, nulls first.
+
+
+def _outcome_sql(
+    source: str,
+    columns: list[str],
+    row_rules: list[tuple[str, str]],
+    key_rules: list[tuple[str, list[str]]],
+    extra: str = "",
+) -> str:
+    order = ", ".join(f"{c} ASC NULLS FIRST" for c in columns)
+    cases = " ".join(f"WHEN {cond} THEN '{name}'" for name, cond in row_rules)
+    steps = [f"s0 AS (SELECT *, CASE {cases} END AS r0 FROM ({source}) src)"]
+    for i, (name, key) in enumerate(key_rules):
+        part = ", ".join(key)
+        present = " AND ".join(f"{k} IS NOT NULL" for k in key)
+        steps.append(
+            f"s{i + 1} AS (SELECT *, CASE WHEN r{i} IS NULL AND {present} AND row_number() OVER "
+            f"(PARTITION BY {part}, (r{i} IS NULL AND {present}) ORDER BY {order}) > 1 "
+            f"THEN '{name}' ELSE r{i} END AS r{i + 1} FROM s{i})"
+        )
+    last = len(key_rules)
+    return (
+        "WITH " + ",\n".join(steps) + f"\nSELECT {', '.join(columns)}, "
+        f"CASE WHEN r{last} IS NULL THEN 'accepted' ELSE 'rejected' END AS status, r{last} AS rule"
+        f"{extra} FROM s{last}"
+    )
+
+
+def _too_long(column: str, width: int) -> str:
+    return f"coalesce(strlen({column}) > {width}, false)"
+
+
+INGEST_PATIENTS_SQL = _outcome_sql(
+    "SELECT nullif(rtrim(ssn, ' '), '') AS ssn, nullif(first_name, '') AS first_name, "
+    "nullif(last_name, '') AS last_name, nullif(street, '') AS street, nullif(town, '') AS town, "
+    "nullif(rtrim(zip, ' '), '') AS zip, nullif(rtrim(telephone, ' '), '') AS telephone FROM patient",
+    ["ssn", "first_name", "last_name", "street", "town", "zip", "telephone"],
+    [
+        ("not_null", "ssn IS NULL OR first_name IS NULL OR last_name IS NULL"),
+        ("length", " OR ".join([
+            _too_long("ssn", 9), _too_long("zip", 5), _too_long("telephone", 10),
+            _too_long("first_name", 1000), _too_long("last_name", 1000),
+            _too_long("street", 1000), _too_long("town", 1000),
+        ])),
+    ],
+    [("primary_key", ["ssn"])],
+)
+
+INGEST_DOCTORS_SQL = _outcome_sql(
+    "SELECT * FROM doctor",
+    ["employee_id", "medical_school", "gender", "specialty"],
+    [
+        ("not_null", "employee_id IS NULL OR medical_school IS NULL OR medical_school = ''"),
+        ("length", " OR ".join([
+            _too_long("medical_school", 1000), _too_long("specialty", 1000), _too_long("gender", 10),
+        ])),
+        ("foreign_key", "NOT EXISTS (SELECT 1 FROM employee e WHERE e.employee_id = src.employee_id)"),
+    ],
+    [("primary_key", ["employee_id"])],
+)
+
+INGEST_ROOM_SERVICES_SQL = _outcome_sql(
+    "SELECT * FROM room_service",
+    ["room_number", "service"],
+    [
+        ("not_null", "room_number IS NULL OR service IS NULL OR service = ''"),
+        ("length", _too_long("service", 1000)),
+    ],
+    [("primary_key", ["room_number", "service"])],
+)
+
+
+def _employee_link_sql(table: str, other: str) -> str:
+    return _outcome_sql(
+        f"SELECT * FROM {table}",
+        ["employee_id", other],
+        [
+            ("not_null", f"employee_id IS NULL OR {other} IS NULL"),
+            ("foreign_key", "NOT EXISTS (SELECT 1 FROM employee e WHERE e.employee_id = src.employee_id)"),
+        ],
+        [("primary_key", ["employee_id", other])],
+    )
+
+
+INGEST_ROOM_ACCESS_SQL = _employee_link_sql("room_access", "room_number")
+INGEST_TECHNICIAN_TYPES_SQL = _employee_link_sql("technician_type", "type_id")
+
+INGEST_ADMISSION_NUMBERS_SQL = _outcome_sql(
+    "SELECT * FROM admission_number",
+    ["admission_num", "start_date", "ssn"],
+    [
+        ("number_missing", "admission_num IS NULL"),
+        ("not_null", "start_date IS NULL OR ssn IS NULL OR ssn = ''"),
+        ("foreign_key", "NOT EXISTS (SELECT 1 FROM admission a "
+                        "WHERE a.start_date = src.start_date AND a.ssn = src.ssn)"),
+    ],
+    [("primary_key", ["start_date", "ssn"]), ("unique", ["admission_num"])],
+)
+
+INGEST_EXAMINATIONS_SQL = _outcome_sql(
+    "SELECT * FROM examination",
+    ["employee_id", "start_date", "comments", "ssn"],
+    [
+        ("comment_missing", "comments IS NULL OR comments = ''"),
+        ("not_null", "employee_id IS NULL OR start_date IS NULL OR ssn IS NULL OR ssn = ''"),
+        ("length", f"{_too_long('comments', 2000)} OR {_too_long("rtrim(ssn, ' ')", 9)}"),
+        ("foreign_key", "NOT EXISTS (SELECT 1 FROM employee e WHERE e.employee_id = src.employee_id) "
+                        "OR NOT EXISTS (SELECT 1 FROM admission a "
+                        "WHERE a.start_date = src.start_date AND a.ssn = src.ssn)"),
+    ],
+    [("primary_key", ["employee_id", "start_date", "comments", "ssn"])],
+)
+
+INGEST_ROOM_STAYS_SQL = _outcome_sql(
+    "SELECT * FROM room_stay",
+    ["start_date", "end_date", "room_number", "admission_start_date", "ssn"],
+    [
+        ("not_null", "start_date IS NULL OR end_date IS NULL OR room_number IS NULL "
+                     "OR admission_start_date IS NULL OR ssn IS NULL OR ssn = ''"),
+        ("foreign_key", "NOT EXISTS (SELECT 1 FROM admission a "
+                        "WHERE a.start_date = src.admission_start_date AND a.ssn = src.ssn)"),
+    ],
+    [("primary_key", ["room_number", "admission_start_date", "ssn"])],
+    extra=", CASE WHEN r1 IS NULL AND room_number IN "
+    "(SELECT room_number FROM room_service WHERE service = 'Emergency') THEN "
+    "CAST(CASE WHEN CAST(admission_start_date AS DATE) = last_day(CAST(admission_start_date AS DATE)) "
+    "THEN last_day(CAST(admission_start_date AS DATE) + INTERVAL 2 MONTH) "
+    "ELSE CAST(CAST(admission_start_date AS DATE) + INTERVAL 2 MONTH AS DATE) END AS TIMESTAMP) "
+    "+ (date_trunc('second', admission_start_date) - CAST(CAST(admission_start_date AS DATE) AS TIMESTAMP)) "
+    "END AS emergency_followup",
+)
+
+INGEST_EQUIPMENT_UNITS_SQL = _outcome_sql(
+    "SELECT year_of_purchase, CASE WHEN type_id IN (SELECT type_id FROM technician_type) "
+    "AND last_inspection_time < TIMESTAMP '2024-11-15 00:00:00' THEN TIMESTAMP '2025-01-15 00:00:00' "
+    "ELSE last_inspection_time END AS last_inspection_time, serial_number, room_number, type_id "
+    "FROM equipment_unit",
+    ["year_of_purchase", "last_inspection_time", "serial_number", "room_number", "type_id"],
+    [
+        ("not_null", "serial_number IS NULL OR serial_number = '' OR type_id IS NULL"),
+        ("domain", "year_of_purchase <= 0"),
+        ("length", _too_long("serial_number", 10)),
+    ],
+    [("primary_key", ["serial_number", "type_id"])],
+)
+
+_ADMISSION_OUTCOME_SQL = _outcome_sql(
+    "SELECT visit_cost, CAST(65.00 AS DECIMAL(5,2)) AS percent_insurance, start_date, "
+    "future_visit_date, end_date, ssn FROM admission",
+    ["visit_cost", "percent_insurance", "start_date", "future_visit_date", "end_date", "ssn"],
+    [
+        ("not_null", "visit_cost IS NULL OR start_date IS NULL OR ssn IS NULL OR ssn = ''"),
+        ("domain", "visit_cost <= 0"),
+        ("length", _too_long("rtrim(ssn, ' ')", 9)),
+        ("foreign_key", "NOT EXISTS (SELECT 1 FROM patient p WHERE p.ssn = src.ssn)"),
+    ],
+    [("primary_key", ["start_date", "ssn"])],
+)
+
+INGEST_ADMISSIONS_SQL = f"""
+WITH outcome AS ({_ADMISSION_OUTCOME_SQL}),
+fresh AS (
+  SELECT start_date, ssn FROM outcome o WHERE status = 'accepted' AND NOT EXISTS (
+    SELECT 1 FROM admission_number n WHERE n.start_date = o.start_date AND n.ssn = o.ssn
+      AND n.admission_num IS NOT NULL)
+),
+numbered AS (
+  SELECT start_date, ssn,
+    CAST((SELECT coalesce(max(admission_num), 0) FROM admission_number)
+         + row_number() OVER (ORDER BY start_date, ssn) AS BIGINT) AS admission_num
+  FROM fresh
+)
+SELECT o.*, CASE WHEN o.status = 'accepted' THEN n.admission_num END AS admission_num
+FROM outcome o LEFT JOIN numbered n ON n.start_date = o.start_date AND n.ssn = o.ssn
+"""

@@ -15,6 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardflow.schemas import ALL_TABLES
 from wardflow.sources.tables import Tables, read_table, table_path
 
 
@@ -70,3 +71,8 @@ def read_snapshot(spark: SparkSession, target: str, tables: tuple[str, ...]) ->
     if folder is None:
         raise FileNotFoundError(f"no complete snapshot under {target}")
     return {name: read_table(spark, folder, name) for name in tables}
+
+
+SNAPSHOT_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS rows_written FROM {t}" for t in ALL_TABLES
+)

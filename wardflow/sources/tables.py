@@ -107,3 +107,10 @@ def write_and_read(df: DataFrame, path: str, partition_by: list[str] | None = No
     return df.sparkSession.read.schema(df.schema).parquet(path) if not partition_by else (
         df.sparkSession.read.parquet(path).select(*df.columns)
     )
+
+
+LOAD_HOSPITAL_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS row_count, "
+    f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS distinct_row_count"
+    for t in ALL_TABLES
+)
