@@ -252,22 +252,32 @@ def ingest_admission_numbers(new: DataFrame, admission: DataFrame) -> DataFrame:
     return finish(out, cols)
 
 
+def examination_row_rules(new: DataFrame, employee: DataFrame, admission: DataFrame) -> DataFrame:
+    """Examination rows with ``_rule`` set by the row rules (everything but the key rule).
+
+    Works on a batch or a stream: the reference checks are joins with static parents.
+    """
+    flagged = with_presence(new, employee, {"employee_id": "employee_id"}, "_emp")
+    flagged = with_presence(flagged, admission, {"start_date": "start_date", "ssn": "ssn"}, "_adm")
+    return flagged.withColumn(
+        RULE,
+        first_failing(
+            [
+                ("comment_missing", is_missing("comments", text=True)),
+                ("not_null", any_missing("examination", ["employee_id", "start_date", "ssn"])),
+                ("length", any_too_wide("examination", ["comments", "ssn"])),
+                ("foreign_key", ~(F.col("_emp") & F.col("_adm"))),
+            ]
+        ),
+    )
+
+
 def ingest_examinations(new: DataFrame, employee: DataFrame, admission: DataFrame) -> DataFrame:
     """Examinations: a comment is required everywhere; any employee may examine."""
     cols = _cols("examination")
-    tagged = with_presence(tag_rows(new), employee, {"employee_id": "employee_id"}, "_emp")
-    tagged = with_presence(tagged, admission, {"start_date": "start_date", "ssn": "ssn"}, "_adm")
-    out = validate(
-        tagged,
-        [
-            ("comment_missing", is_missing("comments", text=True)),
-            ("not_null", any_missing("examination", ["employee_id", "start_date", "ssn"])),
-            ("length", any_too_wide("examination", ["comments", "ssn"])),
-            ("foreign_key", ~(F.col("_emp") & F.col("_adm"))),
-        ],
-        [KeyRule("primary_key", tuple(cols))],
-        cols,
-    )
+    out = examination_row_rules(tag_rows(new), employee, admission)
+    for rule in [KeyRule("primary_key", tuple(cols))]:
+        out = apply_key_rule(out, rule, cols)
     return finish(out, cols)
 
 

@@ -109,19 +109,20 @@ FROM admission
 # ---------------------------------------------------------------- emergency follow-ups
 
 
-def emergency_admission_keys(room_stay: DataFrame, room_service: DataFrame) -> DataFrame:
-    """Distinct admission keys (start_date, ssn) with a stay in a room offering Emergency."""
-    rooms = rooms_with_service({"room_service": room_service}, EMERGENCY)
-    return (
-        room_stay.join(rooms, "room_number", "left_semi")
-        .select(F.col("admission_start_date").alias("start_date"), "ssn")
-        .distinct()
-    )
-
+def schedule_emergency_followups(
+    t: Tables, months: int = FOLLOWUP_MONTHS, distinct: bool = True
+) -> DataFrame:
+    """Follow-up dates for admissions with an Emergency stay: start plus ``months`` calendar months.
 
-def schedule_emergency_followups(t: Tables, months: int = FOLLOWUP_MONTHS) -> DataFrame:
-    """Follow-up dates for admissions with an Emergency stay: start plus ``months`` calendar months."""
-    keys = emergency_admission_keys(t["room_stay"], t["room_service"])
+    ``distinct=False`` leaves one row per matching stay, for a caller (a stream) that
+    de-duplicates the keys itself.
+    """
+    rooms = rooms_with_service({"room_service": t["room_service"]}, EMERGENCY)
+    keys = t["room_stay"].join(rooms, "room_number", "left_semi").select(
+        F.col("admission_start_date").alias("start_date"), "ssn"
+    )
+    if distinct:
+        keys = keys.distinct()
     admitted = t["admission"].select("start_date", "ssn").distinct()
     return keys.join(admitted, ["start_date", "ssn"], "left_semi").select(
         "start_date", "ssn", add_calendar_months("start_date", months).alias("future_visit_date")
