@@ -89,3 +89,20 @@ def test_examinations_comment_rules(spark):
     got = rows(I.ingest_examinations(exams, emp, adm), "comments", "rule")
     assert got == {("", "comment_missing"): 1, ("  ", None): 1, ("n/a", None): 1,
                    ("n/a", "primary_key"): 1, ("é" * 1001, "length"): 1, ("x", "foreign_key"): 1}
+
+
+def test_batch_into_stored_tables(spark):
+    stored_emp = table(spark, "employee", [_employee(1, "General", None, office=1),
+                                           _employee(2, "Division", 1, office=2)])
+    incoming = table(spark, "employee", [
+        _employee(3, "Regular", 2, office=3),   # manager stored earlier
+        _employee(2, "Division", 1, office=9),  # id already stored
+        _employee(4, "Regular", 1, office=4),   # stored manager is not a Division
+    ])
+    got = {(r.employee_id, r.office_number): r.rule
+           for r in I.ingest_batch({"employee": stored_emp}, "employee", incoming).collect()}
+    assert got == {(3, 3): None, (2, 9): "primary_key", (4, 4): "supervisor"}
+    access = table(spark, "room_access", [(1, 5), (1, 6), (7, 5)])
+    t = {"employee": stored_emp, "room_access": table(spark, "room_access", [(1, 5)])}
+    assert rows(I.ingest_batch(t, "room_access", access), "employee_id", "room_number", "rule") == {
+        (1, 5, "primary_key"): 1, (1, 6, None): 1, (7, 5, "foreign_key"): 1}

@@ -86,3 +86,20 @@ def test_change_feed_matches_one_at_a_time_replay(spark):
     final, _, _ = C.apply_change_feed(t, table(spark, "admission_change", feed))
     got = rows(final, "visit_cost", "start_date", "end_date", "ssn")
     assert got == _simulate(adm, num, children, feed)
+
+
+def test_cascade_from_patient_reaches_grandchildren(spark):
+    t = {
+        "patient": table(spark, "patient", [("A", "a", "x", None, None, None, None),
+                                            ("B", "b", "y", None, None, None, None)]),
+        "admission": table(spark, "admission", [(D("1.00"), D("65.00"), T(2020, 1, 1), None, None, "A"),
+                                                (D("1.00"), D("65.00"), T(2020, 1, 1), None, None, "B")]),
+        "admission_number": table(spark, "admission_number", [(1, T(2020, 1, 1), "A"), (2, T(2020, 1, 1), "B")]),
+        "examination": table(spark, "examination", [(5, T(2020, 1, 1), None, "A"), (5, T(2020, 1, 1), "x", "B")]),
+        "room_stay": table(spark, "room_stay", [(T(2020, 1, 1), T(2020, 1, 2), 3, T(2020, 1, 1), "A")]),
+    }
+    keys = spark.createDataFrame([("A",)], "ssn string")
+    remaining, summary = C.cascade_delete(t, "patient", keys)
+    assert {r.table_name: r.rows_deleted for r in summary.collect()} == {
+        "patient": 1, "admission": 1, "admission_number": 1, "examination": 1, "room_stay": 1}
+    assert rows(remaining["examination"], "ssn") == {("B",): 1}

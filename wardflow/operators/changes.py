@@ -20,7 +20,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from wardflow.functions.columns import ntz_literal
 from wardflow.operators.rules import ADMISSION_COLUMNS
-from wardflow.schemas import LONG, TS
+from wardflow.schemas import LONG, PRIMARY_KEYS, REFERENCES, STORED_TABLES, TS
 from wardflow.session import ensure_checkpoint_dir
 
 Tables = dict[str, DataFrame]
@@ -326,8 +326,9 @@ def rekey_table(df: DataFrame, moves: DataFrame, start_col: str = "start_date")
 # ---------------------------------------------------------------- deletes
 
 
-def descendants(employee: DataFrame, root: int) -> DataFrame:
-    """Ids deleted with ``root``: the root and, repeatedly, every row reporting to a deleted id.
+def descendants(employee: DataFrame, roots: DataFrame) -> DataFrame:
+    """Ids deleted with ``roots`` (column employee_id): the roots and, repeatedly, every
+    employee row reporting to a deleted id.
 
     A frontier grows one level per round and is anti-joined with the ids already
     found, so cycles end the search; each round is checkpointed.
@@ -339,8 +340,7 @@ def descendants(employee: DataFrame, root: int) -> DataFrame:
         .distinct()
         .checkpoint(eager=True)
     )
-    found = employee.sparkSession.range(1).select(F.lit(root).cast("bigint").alias("employee_id"))
-    found = found.checkpoint(eager=True)
+    found = roots.select("employee_id").dropna().distinct().checkpoint(eager=True)
     frontier = found
     while True:
         nxt = (
@@ -356,33 +356,79 @@ def descendants(employee: DataFrame, root: int) -> DataFrame:
         frontier = nxt
 
 
-EMPLOYEE_DEPENDANTS = ("doctor", "examination", "technician_type", "room_access")
-
+def cascade_delete(t: Tables, table: str, keys: DataFrame) -> tuple[Tables, DataFrame]:
+    """Delete the rows of ``table`` whose primary key is in ``keys``, and all their dependants.
 
-def cascade_delete_employees(t: Tables, root: int = 10) -> tuple[Tables, DataFrame]:
-    """Delete an employee, every report at any depth, and every row that depends on them.
+    Deletion follows every reference of the schema, parents before children: a deleted
+    employee takes its reports at any depth, its doctor row, examinations, skills and
+    room access; a deleted patient takes its admissions, which take their numbers,
+    examinations and stays. A row goes when one of its references matches a deleted
+    parent key; rows with a null reference stay. The deleted keys of a table are
+    checkpointed once, since several child tables join them. Only tables in ``t``
+    change.
 
-    Returns the five tables without the deleted rows and a summary per table:
-    table_name, rows_before, rows_deleted.
+    Returns the remaining tables and a summary per table: table_name, rows_before,
+    rows_deleted.
     """
-    deleted = descendants(t["employee"], root).withColumn("_gone", F.lit(True))
+    ensure_checkpoint_dir(t[table].sparkSession)
+    roots = keys.select(*PRIMARY_KEYS[table]).dropna().distinct()
+    if table == "employee":
+        roots = descendants(t["employee"], roots)
+    gone: dict[str, DataFrame] = {}
     remaining: Tables = {}
     summaries = []
-    for name in ("employee",) + EMPLOYEE_DEPENDANTS:
-        marked = t[name].join(deleted, "employee_id", "left")
+    for name in STORED_TABLES:
+        if name not in t:
+            continue
+        marked = t[name]
+        flags = []
+        if name == table:
+            marked = marked.join(roots.withColumn("_d0", F.lit(True)), list(PRIMARY_KEYS[name]), "left")
+            flags.append("_d0")
+        for i, ref in enumerate(REFERENCES, start=1):
+            if ref.child != name or ref.parent == ref.child or ref.parent not in gone:
+                continue
+            parent_keys = (
+                gone[ref.parent]
+                .select(*[F.col(p).alias(c) for p, c in zip(ref.parent_cols, ref.child_cols)])
+                .distinct()
+                .withColumn(f"_d{i}", F.lit(True))
+            )
+            marked = marked.join(parent_keys, list(ref.child_cols), "left")
+            flags.append(f"_d{i}")
+        if not flags:
+            continue
+        deleted = F.lit(False)
+        for flag in flags:
+            deleted = deleted | F.coalesce(F.col(flag), F.lit(False))
+        marked = marked.withColumn("_gone", deleted)
+        if any(ref.parent == name and ref.child != name for ref in REFERENCES):
+            gone[name] = (
+                marked.filter(F.col("_gone")).select(*PRIMARY_KEYS[name]).distinct().checkpoint(eager=True)
+            )
         summaries.append(
             marked.agg(
                 F.count(F.lit(1)).alias("rows_before"),
-                F.count_if(F.col("_gone").isNotNull()).alias("rows_deleted"),
+                F.count_if(F.col("_gone")).alias("rows_deleted"),
             ).select(F.lit(name).alias("table_name"), "rows_before", "rows_deleted")
         )
-        remaining[name] = marked.filter(F.col("_gone").isNull()).select(*t[name].columns)
+        remaining[name] = marked.filter(~F.col("_gone")).select(*t[name].columns)
     summary = summaries[0]
     for s in summaries[1:]:
         summary = summary.unionByName(s)
     return remaining, summary
 
 
+EMPLOYEE_DEPENDANTS = ("doctor", "examination", "technician_type", "room_access")
+
+
+def cascade_delete_employees(t: Tables, root: int = 10) -> tuple[Tables, DataFrame]:
+    """Delete an employee, every report at any depth, and every row that depends on them."""
+    spark = t["employee"].sparkSession
+    roots = spark.range(1).select(F.lit(root).cast("bigint").alias("employee_id"))
+    return cascade_delete(t, "employee", roots)
+
+
 def purge_admissions_before(t: Tables, cutoff: dt.datetime) -> tuple[Tables, DataFrame]:
     """Delete admissions started before ``cutoff`` with their numbers, examinations and stays.
 
@@ -390,33 +436,8 @@ def purge_admissions_before(t: Tables, cutoff: dt.datetime) -> tuple[Tables, Dat
     collected; every table is still read whole, since all of its rows are rewritten.
     Child rows whose key is no admission stay.
     """
-    limit = ntz_literal(cutoff)
-    old_keys = (
-        t["admission"].filter(F.col("start_date") < limit).select(*KEY).distinct()
-        .withColumn("_gone", F.lit(True))
-    )
-    specs = {
-        "admission": "start_date",
-        "admission_number": "start_date",
-        "examination": "start_date",
-        "room_stay": "admission_start_date",
-    }
-    remaining: Tables = {}
-    summaries = []
-    for name, start_col in specs.items():
-        keys = old_keys.withColumnRenamed("start_date", start_col)
-        marked = t[name].join(keys, [start_col, "ssn"], "left")
-        summaries.append(
-            marked.agg(
-                F.count(F.lit(1)).alias("rows_before"),
-                F.count_if(F.col("_gone").isNotNull()).alias("rows_deleted"),
-            ).select(F.lit(name).alias("table_name"), "rows_before", "rows_deleted")
-        )
-        remaining[name] = marked.filter(F.col("_gone").isNull()).select(*t[name].columns)
-    summary = summaries[0]
-    for s in summaries[1:]:
-        summary = summary.unionByName(s)
-    return remaining, summary
+    old = t["admission"].filter(F.col("start_date") < ntz_literal(cutoff)).select(*KEY)
+    return cascade_delete(t, "admission", old)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -36,7 +36,7 @@ from wardflow.functions.columns import (
 from wardflow.operators import rules as R
 from wardflow.operators.analytics import EMERGENCY, rooms_with_service
 from wardflow.operators.quality import manager_levels, supervisor_rule
-from wardflow.schemas import FIXED_WIDTH, SCHEMAS, TEXT_WIDTHS
+from wardflow.schemas import FIXED_WIDTH, PRIMARY_KEYS, SCHEMAS, TEXT_WIDTHS
 from wardflow.session import ensure_checkpoint_dir
 
 Tables = dict[str, DataFrame]
@@ -503,6 +503,54 @@ def reject_orphaned_reports(rows: DataFrame) -> DataFrame:
         )
 
 
+# ---------------------------------------------------------------- any table
+
+
+def reject_stored_keys(outcome: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:
+    """Accepted rows whose key is already stored fail 'primary_key': stored rows come first."""
+    seen = stored.select(*key).dropna().distinct().withColumn("_stored_key", F.lit(True))
+    hit = (F.col("status") == F.lit(ACCEPTED)) & F.col("_stored_key").isNotNull()
+    return (
+        outcome.join(seen, key, "left")
+        .withColumn("rule", F.when(hit, F.lit("primary_key")).otherwise(F.col("rule")))
+        .withColumn("status", F.when(hit, F.lit(REJECTED)).otherwise(F.col("status")))
+        .select(*outcome.columns)
+    )
+
+
+def ingest_batch(t: Tables, table: str, new: DataFrame) -> DataFrame:
+    """Validate incoming rows for ``table`` against the stored tables ``t``.
+
+    Parents are the stored tables; rows whose key is already stored are rejected as
+    duplicates. Returns one row per incoming row with status and rule (plus the new
+    admission number, or the follow-up date, where the table has one).
+    """
+    if table == "employee":
+        return ingest_employees(new, stored=t.get("employee"), full_rows=True)
+    if table == "admission":
+        stored = t.get("admission")
+        return ingest_admissions(
+            new,
+            t["patient"],
+            t["admission_number"],
+            earlier_keys=stored.select("start_date", "ssn") if stored is not None else None,
+        )
+    outcome = {
+        "doctor": lambda: ingest_doctors(new, t["employee"]),
+        "patient": lambda: ingest_patients(new),
+        "room_service": lambda: ingest_room_services(new),
+        "admission_number": lambda: ingest_admission_numbers(new, t["admission"]),
+        "examination": lambda: ingest_examinations(new, t["employee"], t["admission"]),
+        "room_stay": lambda: ingest_room_stays(new, t["admission"], t["room_service"]),
+        "equipment_unit": lambda: ingest_equipment_units(new, t["technician_type"]),
+        "technician_type": lambda: ingest_technician_types(new, t["employee"]),
+        "room_access": lambda: ingest_room_access(new, t["employee"]),
+    }[table]()
+    if table in t:
+        outcome = reject_stored_keys(outcome, t[table], list(PRIMARY_KEYS[table]))
+    return outcome
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 #
 # The same outcomes stated with windows: the first surviving row per key is the one
