@@ -55,3 +55,17 @@ def test_legacy_times_parse_or_reject(spark):
         "E": (None, None, None, "rejected"),
         "F": (None, None, None, "rejected"),
     }
+
+
+def test_legacy_layout_of_room_stays(spark):
+    from wardflow.sources.legacy import LEGACY_LAYOUTS, upgrade_legacy
+
+    old = spark.createDataFrame(
+        [("2020-03-06", "2020-03-08", 101, "2020-03-05", "2330", "A"),
+         ("2020-03-06", "2020-03-08", 102, "2020-03-05", "2360", "B")],
+        "start_date string, end_date string, room_number bigint, admission_start_date string, "
+        "admission_start_time string, ssn string",
+    )
+    got = {r.ssn: (r.start_date, r.admission_start_date, r.status)
+           for r in upgrade_legacy(old, LEGACY_LAYOUTS["room_stay"], ["room_number", "ssn"]).collect()}
+    assert got == {"A": (T(2020, 3, 6), T(2020, 3, 5, 23, 30), "upgraded"), "B": (None, None, "rejected")}

@@ -41,6 +41,50 @@ def date_and_clock(date_text: Column, time_text: Column | None) -> tuple[Column,
     return ok, F.when(ok, ts)
 
 
+# Old layouts: per table, each timestamp column of the current layout and the (date
+# text, time text) columns it is made from; a missing time column means midnight.
+LEGACY_LAYOUTS: dict[str, dict[str, tuple[str, str | None]]] = {
+    "admission": {
+        "start_date": ("start_date", "start_time"),
+        "future_visit_date": ("future_visit_date", None),
+        "end_date": ("end_date", "end_time"),
+    },
+    "examination": {"start_date": ("start_date", "start_time")},
+    "room_stay": {
+        "start_date": ("start_date", None),
+        "end_date": ("end_date", None),
+        "admission_start_date": ("admission_start_date", "admission_start_time"),
+    },
+    "equipment_unit": {"last_inspection_time": ("last_inspection_time", None)},
+}
+
+
+def upgrade_legacy(
+    legacy: DataFrame, parts: dict[str, tuple[str, str | None]], keep: list[str]
+) -> DataFrame:
+    """Parse text dates and times into timestamps; a row with any unreadable value is rejected.
+
+    ``parts`` maps each output timestamp to its (date text, time text or None) columns;
+    ``keep`` are columns passed through unchanged. A value that is absent (its date
+    and time both null) stays null. Output: ``keep``, the timestamps (null when the
+    row is rejected) and ``status`` ('upgraded' or 'rejected').
+    """
+    parsed = []
+    ok = F.lit(True)
+    for target, (date_col, time_col) in parts.items():
+        given = F.col(date_col).isNotNull()
+        if time_col is not None:
+            given = given | F.col(time_col).isNotNull()
+        valid, value = date_and_clock(F.col(date_col), F.col(time_col) if time_col else None)
+        ok = ok & (~given | valid)
+        parsed.append((target, given, value))
+    return legacy.select(
+        *keep,
+        *[F.when(ok & given, value).cast(TS).alias(target) for target, given, value in parsed],
+        F.when(ok, F.lit("upgraded")).otherwise(F.lit("rejected")).alias("status"),
+    )
+
+
 def upgrade_legacy_admissions(legacy: DataFrame) -> DataFrame:
     """Old admission rows to (ssn, start_date, end_date, future_visit_date, status).
 
@@ -48,16 +92,12 @@ def upgrade_legacy_admissions(legacy: DataFrame) -> DataFrame:
     end or follow-up that is absent (both parts null) stays null; a rejected row keeps
     its ssn and has null timestamps.
     """
-    start_ok, start = date_and_clock(F.col("start_text"), F.col("start_time"))
-    end_given = F.col("end_text").isNotNull() | F.col("end_time").isNotNull()
-    end_ok, end = date_and_clock(F.col("end_text"), F.col("end_time"))
-    future_given = F.col("future_text").isNotNull()
-    future_ok, future = date_and_clock(F.col("future_text"), None)
-    ok = start_ok & (~end_given | end_ok) & (~future_given | future_ok)
-    return legacy.select(
-        "ssn",
-        F.when(ok, start).cast(TS).alias("start_date"),
-        F.when(ok & end_given, end).cast(TS).alias("end_date"),
-        F.when(ok & future_given, future).cast(TS).alias("future_visit_date"),
-        F.when(ok, F.lit("upgraded")).otherwise(F.lit("rejected")).alias("status"),
+    return upgrade_legacy(
+        legacy,
+        {
+            "start_date": ("start_text", "start_time"),
+            "end_date": ("end_text", "end_time"),
+            "future_visit_date": ("future_text", None),
+        },
+        keep=["ssn"],
     )
