@@ -256,26 +256,38 @@ def replay_rekeys(t: Tables, changes: DataFrame) -> DataFrame:
     new = F.struct(F.col("new_start_date").alias("start_date"), F.col("new_ssn").alias("ssn"))
     components = key_components(live.select(old.alias("src"), new.alias("dst")))
 
-    admission_keys = t["admission"].select(*KEY).distinct().withColumn("_a", F.lit(True))
-    number_keys_ = t["admission_number"].select(*KEY).distinct().withColumn("_n", F.lit(True))
+    # Only keys that some re-key touches matter: each stored table is semi-joined with
+    # that small key set before anything is de-duplicated, so the cost follows the
+    # number of re-keys, not the size of the stored tables.
+    touched = (
+        live.select(*KEY)
+        .union(live.select(F.col("new_start_date").alias("start_date"), F.col("new_ssn").alias("ssn")))
+        .distinct()
+    )
+
+    def present(df: DataFrame, flag: str, start_col: str = "start_date") -> DataFrame:
+        keys = df.select(F.col(start_col).alias("start_date"), "ssn")
+        return keys.join(touched, KEY, "left_semi").distinct().withColumn(flag, F.lit(True))
+
+    admission_keys = present(t["admission"], "_a")
+    number_keys_ = present(t["admission_number"], "_n")
     child_keys = (
-        t["examination"].select(*KEY)
-        .union(t["room_stay"].select(F.col("admission_start_date").alias("start_date"), "ssn"))
+        present(t["examination"], "_c")
+        .unionByName(present(t["room_stay"], "_c", "admission_start_date"))
         .distinct()
-        .withColumn("_c", F.lit(True))
     )
 
     enriched = live
-    for prefix, s, n in (("old", "start_date", "ssn"), ("new", "new_start_date", "new_ssn")):
+    for prefix, s_col, n_col in (("old", "start_date", "ssn"), ("new", "new_start_date", "new_ssn")):
         enriched = (
             enriched.join(
-                admission_keys.withColumnRenamed("start_date", s).withColumnRenamed("ssn", n),
-                [s, n],
+                admission_keys.withColumnRenamed("start_date", s_col).withColumnRenamed("ssn", n_col),
+                [s_col, n_col],
                 "left",
             )
             .join(
-                number_keys_.withColumnRenamed("start_date", s).withColumnRenamed("ssn", n),
-                [s, n],
+                number_keys_.withColumnRenamed("start_date", s_col).withColumnRenamed("ssn", n_col),
+                [s_col, n_col],
                 "left",
             )
             .withColumnRenamed("_a", f"{prefix}_in_admission")
@@ -538,14 +550,15 @@ def _covers(seq: F.Column) -> F.Column:
     )
 
 
-def admission_at(events: DataFrame, intervals: DataFrame, admission_keys: DataFrame) -> DataFrame:
+def admission_at(events: DataFrame, intervals: DataFrame, admission: DataFrame) -> DataFrame:
     """For events (seq, at_start_date, at_ssn): the original admission key at that key then.
 
     Adds ``adm_start_date`` / ``adm_ssn`` (null when no admission was there). Moved
     admissions are found through their intervals (an equi-join on the location plus a
-    seq range filter); unmoved ones are at their own key.
+    seq range filter); unmoved ones are at their own key, found by semi-joining the
+    events with the admission table, so the large table is never de-duplicated.
     """
-    origins = admission_keys.select(
+    origins = admission.select(
         F.col("start_date").alias("orig_start_date"), F.col("ssn").alias("orig_ssn")
     )
     moved_admissions = intervals.join(origins, ["orig_start_date", "orig_ssn"], "left_semi")
@@ -554,14 +567,18 @@ def admission_at(events: DataFrame, intervals: DataFrame, admission_keys: DataFr
         (F.col("loc_start_date") == F.col("at_start_date")) & (F.col("loc_ssn") == F.col("at_ssn"))
         & _covers(F.col("seq")),
     ).select("seq", F.col("orig_start_date").alias("adm_start_date"), F.col("orig_ssn").alias("adm_ssn"))
-    still = origins.join(
-        intervals.select("orig_start_date", "orig_ssn").distinct(),
-        ["orig_start_date", "orig_ssn"], "left_anti",
+    moved_origins = intervals.select(
+        F.col("orig_start_date").alias("at_start_date"), F.col("orig_ssn").alias("at_ssn")
+    ).distinct()
+    unmoved = (
+        events.join(
+            admission.select(F.col("start_date").alias("at_start_date"), F.col("ssn").alias("at_ssn")),
+            ["at_start_date", "at_ssn"],
+            "left_semi",
+        )
+        .join(moved_origins, ["at_start_date", "at_ssn"], "left_anti")
+        .select("seq", F.col("at_start_date").alias("adm_start_date"), F.col("at_ssn").alias("adm_ssn"))
     )
-    unmoved = events.join(
-        still,
-        (F.col("orig_start_date") == F.col("at_start_date")) & (F.col("orig_ssn") == F.col("at_ssn")),
-    ).select("seq", F.col("orig_start_date").alias("adm_start_date"), F.col("orig_ssn").alias("adm_ssn"))
     return events.join(moved.unionByName(unmoved), "seq", "left")
 
 
@@ -586,13 +603,11 @@ def apply_change_feed(t: Tables, changes: DataFrame) -> tuple[DataFrame, DataFra
     )
     replayed = replay_rekeys(t, feed).checkpoint(eager=True)
     intervals = key_intervals(replayed).checkpoint(eager=True)
-    admission_keys = t["admission"].select(*KEY).distinct()
-
     # discharges
     discharges = changes_of_kind(feed, DISCHARGE).select(
         "seq", F.col("start_date").alias("at_start_date"), F.col("ssn").alias("at_ssn"), "end_date"
     )
-    placed = admission_at(discharges, intervals, admission_keys)
+    placed = admission_at(discharges, intervals, t["admission"])
     applied_discharges = placed.filter(F.col("adm_start_date").isNotNull())
     discharge_win = applied_discharges.groupBy("adm_start_date", "adm_ssn").agg(
         F.max(F.struct("seq", "end_date")).getField("end_date").alias("_end"),
@@ -631,25 +646,54 @@ def apply_change_feed(t: Tables, changes: DataFrame) -> tuple[DataFrame, DataFra
     paid = admission_at(
         resolved.filter(F.col("reason").isNull()).select("seq", "at_start_date", "at_ssn", "visit_cost"),
         intervals,
-        admission_keys,
+        t["admission"],
     )
     payment_win = paid.filter(F.col("adm_start_date").isNotNull()).groupBy("adm_start_date", "adm_ssn").agg(
         F.max(F.struct("seq", "visit_cost")).getField("visit_cost").alias("_cost"),
         F.lit(True).alias("_paid"),
     )
 
-    # final rows
+    # final rows: every change of an admission (new end, new cost, new key) in one
+    # small table keyed by its original key, joined to the admission table once
     moves = replayed.filter(F.col("kind") == F.lit("move"))
-    win_cols = lambda df: df.withColumnRenamed("adm_start_date", "start_date").withColumnRenamed("adm_ssn", "ssn")
+    per_key = (
+        discharge_win.select(
+            F.col("adm_start_date").alias("start_date"), F.col("adm_ssn").alias("ssn"),
+            "_end", "_ended", F.lit(None).cast("decimal(18,2)").alias("_cost"),
+            F.lit(None).cast("boolean").alias("_paid"),
+            F.lit(None).cast(TS).alias("_to_start"), F.lit(None).cast("string").alias("_to_ssn"),
+        )
+        .unionByName(payment_win.select(
+            F.col("adm_start_date").alias("start_date"), F.col("adm_ssn").alias("ssn"),
+            F.lit(None).cast(TS).alias("_end"), F.lit(None).cast("boolean").alias("_ended"),
+            "_cost", "_paid",
+            F.lit(None).cast(TS).alias("_to_start"), F.lit(None).cast("string").alias("_to_ssn"),
+        ))
+        .unionByName(moves.select(
+            F.col("orig_start_date").alias("start_date"), F.col("orig_ssn").alias("ssn"),
+            F.lit(None).cast(TS).alias("_end"), F.lit(None).cast("boolean").alias("_ended"),
+            F.lit(None).cast("decimal(18,2)").alias("_cost"), F.lit(None).cast("boolean").alias("_paid"),
+            F.col("final_start_date").alias("_to_start"), F.col("final_ssn").alias("_to_ssn"),
+        ))
+        .groupBy(*KEY)
+        .agg(
+            F.max("_ended").alias("_ended"), F.max("_end").alias("_end"),
+            F.max("_paid").alias("_paid"), F.max("_cost").alias("_cost"),
+            F.max("_to_start").alias("_to_start"), F.max("_to_ssn").alias("_to_ssn"),
+        )
+    )
     updated = (
         t["admission"]
-        .join(win_cols(discharge_win), KEY, "left")
-        .join(win_cols(payment_win), KEY, "left")
-        .withColumn("end_date", F.when(F.col("_ended"), F.col("_end")).otherwise(F.col("end_date")))
-        .withColumn("visit_cost", F.when(F.col("_paid"), F.col("_cost")).otherwise(F.col("visit_cost")))
-        .select(*ADMISSION_COLUMNS)
+        .join(per_key, KEY, "left")
+        .select(
+            F.when(F.col("_paid"), F.col("_cost")).otherwise(F.col("visit_cost")).alias("visit_cost"),
+            "percent_insurance",
+            F.coalesce(F.col("_to_start"), F.col("start_date")).alias("start_date"),
+            "future_visit_date",
+            F.when(F.col("_ended"), F.col("_end")).otherwise(F.col("end_date")).alias("end_date"),
+            F.when(F.col("_to_ssn").isNotNull(), F.col("_to_ssn")).otherwise(F.col("ssn")).alias("ssn"),
+        )
     )
-    updated = rekey_table(updated, moves)
     numbers = (
         rekey_table(t["admission_number"], moves)
         .filter(F.col("admission_num").isNotNull())
