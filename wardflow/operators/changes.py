@@ -251,7 +251,8 @@ def replay_rekeys(t: Tables, changes: DataFrame) -> DataFrame:
         F.lit(None).cast(TS).alias("final_start_date"),
         F.lit(None).cast("string").alias("final_ssn"),
     )
-    live = rekeys.filter(complete)
+    ensure_checkpoint_dir(changes.sparkSession)
+    live = rekeys.filter(complete).checkpoint(eager=True)
     old = F.struct(F.col("start_date"), F.col("ssn"))
     new = F.struct(F.col("new_start_date").alias("start_date"), F.col("new_ssn").alias("ssn"))
     components = key_components(live.select(old.alias("src"), new.alias("dst")))
@@ -263,6 +264,7 @@ def replay_rekeys(t: Tables, changes: DataFrame) -> DataFrame:
         live.select(*KEY)
         .union(live.select(F.col("new_start_date").alias("start_date"), F.col("new_ssn").alias("ssn")))
         .distinct()
+        .checkpoint(eager=True)
     )
 
     def present(df: DataFrame, flag: str, start_col: str = "start_date") -> DataFrame:
