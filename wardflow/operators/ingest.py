@@ -730,3 +730,59 @@ numbered AS (
 SELECT o.*, CASE WHEN o.status = 'accepted' THEN n.admission_num END AS admission_num
 FROM outcome o LEFT JOIN numbered n ON n.start_date = o.start_date AND n.ssn = o.ssn
 """
+
+_EMPLOYEE_COLUMNS = [
+    "job_title", "first_name", "last_name", "salary", "employee_id", "office_number",
+    "street", "town", "zip", "manager_id", "employee_level",
+]
+_EMPLOYEE_ORDER = ", ".join(f"{c} ASC NULLS FIRST" for c in _EMPLOYEE_COLUMNS)
+
+INGEST_EMPLOYEES_SQL = f"""
+WITH RECURSIVE first_rows AS (
+  SELECT employee_id, employee_level FROM (
+    SELECT *, row_number() OVER (PARTITION BY employee_id ORDER BY {_EMPLOYEE_ORDER}) AS rn
+    FROM employee WHERE employee_id IS NOT NULL)
+  WHERE rn = 1
+),
+r0 AS (
+  SELECT e.*, CASE
+    WHEN (e.employee_level = 'Regular' AND (e.manager_id IS NULL OR (m.employee_id IS NOT NULL
+            AND m.employee_level IS DISTINCT FROM 'Division')))
+      OR (e.employee_level = 'Division' AND (e.manager_id IS NULL OR (m.employee_id IS NOT NULL
+            AND m.employee_level IS DISTINCT FROM 'General')))
+      OR (e.employee_level = 'General' AND e.manager_id IS NOT NULL) THEN 'supervisor'
+    WHEN e.first_name IS NULL OR e.first_name = '' OR e.last_name IS NULL OR e.last_name = ''
+      OR e.employee_id IS NULL OR e.employee_level IS NULL OR e.employee_level = '' THEN 'not_null'
+    WHEN e.salary <= 0 OR e.employee_id <= 0 OR e.office_number <= 0 THEN 'domain'
+    WHEN coalesce(strlen(e.job_title) > 1000, false) OR coalesce(strlen(e.first_name) > 1000, false)
+      OR coalesce(strlen(e.last_name) > 1000, false) OR coalesce(strlen(e.street) > 1000, false)
+      OR coalesce(strlen(e.town) > 1000, false) OR coalesce(strlen(rtrim(e.zip, ' ')) > 5, false)
+      OR coalesce(strlen(e.employee_level) > 30, false) THEN 'length'
+  END AS r0
+  FROM employee e LEFT JOIN first_rows m ON m.employee_id = e.manager_id
+),
+r1 AS (
+  SELECT *, CASE WHEN r0 IS NULL AND row_number() OVER (
+      PARTITION BY employee_id, (r0 IS NULL) ORDER BY {_EMPLOYEE_ORDER}) > 1
+    THEN 'primary_key' ELSE r0 END AS r1 FROM r0
+),
+r2 AS (
+  SELECT *, CASE WHEN r1 IS NULL AND office_number IS NOT NULL AND row_number() OVER (
+      PARTITION BY office_number, (r1 IS NULL AND office_number IS NOT NULL)
+      ORDER BY {_EMPLOYEE_ORDER}) > 1
+    THEN 'unique' ELSE r1 END AS r2 FROM r1
+),
+alive AS (SELECT employee_id, manager_id FROM r2 WHERE r2 IS NULL),
+orphan(employee_id) AS (
+  SELECT a.employee_id FROM alive a
+  WHERE a.manager_id IS NOT NULL AND a.manager_id NOT IN (SELECT employee_id FROM alive)
+  UNION
+  SELECT a.employee_id FROM alive a JOIN orphan o ON a.manager_id = o.employee_id
+)
+SELECT employee_id, manager_id, employee_level, office_number,
+  CASE WHEN r2 IS NULL AND employee_id NOT IN (SELECT employee_id FROM orphan) THEN 'accepted'
+       ELSE 'rejected' END AS status,
+  CASE WHEN r2 IS NULL AND employee_id IN (SELECT employee_id FROM orphan) THEN 'foreign_key'
+       ELSE r2 END AS rule
+FROM r2
+"""
