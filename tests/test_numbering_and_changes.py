@@ -103,3 +103,10 @@ def test_cascade_from_patient_reaches_grandchildren(spark):
     assert {r.table_name: r.rows_deleted for r in summary.collect()} == {
         "patient": 1, "admission": 1, "admission_number": 1, "examination": 1, "room_stay": 1}
     assert rows(remaining["examination"], "ssn") == {("B",): 1}
+
+
+def test_long_key_chain_is_one_component(spark):
+    edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101)], "src long, dst long")
+    labels = {r.node: r.label for r in C.key_components(edges).collect()}
+    assert {labels[i] for i in range(41)} == {0}
+    assert labels[100] == labels[101] == 100

@@ -155,8 +155,9 @@ REPLAY_SCHEMA = StructType(
 def key_components(edges: DataFrame) -> DataFrame:
     """Connected components of keys linked by (src, dst) edges: node -> smallest node.
 
-    Labels spread along edges until no label changes; each round is checkpointed so
-    the plan stays short. Rounds grow with the longest chain of linked keys.
+    Each round, labels spread one edge and then jump to the label of their label, so
+    a chain of linked keys settles in about log2 of its length rounds; each round is
+    checkpointed so the plan stays short.
     """
     ensure_checkpoint_dir(edges.sparkSession)
     both = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
@@ -169,13 +170,22 @@ def key_components(edges: DataFrame) -> DataFrame:
             .groupBy(F.col("src").alias("node"))
             .agg(F.min("label").alias("proposed"))
         )
+        spread = labels.join(proposed, "node", "left").select(
+            "node",
+            F.least(F.col("label"), F.coalesce(F.col("proposed"), F.col("label"))).alias("label"),
+            F.col("label").alias("_before"),
+        )
+        # shortcut: take the label of the label, so labels travel ever longer hops
+        via = spread.select(F.col("node").alias("label"), F.col("label").alias("_via"))
         updated = (
-            labels.join(proposed, "node", "left")
+            spread.join(via, "label", "left")
             .select(
                 "node",
-                F.least(F.col("label"), F.coalesce(F.col("proposed"), F.col("label"))).alias("label"),
-                (F.col("proposed") < F.col("label")).alias("_changed"),
+                F.least(F.col("label"), F.coalesce(F.col("_via"), F.col("label"))).alias("label"),
+                "_before",
             )
+            .withColumn("_changed", F.col("label") < F.col("_before"))
+            .drop("_before")
             .checkpoint(eager=True)
         )
         if updated.filter(F.col("_changed")).isEmpty():

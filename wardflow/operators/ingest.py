@@ -35,6 +35,7 @@ from wardflow.functions.columns import (
 )
 from wardflow.operators import rules as R
 from wardflow.operators.analytics import EMERGENCY, rooms_with_service
+from wardflow.operators.hierarchy import reporting_chains
 from wardflow.operators.quality import manager_levels, supervisor_rule
 from wardflow.schemas import FIXED_WIDTH, PRIMARY_KEYS, SCHEMAS, TEXT_WIDTHS
 from wardflow.session import ensure_checkpoint_dir
@@ -480,27 +481,31 @@ def ingest_employees(
 
 
 def reject_orphaned_reports(rows: DataFrame) -> DataFrame:
-    """Reject surviving rows whose manager is on no surviving row, until nothing changes."""
+    """Reject surviving rows whose manager is on no surviving row, and repeatedly their reports.
+
+    Repeating the removal until nothing changes rejects exactly the surviving rows whose
+    chain of managers, followed through surviving rows, stops at an id that is on no
+    surviving row; rows in a cycle, and rows whose chain reaches someone without a
+    manager, stay. The chains are walked by pointer jumping, in about log2(depth)
+    rounds rather than one round per level.
+    """
     ensure_checkpoint_dir(rows.sparkSession)
     current = rows.checkpoint(eager=True)
-    while True:
-        alive = current.filter(F.col(RULE).isNull())
-        ids = alive.select(F.col("employee_id").alias("manager_id")).dropna().distinct()
-        orphaned = (
-            alive.filter(F.col("manager_id").isNotNull())
-            .join(ids, "manager_id", "left_anti")
-            .select(TAG, F.lit(True).alias("_orphan"))
-        )
-        if orphaned.isEmpty():
-            return current
-        current = (
-            current.join(orphaned, TAG, "left")
-            .withColumn(
-                RULE, F.when(F.col("_orphan"), F.lit("foreign_key")).otherwise(F.col(RULE))
-            )
-            .drop("_orphan")
-            .checkpoint(eager=True)
+    alive = current.filter(F.col(RULE).isNull()).select("employee_id", "manager_id")
+    orphans = (
+        reporting_chains({"employee": alive})
+        .filter(F.col("ends_at_unknown"))
+        .select("employee_id", F.lit(True).alias("_orphan"))
+    )
+    return (
+        current.join(orphans, "employee_id", "left")
+        .withColumn(
+            RULE,
+            F.when(F.col(RULE).isNull() & F.col("_orphan").isNotNull(), F.lit("foreign_key"))
+            .otherwise(F.col(RULE)),
         )
+        .drop("_orphan")
+    )
 
 
 # ---------------------------------------------------------------- any table
