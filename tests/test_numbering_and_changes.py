@@ -1,7 +1,6 @@
 """Gapless numbering, and change application checked against one-at-a-time replays."""
 
 import collections
-import datetime as dt
 import random
 
 from pyspark.sql import functions as F

@@ -1,7 +1,6 @@
 """Loading, snapshots and the legacy upgrade."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from wardflow.sources.legacy import upgrade_legacy_admissions
 from wardflow.sources.snapshots import read_snapshot, write_snapshot

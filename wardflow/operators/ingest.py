@@ -36,7 +36,7 @@ from wardflow.functions.columns import (
 from wardflow.operators import rules as R
 from wardflow.operators.analytics import EMERGENCY, rooms_with_service
 from wardflow.operators.hierarchy import reporting_chains
-from wardflow.operators.quality import manager_levels, supervisor_rule
+from wardflow.operators.quality import supervisor_rule
 from wardflow.schemas import FIXED_WIDTH, PRIMARY_KEYS, SCHEMAS, TEXT_WIDTHS
 from wardflow.session import ensure_checkpoint_dir
 
