@@ -59,3 +59,27 @@ def test_chains_cycles_and_unknown_managers(spark):
     assert counts[7] == (1, 2)       # 6 directly, 8 through 6
     assert counts[9] == (0, 0)       # a self-manager is not its own report
     assert counts[10] == (1, 1)
+
+
+def _walk_counts(managers: dict[int, int | None]) -> dict[int, int]:
+    """Reports at any depth by following every chain one step at a time."""
+    counts = {e: 0 for e in managers}
+    for start in managers:
+        seen = {start}
+        cur = managers[start]
+        while cur is not None and cur in managers and cur not in seen:
+            counts[cur] += 1
+            seen.add(cur)
+            cur = managers[cur]
+    return counts
+
+
+def test_report_counts_match_a_plain_walk(spark):
+    managers = {1: None}
+    managers.update({i: i - 1 for i in range(2, 32)})          # a chain 30 deep
+    managers.update({40: 41, 41: 42, 42: 40})                  # a three-member cycle
+    managers.update({43: 40, 44: 43, 45: 44, 46: 41})          # tails into it, 3 deep
+    managers.update({50: 50, 51: 50, 52: 77})                  # self-manager, unknown manager
+    emp = table(spark, "employee", [_emp(e, m) for e, m in managers.items()])
+    got = {r.employee_id: r.all_reports for r in H.transitive_report_counts({"employee": emp}).collect()}
+    assert got == _walk_counts(managers)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.session import ensure_checkpoint_dir
+from wardflow.session import ensure_checkpoint_dir, new_run_dir
 
 Tables = dict[str, DataFrame]
 
@@ -84,49 +84,109 @@ def reporting_chains(t: Tables) -> DataFrame:
     )
 
 
+def cycle_members(mgr: DataFrame, looping: DataFrame) -> DataFrame:
+    """Members of manager cycles with a canonical cycle id (the smallest id on the cycle).
+
+    ``looping`` holds the ids whose chain loops; each has a known manager in the same
+    set. Pointer doubling keeps, per id, the id 2^k steps ahead and the smallest id
+    within those steps; once 2^k reaches the number of looping ids, every pointer sits
+    on a cycle, and the ids pointed at are exactly the cycle members.
+    """
+    spark = mgr.sparkSession
+    n = looping.count()
+    state = (
+        looping.join(mgr, "employee_id")
+        .select("employee_id", F.col("manager_id").alias("ahead"), F.col("employee_id").alias("low"))
+        .checkpoint(eager=True)
+    )
+    reach = 1
+    while reach < n:
+        nxt = state.select(
+            F.col("employee_id").alias("ahead"),
+            F.col("ahead").alias("_ahead2"),
+            F.col("low").alias("_low2"),
+        )
+        state = (
+            state.join(nxt, "ahead")
+            .select(
+                "employee_id",
+                F.col("_ahead2").alias("ahead"),
+                F.least(F.col("low"), F.col("_low2")).alias("low"),
+            )
+            .checkpoint(eager=True)
+        )
+        reach *= 2
+    members = state.select(F.col("ahead").alias("employee_id")).distinct()
+    if n == 0:
+        return spark.createDataFrame([], "employee_id bigint, cycle_id bigint")
+    return members.join(state, "employee_id").select("employee_id", F.col("low").alias("cycle_id"))
+
+
 def transitive_report_counts(t: Tables) -> DataFrame:
     """Per employee id: distinct direct reports and distinct reports at any depth.
 
-    Reports at any depth grow a frontier of (report, manager reached) pairs one level
-    per round, anti-joined with the pairs already found, so cycles end the search.
-    The pairs are bounded by the sum of chain lengths, and each round is checkpointed.
+    No (report, manager) pairs are formed. Cutting the out-edge of every cycle member
+    leaves a forest; each id's count of reports is its subtree size there, summed
+    level by level from the deepest level up (ids are written partitioned by depth, so
+    each round reads one level and the total work is linear). Every id whose chain
+    enters a cycle reaches all of its members, so a member's count is the size of its
+    cycle's whole component minus one.
     """
     spark = t["employee"].sparkSession
     ensure_checkpoint_dir(spark)
     mgr = managers(t["employee"]).checkpoint(eager=True)
-    links = mgr.filter(
-        F.col("manager_id").isNotNull() & (F.col("manager_id") != F.col("employee_id"))
-    ).select(F.col("employee_id").alias("report"), F.col("manager_id").alias("boss"))
-    found = links.checkpoint(eager=True)
-    frontier = found
-    step = mgr.select(F.col("employee_id").alias("boss"), F.col("manager_id").alias("next_boss"))
-    while True:
-        nxt = (
-            frontier.join(step, "boss")
-            .select("report", F.col("next_boss").alias("boss"))
-            .filter(F.col("boss").isNotNull() & (F.col("boss") != F.col("report")))
-            .distinct()
-            .join(found, ["report", "boss"], "left_anti")
+    chains = reporting_chains(t)
+    looping = chains.filter(F.col("in_cycle")).select("employee_id")
+    members = cycle_members(mgr, looping).checkpoint(eager=True)
+    cut = (
+        mgr.join(members.withColumn("_member", F.lit(True)), "employee_id", "left")
+        .select(
+            "employee_id",
+            F.when(F.col("_member").isNull(), F.col("manager_id")).alias("manager_id"),
+        )
+        .checkpoint(eager=True)
+    )
+    forest = reporting_chains({"employee": cut}).select("employee_id", "depth")
+    levels = f"{new_run_dir(spark, 'report_levels')}/levels"
+    cut.join(forest, "employee_id").write.partitionBy("depth").parquet(levels)
+    by_level = spark.read.parquet(levels)
+    deepest = by_level.agg(F.max("depth")).first()[0] or 0
+    sizes = None
+    below = spark.createDataFrame([], "employee_id bigint, size bigint")
+    for level in range(deepest, 0, -1):
+        nodes = by_level.filter(F.col("depth") == F.lit(level)).select("employee_id", "manager_id")
+        below = (
+            nodes.join(below, "employee_id", "left")
+            .groupBy(F.col("manager_id").alias("employee_id"))
+            .agg(F.sum(F.lit(1) + F.coalesce(F.col("size"), F.lit(0))).cast("bigint").alias("size"))
             .checkpoint(eager=True)
         )
-        if nxt.isEmpty():
-            break
-        found = found.union(nxt).checkpoint(eager=True)
-        frontier = nxt
-    direct = links.groupBy(F.col("boss").alias("employee_id")).agg(
-        F.count(F.lit(1)).alias("direct_reports")
+        sizes = below if sizes is None else sizes.unionByName(below)
+    if sizes is None:
+        sizes = spark.createDataFrame([], "employee_id bigint, size bigint")
+    subtree = mgr.select("employee_id").join(sizes, "employee_id", "left").select(
+        "employee_id", F.coalesce(F.col("size"), F.lit(0)).cast("bigint").alias("size")
+    )
+    components = (
+        members.join(subtree, "employee_id")
+        .groupBy("cycle_id")
+        .agg(F.sum(F.lit(1) + F.col("size")).alias("_component"))
+    )
+    member_counts = members.join(components, "cycle_id").select(
+        "employee_id", (F.col("_component") - 1).cast("bigint").alias("_member_reports")
     )
-    total = found.groupBy(F.col("boss").alias("employee_id")).agg(
-        F.count(F.lit(1)).alias("all_reports")
+    direct = (
+        mgr.filter(F.col("manager_id").isNotNull() & (F.col("manager_id") != F.col("employee_id")))
+        .groupBy(F.col("manager_id").alias("employee_id"))
+        .agg(F.count(F.lit(1)).alias("direct_reports"))
     )
     return (
-        mgr.select("employee_id")
+        subtree.join(member_counts, "employee_id", "left")
         .join(direct, "employee_id", "left")
-        .join(total, "employee_id", "left")
         .select(
             "employee_id",
             F.coalesce("direct_reports", F.lit(0)).cast("bigint").alias("direct_reports"),
-            F.coalesce("all_reports", F.lit(0)).cast("bigint").alias("all_reports"),
+            F.coalesce("_member_reports", "size").cast("bigint").alias("all_reports"),
         )
     )
 
