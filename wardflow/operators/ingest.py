@@ -36,7 +36,7 @@ from wardflow.functions.columns import (
 from wardflow.operators import rules as R
 from wardflow.operators.analytics import EMERGENCY, rooms_with_service
 from wardflow.operators.hierarchy import reporting_chains
-from wardflow.operators.quality import supervisor_rule
+from wardflow.operators.quality import supervisor_rule, with_presence
 from wardflow.schemas import FIXED_WIDTH, PRIMARY_KEYS, SCHEMAS, TEXT_WIDTHS
 from wardflow.session import ensure_checkpoint_dir
 
@@ -61,19 +61,6 @@ def tag_rows(df: DataFrame) -> DataFrame:
     return df.withColumn(TAG, F.monotonically_increasing_id())
 
 
-def with_presence(df: DataFrame, parent_keys: DataFrame, on: dict[str, str], flag: str) -> DataFrame:
-    """Add boolean ``flag``: the row's columns ``on`` (child -> parent) match some parent row."""
-    parents = (
-        parent_keys.select(*[F.col(p).alias(c) for c, p in on.items()])
-        .dropna(how="any")
-        .distinct()
-        .withColumn(flag, F.lit(True))
-    )
-    return df.join(parents, list(on.keys()), "left").withColumn(
-        flag, F.coalesce(F.col(flag), F.lit(False))
-    )
-
-
 def first_failing(rules: list[tuple[str, Column]]) -> Column:
     """Name of the first rule whose condition holds, or null."""
     out = None

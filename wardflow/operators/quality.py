@@ -2,10 +2,11 @@
 
 Row-level checks (missing values, value ranges, text widths, missing admission
 numbers and comments) are conditional counts: all such checks of one table run in
-a single aggregation over one scan, then the one-row result is unpivoted. Key
-checks are group-by counts, combined partially before the shuffle so that a key
-repeated on a third of all rows costs no more than any other. Reference checks are
-anti-joins against the distinct parent keys.
+a single aggregation over one scan, then the one-row result is unpivoted. Reference
+checks join that same aggregation through presence flags (left joins with the
+distinct parent keys). Key checks are group-by counts, combined partially before
+the shuffle so that a key repeated on a third of all rows costs no more than any
+other.
 """
 
 from __future__ import annotations
@@ -209,31 +210,56 @@ def audit_unique_keys(t: Tables) -> DataFrame:
     return _union_all(parts)
 
 
-def orphans(t: Tables, ref: Reference) -> DataFrame:
-    """Child rows whose non-null reference matches no parent row; values compare exactly."""
-    parent = (
-        t[ref.parent]
-        .select(*[F.col(p).alias(c) for p, c in zip(ref.parent_cols, ref.child_cols)])
+def with_presence(df: DataFrame, parent_keys: DataFrame, on: dict[str, str], flag: str) -> DataFrame:
+    """Add boolean ``flag``: the row's columns ``on`` (child -> parent) match some parent row."""
+    parents = (
+        parent_keys.select(*[F.col(p).alias(c) for c, p in on.items()])
+        .dropna(how="any")
         .distinct()
+        .withColumn(flag, F.lit(True))
     )
-    return t[ref.child].dropna(how="any", subset=list(ref.child_cols)).join(
-        parent, list(ref.child_cols), "left_anti"
+    return df.join(parents, list(on.keys()), "left").withColumn(
+        flag, F.coalesce(F.col(flag), F.lit(False))
     )
 
 
-def audit_foreign_keys(t: Tables) -> DataFrame:
-    """Orphan rows per reference between tables, zeros included."""
-    return _foreign_key_counts(t).select("edge", "orphan_rows")
+def _flag(i: int) -> str:
+    return f"_ref{i}"
 
 
-def _foreign_key_counts(t: Tables) -> DataFrame:
-    parts = [
-        orphans(t, ref).agg(F.count(F.lit(1)).alias("orphan_rows")).select(
-            F.lit(ref.edge).alias("edge"), F.lit(ref.child).alias("table_name"), "orphan_rows"
-        )
-        for ref in REFERENCES
-    ]
-    return _union_all(parts)
+def with_reference_flags(t: Tables) -> Tables:
+    """Each child table with one presence flag per reference it holds.
+
+    The flags let reference checks join the row checks in one aggregation per table,
+    so a child table is scanned once for both.
+    """
+    flagged = dict(t)
+    for i, ref in enumerate(REFERENCES):
+        if ref.child in flagged and ref.parent in t:
+            flagged[ref.child] = with_presence(
+                flagged[ref.child], t[ref.parent], dict(zip(ref.child_cols, ref.parent_cols)), _flag(i)
+            )
+    return flagged
+
+
+def reference_checks(t: Tables) -> list[RowCheck]:
+    """Orphan checks: all referring columns set, and no parent row holds those values."""
+    checks = []
+    for i, ref in enumerate(REFERENCES):
+        if ref.child not in t or ref.parent not in t:
+            continue
+        present = F.lit(True)
+        for c in ref.child_cols:
+            present = present & F.col(c).isNotNull()
+        checks.append(RowCheck("foreign_key", ref.child, ref.edge, present & ~F.col(_flag(i))))
+    return checks
+
+
+def audit_foreign_keys(t: Tables) -> DataFrame:
+    """Orphan rows per reference between tables, zeros included."""
+    return count_row_checks(with_reference_flags(t), reference_checks(t)).select(
+        F.col("detail").alias("edge"), F.col("violations").alias("orphan_rows")
+    )
 
 
 def require_admission_number(t: Tables) -> DataFrame:
@@ -309,7 +335,9 @@ def data_quality_report(t: Tables) -> DataFrame:
     rules they find; every other check reports zeros too.
     """
     rows = count_row_checks(
-        t, row_checks(("not_null", "domain", "length", "number_missing", "comment_missing"))
+        with_reference_flags(t),
+        row_checks(("not_null", "domain", "length", "number_missing", "comment_missing"))
+        + reference_checks(t),
     ).select("check_name", "table_name", "detail", "violations")
     keys = audit_primary_keys(t).select(
         F.lit("primary_key").alias("check_name"),
@@ -323,12 +351,6 @@ def data_quality_report(t: Tables) -> DataFrame:
         F.col("column_name").alias("detail"),
         F.col("rows_involved").alias("violations"),
     )
-    refs = _foreign_key_counts(t).select(
-        F.lit("foreign_key").alias("check_name"),
-        "table_name",
-        F.col("edge").alias("detail"),
-        F.col("orphan_rows").alias("violations"),
-    )
     supervisors = (
         check_supervisors(t)
         .groupBy("rule")
@@ -340,7 +362,7 @@ def data_quality_report(t: Tables) -> DataFrame:
             "violations",
         )
     )
-    return _union_all([rows, keys, unique, refs, supervisors])
+    return _union_all([rows, keys, unique, supervisors])
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
