@@ -77,3 +77,66 @@ def validate_and_load_all(spark: SparkSession, tables_dir: str, run: str | None
         summary = counts if summary is None else summary.unionByName(counts)
     quarantine.write.parquet(f"{run}/quarantine")
     return summary
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+#
+# The per-table outcome SQL of the ingest module, with every parent lookup pointed at
+# the accepted rows of that parent in the same load.
+
+
+def _against_accepted(sql: str) -> str:
+    return (
+        sql.replace("FROM employee e ", "FROM accepted_employee e ")
+        .replace("FROM admission a ", "FROM accepted_admission a ")
+        .replace("FROM patient p ", "FROM accepted_patient p ")
+        .replace("FROM room_service WHERE service", "FROM accepted_room_service WHERE service")
+    )
+
+
+_OUTCOMES = {
+    "employee": I.INGEST_EMPLOYEES_SQL,
+    "doctor": _against_accepted(I.INGEST_DOCTORS_SQL),
+    "patient": I.INGEST_PATIENTS_SQL,
+    "room_service": I.INGEST_ROOM_SERVICES_SQL,
+    "admission": _against_accepted(I.INGEST_ADMISSIONS_SQL),
+    "admission_number": _against_accepted(I.INGEST_ADMISSION_NUMBERS_SQL).replace(
+        "SELECT * FROM admission_number", "SELECT * FROM all_numbers"
+    ),
+    "examination": _against_accepted(I.INGEST_EXAMINATIONS_SQL),
+    "room_stay": _against_accepted(I.INGEST_ROOM_STAYS_SQL),
+    "equipment_unit": I.INGEST_EQUIPMENT_UNITS_SQL,
+    "technician_type": _against_accepted(I.INGEST_TECHNICIAN_TYPES_SQL),
+    "room_access": _against_accepted(I.INGEST_ROOM_ACCESS_SQL),
+}
+
+VALIDATE_AND_LOAD_ALL_SQL = (
+    "WITH "
+    + ",\n".join(
+        [
+            f"out_employee AS ({_OUTCOMES['employee']})",
+            "accepted_employee AS (SELECT employee_id FROM out_employee WHERE status = 'accepted')",
+            f"out_doctor AS ({_OUTCOMES['doctor']})",
+            f"out_patient AS ({_OUTCOMES['patient']})",
+            "accepted_patient AS (SELECT ssn FROM out_patient WHERE status = 'accepted')",
+            f"out_room_service AS ({_OUTCOMES['room_service']})",
+            "accepted_room_service AS (SELECT * FROM out_room_service WHERE status = 'accepted')",
+            f"out_admission AS ({_OUTCOMES['admission']})",
+            "accepted_admission AS (SELECT start_date, ssn FROM out_admission WHERE status = 'accepted')",
+            "all_numbers AS (SELECT * FROM admission_number UNION ALL "
+            "SELECT admission_num, start_date, ssn FROM out_admission WHERE admission_num IS NOT NULL)",
+            f"out_admission_number AS ({_OUTCOMES['admission_number']})",
+            f"out_examination AS ({_OUTCOMES['examination']})",
+            f"out_room_stay AS ({_OUTCOMES['room_stay']})",
+            f"out_equipment_unit AS ({_OUTCOMES['equipment_unit']})",
+            f"out_technician_type AS ({_OUTCOMES['technician_type']})",
+            f"out_room_access AS ({_OUTCOMES['room_access']})",
+        ]
+    )
+    + "\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS table_name, status, rule, count(*) AS row_count "
+        f"FROM out_{name} GROUP BY status, rule"
+        for name in STORED_TABLES
+    )
+)
