@@ -14,8 +14,9 @@ failed first. Rules run in a fixed order per table:
    row tag then marks the winner through a join on the unique tag, which cannot be
    skewed. Exactly one of several identical rows wins.
 
-Row tags come from ``monotonically_increasing_id`` on the input, which is stable
-when the input is a file scan or otherwise materialised (as all callers ensure).
+Row tags come from ``monotonically_increasing_id`` on the input, before any join, so
+they are stable when the input is a file scan or otherwise materialised (a
+checkpointed or written DataFrame): a recomputed task then tags the same rows alike.
 """
 
 from __future__ import annotations
@@ -320,11 +321,10 @@ def ingest_equipment_units(
 ) -> DataFrame:
     """Equipment units: stale inspections are refreshed first, then the rows are checked."""
     cols = _cols("equipment_unit")
-    refreshed = R.refresh_inspections(
-        {"equipment_unit": new, "technician_type": technician_type}, as_of, months
-    ).drop("refreshed")
+    # Tags are taken from the input itself, before the join that refreshes times.
+    refreshed = R.with_refreshed_inspections(tag_rows(new), technician_type, as_of, months)
     out = validate(
-        tag_rows(refreshed),
+        refreshed,
         [
             ("not_null", any_missing("equipment_unit", ["serial_number", "type_id"])),
             ("domain", F.col("year_of_purchase") <= 0),
@@ -515,7 +515,9 @@ def ingest_batch(t: Tables, table: str, new: DataFrame) -> DataFrame:
 
     Parents are the stored tables; rows whose key is already stored are rejected as
     duplicates. Returns one row per incoming row with status and rule (plus the new
-    admission number, or the follow-up date, where the table has one).
+    admission number, or the follow-up date, where the table has one). ``new`` should
+    be a file scan or a checkpointed DataFrame, so that its rows are tagged the same
+    way if a task is recomputed.
     """
     if table == "employee":
         return ingest_employees(new, stored=t.get("employee"), full_rows=True)

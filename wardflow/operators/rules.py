@@ -174,33 +174,44 @@ def inspection_cutoff(as_of: dt.datetime, months: int = INSPECTION_MONTHS) -> dt
     return as_of.replace(year=year, month=month0 + 1, day=day)
 
 
-def refresh_inspections(
-    t: Tables, as_of: dt.datetime = INSPECTION_AS_OF, months: int = INSPECTION_MONTHS
+def with_refreshed_inspections(
+    units: DataFrame,
+    technician_type: DataFrame,
+    as_of: dt.datetime = INSPECTION_AS_OF,
+    months: int = INSPECTION_MONTHS,
 ) -> DataFrame:
-    """Units of a type someone works with, inspected strictly before the cutoff, get ``as_of``.
+    """``units`` with stale inspection times set to ``as_of``, all other columns kept.
 
-    Null inspection times stay null. Adds ``refreshed``, true for changed rows.
+    A unit is stale when some technician_type row has its type and its inspection is
+    strictly before ``as_of`` minus ``months`` calendar months; null times stay null.
+    Adds ``refreshed``, true for changed rows.
     """
     as_of = as_of.replace(microsecond=0)
     cutoff = inspection_cutoff(as_of, months)
-    staffed = t["technician_type"].select("type_id").distinct().withColumn("_staffed", F.lit(True))
+    staffed = technician_type.select("type_id").distinct().withColumn("_staffed", F.lit(True))
     stale = F.coalesce(F.col("_staffed"), F.lit(False)) & (
         F.col("last_inspection_time") < ntz_literal(cutoff)
     )
     return (
-        t["equipment_unit"]
-        .join(staffed, "type_id", "left")
+        units.join(staffed, "type_id", "left")
         .withColumn("refreshed", F.coalesce(stale, F.lit(False)))
-        .select(
-            "year_of_purchase",
-            F.when(F.col("refreshed"), ntz_literal(as_of))
-            .otherwise(F.col("last_inspection_time"))
-            .alias("last_inspection_time"),
-            "serial_number",
-            "room_number",
-            "type_id",
-            "refreshed",
+        .withColumn(
+            "last_inspection_time",
+            F.when(F.col("refreshed"), ntz_literal(as_of)).otherwise(F.col("last_inspection_time")),
         )
+        .drop("_staffed")
+    )
+
+
+def refresh_inspections(
+    t: Tables, as_of: dt.datetime = INSPECTION_AS_OF, months: int = INSPECTION_MONTHS
+) -> DataFrame:
+    """Units of a type someone works with, inspected strictly before the cutoff, get ``as_of``.
+
+    Null inspection times stay null. Adds ``refreshed``, true for changed rows.
+    """
+    return with_refreshed_inspections(t["equipment_unit"], t["technician_type"], as_of, months).select(
+        "year_of_purchase", "last_inspection_time", "serial_number", "room_number", "type_id", "refreshed"
     )
 
 
