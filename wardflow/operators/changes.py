@@ -730,3 +730,49 @@ def apply_change_feed(t: Tables, changes: DataFrame) -> tuple[DataFrame, DataFra
         "seq", F.col("at_start_date").alias("start_date"), F.col("at_ssn").alias("ssn")
     )
     return final, rejected, summaries_for
+
+# Re-keys in seq order as a recursive walk; the state is the list of occupied keys
+# among the keys that re-keys touch.
+REKEY_ADMISSIONS_SQL = """
+WITH RECURSIVE changes AS (
+  SELECT DISTINCT seq, start_date, ssn, new_start_date, new_ssn
+  FROM admission_change WHERE kind = 'rekey'
+),
+ranked AS (
+  SELECT c.*, row_number() OVER (ORDER BY seq) AS k,
+    {'s': start_date, 'p': ssn} AS old_key,
+    {'s': new_start_date, 'p': new_ssn} AS new_key,
+    EXISTS (SELECT 1 FROM examination x WHERE x.start_date = c.start_date AND x.ssn = c.ssn)
+      OR EXISTS (SELECT 1 FROM room_stay r WHERE r.admission_start_date = c.start_date
+                 AND r.ssn = c.ssn) AS has_children,
+    start_date IS NULL OR ssn IS NULL OR new_start_date IS NULL OR new_ssn IS NULL AS incomplete
+  FROM changes c
+),
+occupied0 AS (
+  SELECT coalesce(list(DISTINCT {'s': a.start_date, 'p': a.ssn}), []) AS occ
+  FROM admission a
+  WHERE EXISTS (SELECT 1 FROM ranked r WHERE (r.start_date = a.start_date AND r.ssn = a.ssn)
+                OR (r.new_start_date = a.start_date AND r.new_ssn = a.ssn))
+),
+steps(k, occ, seq, ok, new_key) AS (
+  SELECT 0, (SELECT occ FROM occupied0), NULL::BIGINT, NULL::BOOLEAN,
+         NULL::STRUCT(s TIMESTAMP, p VARCHAR)
+  UNION ALL
+  SELECT c.k,
+    CASE WHEN d.ok AND c.new_key <> c.old_key
+         THEN list_append(list_filter(s.occ, lambda x: x <> c.old_key), c.new_key)
+         ELSE s.occ END,
+    c.seq, d.ok, c.new_key
+  FROM steps s
+  JOIN ranked c ON c.k = s.k + 1
+  CROSS JOIN LATERAL (SELECT
+    NOT c.incomplete AND list_contains(s.occ, c.old_key)
+    AND (c.new_key = c.old_key OR NOT list_contains(s.occ, c.new_key))
+    AND NOT c.has_children AS ok) d
+)
+SELECT seq,
+  CASE WHEN ok THEN 'applied' ELSE 'rejected' END AS status,
+  CASE WHEN ok THEN new_key.s END AS final_start_date,
+  CASE WHEN ok THEN new_key.p END AS final_ssn
+FROM steps WHERE k > 0
+"""
