@@ -68,3 +68,22 @@ def test_legacy_layout_of_room_stays(spark):
     got = {r.ssn: (r.start_date, r.admission_start_date, r.status)
            for r in upgrade_legacy(old, LEGACY_LAYOUTS["room_stay"], ["room_number", "ssn"]).collect()}
     assert got == {"A": (T(2020, 3, 6), T(2020, 3, 5, 23, 30), "upgraded"), "B": (None, None, "rejected")}
+
+
+def test_legacy_layouts_of_examinations_and_units(spark):
+    from wardflow.sources.legacy import LEGACY_LAYOUTS, upgrade_legacy
+
+    exams = spark.createDataFrame(
+        [(7, "2021-01-31", "5", "note", "A"), (7, "2021-01-31", "99x", "note", "B")],
+        "employee_id bigint, start_date string, start_time string, comments string, ssn string",
+    )
+    got = {r.ssn: (r.start_date, r.status)
+           for r in upgrade_legacy(exams, LEGACY_LAYOUTS["examination"], ["employee_id", "ssn"]).collect()}
+    assert got == {"A": (T(2021, 1, 31, 0, 5), "upgraded"), "B": (None, "rejected")}
+    units = spark.createDataFrame(
+        [("K1", "2021-03-02"), ("K2", None), ("K3", "03/02/2021")],
+        "serial_number string, last_inspection_time string",
+    )
+    got = {r.serial_number: (r.last_inspection_time, r.status)
+           for r in upgrade_legacy(units, LEGACY_LAYOUTS["equipment_unit"], ["serial_number"]).collect()}
+    assert got == {"K1": (T(2021, 3, 2), "upgraded"), "K2": (None, "upgraded"), "K3": (None, "rejected")}
