@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+import re
 import zlib
 from array import array
 from collections.abc import Iterable
@@ -46,16 +48,39 @@ def first_fit_decreasing(sizes: Iterable[int], capacity: int) -> tuple[list[int]
     return bins, offsets
 
 
+# Latin letters, then punctuation other than the apostrophe, which can begin a suffix such as 's.
+_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]*)([!-&(-/:-@\[-`{-~]*)")
+
+
+def _byte_letters() -> dict[int, str]:
+    """The letter that byte-level vocabularies write for each byte: itself if it prints, else from 256 up."""
+    printing = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    rest = [x for x in range(256) if x not in printing]
+    return {x: chr(x) for x in printing} | {x: chr(256 + i) for i, x in enumerate(rest)}
+
+
 def _id_cache(model: str) -> PieceCache:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(model)
+    letters = _byte_letters()
+
+    @functools.lru_cache(200_000)
+    def merged(word: str) -> bytes:
+        """Ids of one word that the tokenizer would neither normalise further nor split."""
+        written = word if word.isascii() else word.encode().decode("latin-1").translate(letters)
+        return array("I", [x.id for x in tokenizer.model.tokenize(written)]).tobytes() if word else b""
 
     def ids(pieces: list[str]) -> list[bytes]:
-        out: list[bytes] = []
-        for i in range(0, len(pieces), 10_000):
-            encoded = tokenizer.encode_batch_fast(pieces[i : i + 10_000], add_special_tokens=False)
-            out += [array("I", x.ids).tobytes() for x in encoded]
+        """A plain word takes only the BPE step of the tokenizer; every other piece takes all of its steps."""
+        plain = [_PLAIN.fullmatch(x) for x in pieces]
+        out = [merged(x[1].lower()) + merged(x[2]) if x else b"" for x in plain]
+        rest = [i for i, x in enumerate(plain) if not x]
+        for begin in range(0, len(rest), 10_000):
+            part = rest[begin : begin + 10_000]
+            encoded = tokenizer.encode_batch_fast([pieces[i] for i in part], add_special_tokens=False)
+            for i, found in zip(part, encoded, strict=True):
+                out[i] = array("I", found.ids).tobytes()
         return out
 
     return PieceCache(ids)
