@@ -59,17 +59,31 @@ def _byte_letters() -> dict[int, str]:
     return {x: chr(x) for x in printing} | {x: chr(256 + i) for i, x in enumerate(rest)}
 
 
+def _words(text: str) -> list[str]:
+    """A text cut at blanks and line ends, which the tokenizer drops, and lower-cased where that changes no id.
+
+    Latin-1 letters lower-case one by one and never compose; a special token written in capitals
+    must not turn into one.
+    """
+    text = text.replace("\n", " ")
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return text.split(" ")
+    return (text if "<|" in text else text.lower()).split(" ")
+
+
 def _id_cache(model: str) -> PieceCache:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(model)
-    letters = _byte_letters()
+    tokenize, letters = tokenizer.model.tokenize, _byte_letters()
 
     @functools.lru_cache(200_000)
     def merged(word: str) -> bytes:
         """Ids of one word that the tokenizer would neither normalise further nor split."""
         written = word if word.isascii() else word.encode().decode("latin-1").translate(letters)
-        return array("I", [x.id for x in tokenizer.model.tokenize(written)]).tobytes() if word else b""
+        return array("I", [x.id for x in tokenize(written)]).tobytes() if word else b""
 
     def ids(pieces: list[str]) -> list[bytes]:
         """A plain word takes only the BPE step of the tokenizer; every other piece takes all of its steps."""
@@ -112,7 +126,7 @@ def pack_documents(
         group = table.column("group")[0].as_py()
         encoded: list[bytes] = []
         for batch in byte_slices(table.select(["text"]).to_batches()):
-            pieces = [(x or "").split(" ") for x in batch.column("text").to_pylist()]
+            pieces = [_words(x or "") for x in batch.column("text").to_pylist()]
             known = cache.of(pieces)
             encoded += [b"".join(map(known.__getitem__, x)) + end for x in pieces]
         cuts = [(doc, at) for doc, ids in enumerate(encoded) for at in range(0, len(ids) // 4, length)]

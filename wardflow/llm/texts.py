@@ -7,6 +7,7 @@ import re
 import shutil
 import tempfile
 from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -97,7 +98,8 @@ def safe_pieces(text: str) -> list[str]:
 class PieceCache:
     """What each distinct piece of text encodes to, kept by a Python worker across tasks.
 
-    At ``limit`` pieces it starts anew, so memory stays bounded and nothing is left out.
+    At ``limit`` pieces it forgets the later half, so memory stays bounded: common pieces are seen early
+    and stay, and a forgotten one is encoded again when it comes up.
     """
 
     def __init__(self, encode: Callable[[list[str]], Iterable], limit: int = 1_000_000) -> None:
@@ -108,8 +110,8 @@ class PieceCache:
         wanted = set().union(*pieces)
         new = wanted.difference(self.known)
         if len(self.known) + len(new) > self.limit:
-            self.known.clear()
-            new = wanted
+            self.known = dict(islice(self.known.items(), self.limit // 2))
+            new = wanted.difference(self.known)
         listed = list(new)
         self.known.update(zip(listed, self.encode(listed), strict=True))
         return self.known
