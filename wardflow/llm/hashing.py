@@ -82,3 +82,14 @@ def per_text(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Sums of ``values`` over each text's range; an empty range gives 0."""
     total = np.concatenate([[0], np.cumsum(values)])
     return total[starts[1:]] - total[starts[:-1]]
+
+
+def prefix_sums(data: np.ndarray) -> np.ndarray:
+    """Sums from which ``run_hashes`` takes the hash of any run of bytes."""
+    letters = mix(np.arange(256, dtype=np.uint64))
+    return np.concatenate([np.zeros(1, np.uint64), np.cumsum(letters[data] * _powers(len(data))[0])])
+
+
+def run_hashes(sums: np.ndarray, begin: np.ndarray, size: np.ndarray | int) -> np.ndarray:
+    """Hashes of the runs of ``size`` bytes that start at ``begin``; equal bytes give equal hashes anywhere."""
+    return mix((sums[begin + size] - sums[begin]) * _powers(len(sums))[1][begin])
