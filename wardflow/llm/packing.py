@@ -157,3 +157,8 @@ def run_sequence_packing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document packed into sequences of 2,048 ids, as a row for each piece."""
     packed = pack_documents(read_documents(spark, tables_dir), vocabulary_file("word_bpe_49k.json"))
     return packed.drop("ids")
+
+
+def pack_kept(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """The given documents packed into sequences of 2,048 ids, with the ids."""
+    return pack_documents(docs, vocabulary_file("word_bpe_49k.json"))

@@ -115,11 +115,12 @@ def earliest_holders(before: pa.Array, suffix: pa.Array, holder: np.ndarray) ->
     return pa.ListArray.from_arrays(pa.array(np.searchsorted(change, first), pa.int32()), pa.array(runs))
 
 
-def remove_repeats(docs: DataFrame, docs_per_block: int = 4000) -> DataFrame:
+def remove_repeats(docs: DataFrame, docs_per_block: int = 4000, whole_characters: bool = False) -> DataFrame:
     """Cut from each text every byte of a 50-byte passage that also stands in a document with a smaller doc_id.
 
     Returns doc_id, n_bytes, n_removed, n_spans (maximal runs of removed bytes), removed (their starts
-    and ends, in turn) and kept (the remaining bytes).
+    and ends, in turn) and kept (the remaining bytes). With ``whole_characters``, a character of several bytes
+    goes only if all of them do, so that what is kept is text again.
 
     Suffixes are sampled so that every passage has one at a place that its content decides. Blocks of
     documents exchange the hashes of the suffixes' leads; only suffixes whose lead occurs again go on, one for
@@ -238,6 +239,9 @@ def remove_repeats(docs: DataFrame, docs_per_block: int = 4000) -> DataFrame:
             np.add.at(change, (latest - length + 1)[earlier], 1)
             np.add.at(change, (latest + PASSAGE)[earlier], -1)
             gone = np.cumsum(change)[:-1] > 0
+            if whole_characters and len(data):
+                letters = np.flatnonzero(data & 0xC0 != 0x80)
+                gone = np.repeat(np.logical_and.reduceat(gone, letters), np.diff(np.append(letters, len(data))))
             for begin, end in zip(starts[:-1], starts[1:], strict=True):
                 part = gone[begin:end]
                 removed.append(np.flatnonzero(np.diff(np.concatenate([[False], part, [False]]).astype(np.int8))))
@@ -275,3 +279,11 @@ def run_repeat_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of every document repeats earlier ones, with a digest of what is left."""
     cut = remove_repeats(read_documents(spark, tables_dir))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """The documents without the passages that earlier ones hold, and with their new lengths."""
+    kept = remove_repeats(docs, whole_characters=True).select("doc_id", F.decode("kept", "UTF-8").alias("kept"))
+    others = docs.select([x for x in docs.columns if x not in ("text", "n_chars")])
+    columns = {"text": F.col("kept"), "n_chars": F.length("kept").cast(dict(docs.dtypes).get("n_chars", "int"))}
+    return others.join(kept, "doc_id").select([columns[x].alias(x) if x in columns else x for x in docs.columns])
