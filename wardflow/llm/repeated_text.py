@@ -72,6 +72,18 @@ def _documents(table: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.nda
         yield batch.column("place").to_numpy(), data, starts, sample_suffixes(data, starts)
 
 
+def _copies(table: pa.Table) -> np.ndarray:
+    """The rows whose whole text an earlier document of the same block has."""
+    if not table.num_rows:
+        return np.zeros(0, bool)
+    digest = table.column("digest").combine_chunks().dictionary_encode()
+    number = (digest.combine_chunks() if isinstance(digest, pa.ChunkedArray) else digest).indices.to_numpy()
+    place = table.column("place").to_numpy()
+    first = np.full(number.max() + 1, np.iinfo(np.int64).max)
+    np.minimum.at(first, number, place)
+    return place > first[number]
+
+
 def _among(values: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which values a sorted array holds, and where."""
     if not len(known):
@@ -122,7 +134,8 @@ def remove_repeats(docs: DataFrame, docs_per_block: int = 4000, whole_characters
     and ends, in turn) and kept (the remaining bytes). With ``whole_characters``, a character of several bytes
     goes only if all of them do, so that what is kept is text again.
 
-    Suffixes are sampled so that every passage has one at a place that its content decides. Blocks of
+    Equal texts meet in one block and count there as one, but for texts that more than a thousandth of all
+    documents have, which are spread. Suffixes are sampled so that every passage has one at a place that its content decides. Blocks of
     documents exchange the hashes of the suffixes' leads; only suffixes whose lead occurs again go on, one for
     each distinct context in a block with the first document that holds it. Spark samples splitters, partitions
     the suffixes by their leading bytes and sorts them; equal leads stay in one partition, and groups that
@@ -133,17 +146,26 @@ def remove_repeats(docs: DataFrame, docs_per_block: int = 4000, whole_characters
     rows without one come last. Every row gives one row.
     """
     ship_package(docs.sparkSession)
-    blocks = max(1, docs.count() // docs_per_block)
+    rows = docs.count()
+    blocks = max(1, rows // docs_per_block)
     parts = max(32, 2 * blocks)
-    dealt = docs.select(
-        F.col("doc_id").cast("long"),
-        F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 57) - 1)).alias("place"),
-        "text",
-        F.pmod(F.xxhash64(F.lit("repeats"), "doc_id", F.length("text")), F.lit(blocks)).alias("block"),
+    digest = F.unhex(F.md5(F.coalesce("text", F.lit("")).cast("binary")))
+    common = docs.groupBy(digest.alias("common")).count().where(F.col("count") > max(1, rows // 1000)).select("common")
+    dealt = (
+        docs.select("doc_id", "text", digest.alias("digest"))
+        .join(F.broadcast(common), F.col("digest") == F.col("common"), "left")
+        .select(
+            F.col("doc_id").cast("long"),
+            F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 57) - 1)).alias("place"),
+            "text",
+            "digest",
+            F.pmod(F.when(F.col("common").isNull(), F.xxhash64("digest")).otherwise(F.xxhash64("doc_id")), F.lit(blocks)).alias("block"),
+        )
     )
 
     def leads(table: pa.Table) -> pa.Table:
-        found = np.unique(np.concatenate([np.unique(x.lead) for *_, x in _documents(table)]))
+        own = table.filter(pa.array(~_copies(table)))
+        found = np.unique(np.concatenate([np.unique(x.lead) for *_, x in _documents(own)]))
         part = ((found >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
         edges = np.searchsorted(part, np.arange(parts + 1, dtype=np.uint64))
         packed = [found[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:], strict=True)]
@@ -159,7 +181,7 @@ def remove_repeats(docs: DataFrame, docs_per_block: int = 4000, whole_characters
 
     def contexts(table: pa.Table, elsewhere: pa.Table) -> pa.Table:
         known = np.sort(_joined(elsewhere.column("leads"), np.uint64))
-        slices = list(_documents(table)) if table.num_rows else []
+        slices = list(_documents(table.filter(pa.array(~_copies(table))))) if table.num_rows else []
         if slices:
             lead = np.concatenate([x.lead for *_, x in slices])
             holder = np.concatenate([place[x.text] for place, _, _, x in slices])
@@ -222,6 +244,7 @@ def remove_repeats(docs: DataFrame, docs_per_block: int = 4000, whole_characters
         edges = runs.offsets.to_numpy().astype(np.int64)
         values = runs.values.to_numpy()
         removed, kept, sizes = [], [], []
+        copies = _copies(table)
         for place, data, starts, found in _documents(table) if table.num_rows else ():
             held, row = _among(found.context, known)
             chosen, row = np.flatnonzero(held), row[held]
@@ -238,7 +261,9 @@ def remove_repeats(docs: DataFrame, docs_per_block: int = 4000, whole_characters
             change = np.zeros(len(data) + 1, np.int64)
             np.add.at(change, (latest - length + 1)[earlier], 1)
             np.add.at(change, (latest + PASSAGE)[earlier], -1)
-            gone = np.cumsum(change)[:-1] > 0
+            size = np.diff(starts)
+            copied = copies[len(sizes) : len(sizes) + len(size)] & (size >= PASSAGE)
+            gone = (np.cumsum(change)[:-1] > 0) | np.repeat(copied, size)
             if whole_characters and len(data):
                 letters = np.flatnonzero(data & 0xC0 != 0x80)
                 gone = np.repeat(np.logical_and.reduceat(gone, letters), np.diff(np.append(letters, len(data))))
