@@ -7,7 +7,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardflow.llm.components import connected_components
@@ -16,6 +16,8 @@ from wardflow.llm.texts import byte_slices, read_documents, ship_package, stored
 
 #: Coordinates of a sketch, in bands of ROWS. Texts at similarity 0.8 miss every band once in 20 million pairs.
 BANDS, ROWS = 32, 4
+#: Bands of up to so many sets are compared pair by pair.
+SMALL_BAND = 16
 _ODD = mix(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -101,6 +103,44 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, words: int, percent: int)
     return sided.select("a", "b", "text_a", "text_b").mapInArrow(verify, "a long, b long")
 
 
+def pairs_apart(members: DataFrame, key: str, percent: int, also: Column | None = None) -> DataFrame:
+    """Pairs with the same ``key``, in different components and of sizes that allow the similarity."""
+    one, two = members.alias("one"), members.alias("two")
+    sizes = [F.col(f"{x}.n_shingles") for x in ("one", "two")]
+    fitting = 100 * F.least(*sizes) >= percent * F.greatest(*sizes)
+    match = (F.col(f"one.{key}") == F.col(f"two.{key}")) & (F.col("one.component") < F.col("two.component")) & fitting
+    return one.join(two, match if also is None else match & also).select(F.col("one.doc_id").alias("a"), F.col("two.doc_id").alias("b"))
+
+
+def pairs_by_rare_shingles(members: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Every pair of ``members`` (doc_id, component) in different components that can still be similar.
+
+    Each set is put in the order of its shingles' frequency, rarest first. The first shingle that two similar sets
+    share stands near the beginning of both: behind it there must be room for all that they have in common.
+    Documents that vary one text differ in rare shingles, so most of their pairs never arise.
+    """
+
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in byte_slices(batches, limit=1 << 18):
+            sets = shingle_sets(*text_bytes(batch.column("text")), words)
+            size = [len(x) for x in sets]
+            row = pa.array(np.repeat(np.arange(len(sets)), size))
+            columns = [batch.column("doc_id").take(row), batch.column("component").take(row), pa.array(np.repeat(size, size))]
+            yield pa.RecordBatch.from_arrays(
+                [*columns, pa.array(np.concatenate(sets).view(np.int64))], ["doc_id", "component", "n_shingles", "shingle"]
+            )
+
+    chosen = texts.join(members, "doc_id").select("doc_id", "component", "text")
+    shingles = stored(chosen.mapInArrow(explode, "doc_id long, component long, n_shingles long, shingle long"), "near-duplicates")
+    counts = shingles.groupBy("shingle").count()
+    rarest = Window.partitionBy("doc_id").orderBy("count", "shingle")
+    behind = shingles.join(counts, "shingle").withColumn("behind", F.col("n_shingles") - F.row_number().over(rarest) + 1)
+    early = behind.where((100 * F.col("behind") >= percent * F.col("n_shingles")) & (F.col("count") > 1))
+    both = F.least(F.col("one.behind"), F.col("two.behind"))
+    room = (100 + percent) * both >= percent * (F.col("one.n_shingles") + F.col("two.n_shingles"))
+    return pairs_apart(stored(early, "near-duplicates"), "shingle", percent, room)
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose sets of word shingles are similar: doc_id, n_shingles, component_id, kept.
 
@@ -108,8 +148,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     component_id is the smallest doc_id that links reach; the document with that id is kept. Equal sets count as
     one from the start, however many documents share them. Sets that share a band of their sketches are
     candidates: first each is compared with one other that is smallest in most of its bands, which joins large groups
-    in linear work, and then every pair in a band that is still in different components is compared. All links are
-    confirmed on whole texts.
+    in linear work. Then every pair in a band that is still in different components is compared; in large bands
+    an exact filter on rare shingles finds the pairs that can be similar. All links are confirmed on whole texts.
 
     Words end at ASCII white space, and A-Z count as a-z. A text with fewer words is one shingle; one
     without words, or null, is linked with nothing. doc_id has to be unique; repeated equal rows are
@@ -135,17 +175,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     placed = members.join(labels.withColumnRenamed("id", "doc_id"), "doc_id", "left")
     placed = placed.select("band", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component"))
-    split = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_bands = stored(placed.join(split.select("band"), "band", "left_semi"), "near-duplicates")
-    one, two = open_bands.alias("one"), open_bands.alias("two")
-    sizes = [F.col(f"{x}.n_shingles") for x in ("one", "two")]
-    apart = one.join(
-        two,
-        (F.col("one.band") == F.col("two.band"))
-        & (F.col("one.component") < F.col("two.component"))
-        & (100 * F.least(*sizes) >= percent * F.greatest(*sizes)),
-    )
-    pairs = stored(apart.select(F.col("one.doc_id").alias("a"), F.col("two.doc_id").alias("b")).distinct(), "near-duplicates")
+    split = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members"))
+    open_bands = stored(placed.join(split.where("low < high").select("band", "members"), "band"), "near-duplicates")
+    small = open_bands.where(F.col("members") <= SMALL_BAND)
+    large = open_bands.where(F.col("members") > SMALL_BAND).select("doc_id", "component").distinct()
+    pairs = pairs_apart(small, "band", percent).union(pairs_by_rare_shingles(large, texts, words, percent))
+    pairs = stored(pairs.distinct(), "near-duplicates")
     more = stored(similar_pairs(pairs, texts, words, percent), "near-duplicates")
     if not more.isEmpty():
         labels = connected_components(links.union(more))
