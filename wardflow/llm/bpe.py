@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import base64
-from array import array
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -24,21 +24,48 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
 
 
-def _block_words(table: pa.Table) -> list[str]:
-    """The distinct words of a block of documents, in an order that does not depend on the rows' order."""
+def _pack(*arrays: np.ndarray) -> bytes:
+    """Arrays as one compressed value."""
+    whole = b"".join(x.tobytes() for x in arrays)
+    return len(whole).to_bytes(8, "little") + pa.compress(whole, "zstd", asbytes=True)
+
+
+def _unpack(value: bytes) -> bytes:
+    return pa.decompress(value[8:], int.from_bytes(value[:8], "little"), "zstd", asbytes=True)
+
+
+def _pack_lists(lengths: np.ndarray, items: np.ndarray) -> bytes:
+    """Lists of items, as their number, their lengths and the items one after another."""
+    return _pack(np.array([len(lengths)], np.uint32), lengths.astype(np.uint32), items)
+
+
+def _lists(value: bytes, kind: str, out: str) -> list[bytes]:
+    """The bytes of each packed list, after its items of one kind became another."""
+    whole = _unpack(value)
+    count = int(np.frombuffer(whole, np.uint32, 1)[0])
+    ends = np.cumsum(np.frombuffer(whole, np.uint32, count, 4), dtype=np.int64) * np.dtype(out).itemsize
+    items = np.frombuffer(whole, kind, -1, 4 + 4 * count).astype(out).tobytes()
+    return [items[begin:end] for begin, end in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True)]
+
+
+def _block_words(table: pa.Table, parts: int) -> list[list[bytes]]:
+    """The distinct words of a block in each part of all words, in an order that does not depend on the rows'."""
     words: set[str] = set()
     for batch in byte_slices(table.select(["text"]).to_batches()):
         words.update(*(safe_pieces(x or "") for x in batch.column("text").to_pylist()))
-    return sorted(words)
+    dealt: list[list[bytes]] = [[] for _ in range(parts)]
+    for word in map(str.encode, words):
+        dealt[crc32(word) % parts].append(word)
+    return [sorted(x) for x in dealt]
 
 
 def encode_documents(docs: DataFrame, ranks: Broadcast, docs_per_block: int = 8000) -> DataFrame:
     """Token ids of every whole text: doc_id, n_tokens, ids (little-endian 32-bit).
 
     ``ranks`` is the broadcast result of ``read_ranks``; a vocabulary's size is fixed. Documents are dealt
-    into blocks. Each block names its distinct words once; the words of all blocks are shuffled by word,
-    encoded, and sent back under their number in the block, where each text is put together by
-    position. A word that occurs all over the corpus thus costs one row a block.
+    into blocks. Each block names its distinct words once; the words of all blocks are shuffled by word, packed
+    and compressed, so that all copies of a word meet in one part and it is encoded once. The ids go back in the
+    words' order, and the block puts each text together by position.
 
     A null or empty text has no ids. A null doc_id and repeated rows are kept. An empty table gives none.
     """
@@ -50,30 +77,39 @@ def encode_documents(docs: DataFrame, ranks: Broadcast, docs_per_block: int = 80
         F.pmod(F.xxhash64(F.lit("blocks"), "doc_id", F.length("text")), F.lit(blocks)).alias("block"),
     )
 
-    def words(table: pa.Table) -> pa.Table:
-        found = _block_words(table)
-        block = np.full(len(found), table.column("block")[0].as_py(), np.int64)
-        return pa.table({"block": block, "number": np.arange(len(found), dtype=np.int32), "word": pa.array(found, pa.string())})
+    parts = max(16, 2 * blocks)
+    small = "<u2" if len(ranks.value) <= 1 << 16 else "<u4"
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def words(table: pa.Table) -> pa.Table:
+        packed = [
+            _pack_lists(np.array([len(x) for x in part]), np.frombuffer(b"".join(part), np.uint8))
+            for part in _block_words(table, parts)
+        ]
+        block = np.full(parts, table.column("block")[0].as_py(), np.int64)
+        return pa.table({"block": block, "part": np.arange(parts), "packed": pa.array(packed, pa.binary())})
+
+    def encode(table: pa.Table) -> pa.Table:
         import tiktoken
 
         encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks.value, special_tokens={})
-        known: dict[str, bytes] = {}
-        for batch in batches:
-            found = batch.column("word").to_pylist()
-            for word in set(found).difference(known):
-                known[word] = array("I", encoding.encode_ordinary(word)).tobytes()
-            ids = pa.array([known[x] for x in found], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column("block"), batch.column("number"), ids], ["block", "number", "ids"])
-            if len(known) > 1_000_000:
-                known.clear()
+        known: dict[bytes, bytes] = {}
+        packed = []
+        for value in table.column("packed"):
+            found = _lists(value.as_py(), "u1", "u1")
+            for word in found:
+                if word not in known:
+                    known[word] = np.array(encoding.encode_ordinary(word.decode()), small).tobytes()
+            ids = [known[x] for x in found]
+            size = np.dtype(small).itemsize
+            packed.append(_pack_lists(np.array([len(x) // size for x in ids]), np.frombuffer(b"".join(ids), small)))
+        return pa.table({"block": table["block"], "part": table["part"], "packed": pa.array(packed, pa.binary())})
 
     def reassemble(table: pa.Table, encoded: pa.Table) -> pa.Table:
         if not table.num_rows:
             return pa.table({"doc_id": pa.array([], pa.int64()), "n_tokens": pa.array([], pa.int64()), "ids": pa.array([], pa.binary())})
-        ids = encoded.sort_by("number").column("ids").to_pylist()
-        known = dict(zip(_block_words(table), ids, strict=True))
+        known: dict[str, bytes] = {}
+        for part, value in zip(_block_words(table, parts), encoded.sort_by("part").column("packed"), strict=True):
+            known.update(zip(map(bytes.decode, part), _lists(value.as_py(), small, "<u4"), strict=True))
         joined: list[bytes] = []
         for batch in byte_slices(table.select(["text"]).to_batches()):
             joined += [b"".join(map(known.__getitem__, safe_pieces(x or ""))) for x in batch.column("text").to_pylist()]
@@ -85,12 +121,8 @@ def encode_documents(docs: DataFrame, ranks: Broadcast, docs_per_block: int = 80
             }
         )
 
-    encoded = (
-        dealt.groupBy("block")
-        .applyInArrow(words, "block long, number int, word string")
-        .repartition("word")
-        .mapInArrow(encode, "block long, number int, ids binary")
-    )
+    packed = "block long, part long, packed binary"
+    encoded = dealt.groupBy("block").applyInArrow(words, packed).groupBy("part").applyInArrow(encode, packed)
     return (
         dealt.groupBy("block")
         .cogroup(encoded.groupBy("block"))
