@@ -17,14 +17,8 @@ def test_load_all_outcomes_add_up(spark, data_root, scratch_dir):
     counts = {}
     for r in summary.collect():
         counts[r.table_name] = counts.get(r.table_name, 0) + r.row_count
-    added = (
-        I.ingest_admissions(t["admission"], I.ingest_patients(t["patient"]).filter("status = 'accepted'")
-                            .drop("status", "rule"), t["admission_number"])
-        .filter(F.col("admission_num").isNotNull()).count()
-    )
     for name in STORED_TABLES:
-        expected = t[name].count() + (added if name == "admission_number" else 0)
-        assert counts[name] == expected, name
+        assert counts[name] == t[name].count(), name
     quarantine = spark.read.parquet(f"{scratch_dir}/run/quarantine")
     rejected = sum(r.row_count for r in summary.collect() if r.status == "rejected")
     assert quarantine.count() == rejected

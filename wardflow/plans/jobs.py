@@ -303,7 +303,9 @@ def run_ingest_equipment_units(spark: SparkSession, tables_dir: str) -> DataFram
 
 def run_ingest_employees(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _load(spark, tables_dir, "employee")
-    return _ingest_output(spark, "ingest_employees", "employee", I.ingest_employees(t["employee"]))[1]
+    outcome = I.ingest_employees(t["employee"], full_rows=True)
+    stored = _ingest_output(spark, "ingest_employees", "employee", outcome)[1]
+    return stored.select("employee_id", "manager_id", "employee_level", "office_number", "status", "rule")
 
 
 def run_ingest_room_stays(spark: SparkSession, tables_dir: str) -> DataFrame:

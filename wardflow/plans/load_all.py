@@ -5,8 +5,8 @@ Each table's outcome is written once, partitioned by status, under
 the children of the table read their parent keys from it, so no validation is ever
 recomputed. Rejected rows of every table go to one quarantine with the table name,
 the rule and the row as JSON. Admission numbers given out while loading admissions
-are validated together with the stored ones, and follow-ups set by Emergency stays
-are written into a final admission table.
+are written into a final admission_number table beside the accepted stored ones, and follow-ups
+set by Emergency stays into a final admission table. The summary counts input rows only.
 """
 
 from __future__ import annotations
@@ -48,9 +48,9 @@ def validate_and_load_all(spark: SparkSession, tables_dir: str, run: str | None
     given_numbers = admissions.filter(F.col("admission_num").isNotNull()).select(
         *SCHEMAS["admission_number"].names
     )
-    keep(
-        "admission_number",
-        I.ingest_admission_numbers(t["admission_number"].unionByName(given_numbers), admission),
+    numbers = keep("admission_number", I.ingest_admission_numbers(t["admission_number"], admission))
+    _accepted(numbers, "admission_number").unionByName(given_numbers).write.parquet(
+        table_path(f"{run}/tables", "admission_number")
     )
     keep("examination", I.ingest_examinations(t["examination"], employee, admission))
     stays = keep("room_stay", I.ingest_room_stays(t["room_stay"], admission, room_service))
@@ -100,9 +100,7 @@ _OUTCOMES = {
     "patient": I.INGEST_PATIENTS_SQL,
     "room_service": I.INGEST_ROOM_SERVICES_SQL,
     "admission": _against_accepted(I.INGEST_ADMISSIONS_SQL),
-    "admission_number": _against_accepted(I.INGEST_ADMISSION_NUMBERS_SQL).replace(
-        "SELECT * FROM admission_number", "SELECT * FROM all_numbers"
-    ),
+    "admission_number": _against_accepted(I.INGEST_ADMISSION_NUMBERS_SQL),
     "examination": _against_accepted(I.INGEST_EXAMINATIONS_SQL),
     "room_stay": _against_accepted(I.INGEST_ROOM_STAYS_SQL),
     "equipment_unit": I.INGEST_EQUIPMENT_UNITS_SQL,
@@ -123,8 +121,6 @@ VALIDATE_AND_LOAD_ALL_SQL = (
             "accepted_room_service AS (SELECT * FROM out_room_service WHERE status = 'accepted')",
             f"out_admission AS ({_OUTCOMES['admission']})",
             "accepted_admission AS (SELECT start_date, ssn FROM out_admission WHERE status = 'accepted')",
-            "all_numbers AS (SELECT * FROM admission_number UNION ALL "
-            "SELECT admission_num, start_date, ssn FROM out_admission WHERE admission_num IS NOT NULL)",
             f"out_admission_number AS ({_OUTCOMES['admission_number']})",
             f"out_examination AS ({_OUTCOMES['examination']})",
             f"out_room_stay AS ({_OUTCOMES['room_stay']})",

@@ -153,6 +153,7 @@ PRIMARY_KEYS: dict[str, tuple[str, ...]] = {
 DECLARED_NOT_NULL: dict[str, tuple[str, ...]] = {
     "employee": ("first_name", "last_name", "employee_level"),
     "doctor": ("medical_school",),
+    "patient": ("first_name", "last_name"),
     "admission": ("visit_cost", "percent_insurance"),
     "room_stay": ("start_date", "end_date"),
 }

@@ -104,9 +104,7 @@ def write_and_read(df: DataFrame, path: str, partition_by: list[str] | None = No
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path) if not partition_by else (
-        df.sparkSession.read.parquet(path).select(*df.columns)
-    )
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 LOAD_HOSPITAL_TABLES_SQL = "\nUNION ALL\n".join(
