@@ -102,7 +102,7 @@ class PieceCache:
     and stay, and a forgotten one is encoded again when it comes up.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable], limit: int = 1_000_000) -> None:
+    def __init__(self, encode: Callable[[list[str]], Iterable], limit: int = 700_000) -> None:
         self.encode, self.limit, self.known = encode, limit, {}
 
     def of(self, pieces: list[list[str]]) -> dict:

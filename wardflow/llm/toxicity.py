@@ -106,7 +106,7 @@ def fit_positive_unlabelled(
     return WordModel(words, weights, float(bias))
 
 
-def train_toxicity(docs: DataFrame, toxic: DataFrame, prior: float, bound: int = 8000) -> WordModel:
+def train_toxicity(docs: DataFrame, toxic: DataFrame, prior: float, bound: int = 3000) -> WordModel:
     """Learn from at most ``bound`` texts confirmed as toxic and as many others taken without labels.
 
     ``docs`` are the documents that may be learned from and ``toxic`` the doc_ids confirmed as toxic.
