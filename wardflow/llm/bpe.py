@@ -43,9 +43,10 @@ def _lists(value: bytes, kind: str, out: str) -> list[bytes]:
     """The bytes of each packed list, after its items of one kind became another."""
     whole = _unpack(value)
     count = int(np.frombuffer(whole, np.uint32, 1)[0])
-    ends = np.cumsum(np.frombuffer(whole, np.uint32, count, 4), dtype=np.int64) * np.dtype(out).itemsize
+    lengths = np.frombuffer(whole, np.uint32, 1 + count)[1:]
+    edges = (np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)]) * np.dtype(out).itemsize).tolist()
     items = np.frombuffer(whole, kind, -1, 4 + 4 * count).astype(out).tobytes()
-    return [items[begin:end] for begin, end in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True)]
+    return [items[begin:end] for begin, end in zip(edges[:-1], edges[1:], strict=True)]
 
 
 def _block_words(table: pa.Table, parts: int) -> list[list[bytes]]:
