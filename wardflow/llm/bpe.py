@@ -60,7 +60,7 @@ def _block_words(table: pa.Table, parts: int) -> list[list[bytes]]:
     return [sorted(x) for x in dealt]
 
 
-def encode_documents(docs: DataFrame, ranks: Broadcast, docs_per_block: int = 8000) -> DataFrame:
+def encode_documents(docs: DataFrame, ranks: Broadcast, docs_per_block: int = 4000) -> DataFrame:
     """Token ids of every whole text: doc_id, n_tokens, ids (little-endian 32-bit).
 
     ``ranks`` is the broadcast result of ``read_ranks``; a vocabulary's size is fixed. Documents are dealt
