@@ -109,3 +109,40 @@ def test_long_key_chain_is_one_component(spark):
     labels = {r.node: r.label for r in C.key_components(edges).collect()}
     assert {labels[i] for i in range(41)} == {0}
     assert labels[100] == labels[101] == 100
+
+
+def test_refused_changes_are_kept_with_their_first_reason(spark):
+    a, b, c, gone = (T(2020, 1, day) for day in (1, 2, 3, 4))
+    t = {
+        "admission": table(spark, "admission", [
+            (D("10.00"), D("65.00"), day, None, None, ssn) for day, ssn in ((a, "A"), (b, "B"), (c, "C"))
+        ]),
+        "admission_number": table(spark, "admission_number", [
+            (1, a, "A"), (2, b, "B"), (2, c, "C"), (3, gone, "A"),
+        ]),
+        "examination": table(spark, "examination", [(1, b, "note", "B")]),
+        "room_stay": table(spark, "room_stay", []),
+    }
+    feed = [
+        _feed(1, "cancel"),
+        _feed(2, "payment", num=9, cost=D("5.00")),
+        _feed(3, "payment", cost=D("5.00")),
+        _feed(4, "payment", num=2, cost=D("-5.00")),
+        _feed(5, "payment", num=3, cost=D("-5.00")),
+        _feed(6, "payment", num=1, cost=D("0.00")),
+        _feed(7, "payment", num=1),
+        _feed(8, "payment", num=1, cost=D("5.00")),
+        _feed(9, "discharge", start=gone, ssn="A"),
+        _feed(10, "discharge", start=a, ssn="A"),
+        _feed(11, "rekey", start=gone, ssn="A", new_start=gone, new_ssn="B"),
+        _feed(12, "rekey", start=b, ssn="B", new_start=gone, new_ssn="B"),  # has an examination
+        _feed(13, "rekey", start=a, ssn="A", new_start=gone, new_ssn="C"),
+        _feed(14, "discharge", start=a, ssn="A"),  # moved away by the change before
+    ]
+    refused = C.apply_change_feed(t, table(spark, "admission_change", [*feed, feed[0]]))[1]
+    reasons = {
+        1: "unknown_kind", 2: "unknown_number", 3: "unknown_number", 4: "ambiguous_number",
+        5: "unknown_admission", 6: "cost_not_positive", 7: "cost_not_positive", 9: "unknown_admission",
+        11: "unknown_admission", 12: "rekey_refused", 14: "unknown_admission",
+    }
+    assert rows(refused) == collections.Counter((*x, reasons[x[0]]) for x in feed if x[0] in reasons)

@@ -604,7 +604,7 @@ def apply_change_feed(t: Tables, changes: DataFrame) -> tuple[DataFrame, DataFra
     admission wins. Kinds other than payment, discharge and rekey are rejected.
 
     Returns the final admission rows with ``admission_num`` (the single number held at
-    the final key, else null), the rejected changes with a reason, and the applied
+    the final key, else null), the rejected changes as given with the first reason that holds, and the applied
     discharges (seq, start_date, ssn) to summarise.
     """
     spark = changes.sparkSession
@@ -652,7 +652,6 @@ def apply_change_feed(t: Tables, changes: DataFrame) -> tuple[DataFrame, DataFra
     payment_reason = (
         F.when(F.col("_locs").isNull(), F.lit("unknown_number"))
         .when(F.col("_locs") > 1, F.lit("ambiguous_number"))
-        .when(~F.coalesce(F.col("visit_cost") > 0, F.lit(False)), F.lit("cost_not_positive"))
     )
     resolved = resolved.withColumn("reason", payment_reason)
     paid = admission_at(
@@ -660,7 +659,8 @@ def apply_change_feed(t: Tables, changes: DataFrame) -> tuple[DataFrame, DataFra
         intervals,
         t["admission"],
     )
-    payment_win = paid.filter(F.col("adm_start_date").isNotNull()).groupBy("adm_start_date", "adm_ssn").agg(
+    positive = F.coalesce(F.col("visit_cost") > 0, F.lit(False))
+    payment_win = paid.filter(F.col("adm_start_date").isNotNull() & positive).groupBy("adm_start_date", "adm_ssn").agg(
         F.max(F.struct("seq", "visit_cost")).getField("visit_cost").alias("_cost"),
         F.lit(True).alias("_paid"),
     )
@@ -716,16 +716,27 @@ def apply_change_feed(t: Tables, changes: DataFrame) -> tuple[DataFrame, DataFra
     )
     final = updated.join(numbers, KEY, "left").select(*ADMISSION_COLUMNS, "admission_num")
 
-    rejected = (
+    refused = replayed.filter((F.col("kind") == F.lit("change")) & (F.col("status") == F.lit("rejected"))).select("seq")
+    refused = admission_at(
+        changes_of_kind(feed, REKEY)
+        .select("seq", F.col("start_date").alias("at_start_date"), F.col("ssn").alias("at_ssn"))
+        .join(refused, "seq", "left_semi"),
+        intervals,
+        t["admission"],
+    )
+    nowhere = F.col("adm_start_date").isNull()
+    reasons = (
         unknown_kind
-        .unionByName(placed.filter(F.col("adm_start_date").isNull()).select("seq", F.lit("unknown_admission").alias("reason")))
+        .unionByName(placed.filter(nowhere).select("seq", F.lit("unknown_admission").alias("reason")))
         .unionByName(resolved.filter(F.col("reason").isNotNull()).select("seq", "reason"))
-        .unionByName(paid.filter(F.col("adm_start_date").isNull()).select("seq", F.lit("no_admission").alias("reason")))
-        .unionByName(
-            replayed.filter((F.col("kind") == F.lit("change")) & (F.col("status") == F.lit("rejected")))
-            .select("seq", F.lit("rekey_refused").alias("reason"))
-        )
+        .unionByName(paid.filter(nowhere | ~positive).select(
+            "seq", F.when(nowhere, F.lit("unknown_admission")).otherwise(F.lit("cost_not_positive")).alias("reason")
+        ))
+        .unionByName(refused.select(
+            "seq", F.when(nowhere, F.lit("unknown_admission")).otherwise(F.lit("rekey_refused")).alias("reason")
+        ))
     )
+    rejected = feed.join(reasons, "seq").select(*feed.columns, "reason")
     summaries_for = applied_discharges.select(
         "seq", F.col("at_start_date").alias("start_date"), F.col("at_ssn").alias("ssn")
     )

@@ -9,10 +9,10 @@ failed first. Rules run in a fixed order per table:
    otherwise shuffles, splitting hot child keys with adaptive skew handling.
 2. Key rules (primary key, unique) keep, per key, the first surviving row in the
    order of all columns, nulls first. The first row is found with ``min`` over a
-   struct of the columns, a per-key aggregate combined partially before the
-   shuffle, so a key held by a third of all rows costs no more than any other. Its
-   row tag then marks the winner through a join on the unique tag, which cannot be
-   skewed. Exactly one of several identical rows wins.
+   struct of the columns outside the key, a per-key aggregate combined partially
+   before the shuffle, so a key held by a third of all rows costs no more than any
+   other. Only keys held more than once are joined back, a small set that Spark
+   broadcasts when its size allows. Exactly one of several identical rows wins.
 
 Row tags come from ``monotonically_increasing_id`` on the input, before any join, so
 they are stable when the input is a file scan or otherwise materialised (a
@@ -38,7 +38,7 @@ from wardflow.operators import rules as R
 from wardflow.operators.analytics import EMERGENCY, rooms_with_service
 from wardflow.operators.hierarchy import reporting_chains
 from wardflow.operators.quality import supervisor_rule, with_presence
-from wardflow.schemas import FIXED_WIDTH, PRIMARY_KEYS, SCHEMAS, TEXT_WIDTHS
+from wardflow.schemas import FIXED_WIDTH, PRIMARY_KEYS, SCHEMAS, TEXT_WIDTHS, UNIQUE_COLUMNS
 from wardflow.session import ensure_checkpoint_dir
 
 Tables = dict[str, DataFrame]
@@ -77,20 +77,21 @@ def apply_key_rule(df: DataFrame, rule: KeyRule, order_cols: list[str]) -> DataF
     for c in rule.key:
         key_present = key_present & F.col(c).isNotNull()
     survivors = df.filter(F.col(RULE).isNull() & key_present)
-    winners = (
+    others = [c for c in order_cols if c not in rule.key]
+    repeated = (
         survivors.groupBy(*rule.key)
-        .agg(F.min(F.struct(*[F.col(c) for c in order_cols], F.col(TAG))).alias("_first"))
-        .select(F.col(f"_first.{TAG}").alias(TAG), F.lit(True).alias("_winner"))
+        .agg(F.count(F.lit(1)).alias("_rows"), F.min(F.struct(*others, TAG)).alias("_first"))
+        .filter(F.col("_rows") > 1)
+        .select(*rule.key, F.col(f"_first.{TAG}").alias("_winner"))
     )
     return (
-        df.join(winners, TAG, "left")
+        df.join(repeated, list(rule.key), "left")
         .withColumn(
             RULE,
-            F.when(
-                F.col(RULE).isNull() & key_present & F.col("_winner").isNull(), F.lit(rule.name)
-            ).otherwise(F.col(RULE)),
+            F.when(F.col(RULE).isNull() & (F.col("_winner") != F.col(TAG)), F.lit(rule.name))
+            .otherwise(F.col(RULE)),
         )
-        .drop("_winner")
+        .select(*df.columns)
     )
 
 
@@ -498,13 +499,15 @@ def reject_orphaned_reports(rows: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- any table
 
 
-def reject_stored_keys(outcome: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:
-    """Accepted rows whose key is already stored fail 'primary_key': stored rows come first."""
+def reject_stored_keys(
+    outcome: DataFrame, stored: DataFrame, key: list[str], rule: str = "primary_key"
+) -> DataFrame:
+    """Accepted rows whose key is already stored fail ``rule``: stored rows come first."""
     seen = stored.select(*key).dropna().distinct().withColumn("_stored_key", F.lit(True))
     hit = (F.col("status") == F.lit(ACCEPTED)) & F.col("_stored_key").isNotNull()
     return (
         outcome.join(seen, key, "left")
-        .withColumn("rule", F.when(hit, F.lit("primary_key")).otherwise(F.col("rule")))
+        .withColumn("rule", F.when(hit, F.lit(rule)).otherwise(F.col("rule")))
         .withColumn("status", F.when(hit, F.lit(REJECTED)).otherwise(F.col("status")))
         .select(*outcome.columns)
     )
@@ -542,6 +545,8 @@ def ingest_batch(t: Tables, table: str, new: DataFrame) -> DataFrame:
     }[table]()
     if table in t:
         outcome = reject_stored_keys(outcome, t[table], list(PRIMARY_KEYS[table]))
+        for column in (c for owner, c in UNIQUE_COLUMNS if owner == table):
+            outcome = reject_stored_keys(outcome, t[table], [column], "unique")
     return outcome
 
 

@@ -405,6 +405,14 @@ def run_purge_admissions_before(spark: SparkSession, tables_dir: str) -> DataFra
     return _deletion_summary({n: t[n].select() for n in written}, {n: d.select() for n, d in written.items()})
 
 
+def run_admission_change_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every change of the whole feed that was refused, as given, with the first reason that holds."""
+    t = load_tables(
+        spark, tables_dir, ("admission", "admission_number", "examination", "room_stay", "admission_change")
+    )
+    return C.apply_change_feed(t, t["admission_change"])[1]
+
+
 # ---------------------------------------------------------------- hierarchy
 
 
@@ -421,7 +429,7 @@ def run_transitive_report_counts(spark: SparkSession, tables_dir: str) -> DataFr
 
 def run_load_hospital_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed, schema-checked read of the twelve tables, registered as views, with row counts."""
-    t = load_tables(spark, tables_dir, ALL_TABLES, register_views=True)
+    t = load_tables(spark, tables_dir, ALL_TABLES, register_views=True, every_file=True)
     return table_counts(t)
 
 

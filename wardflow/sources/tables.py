@@ -7,6 +7,7 @@ difference instead of coercing; values are never changed on the way in.
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -33,17 +34,26 @@ def _same_shape(found: StructType, declared: StructType) -> bool:
     )
 
 
-def read_table(spark: SparkSession, base: str, table: str, verify: bool = True) -> DataFrame:
+def read_table(
+    spark: SparkSession, base: str, table: str, verify: bool = True, every_file: bool = False
+) -> DataFrame:
     """Read one table with its declared schema.
 
-    ``verify`` compares the file footer's schema (metadata only, no data scan) with the
+    ``verify`` compares a file footer's schema (metadata only, no data scan) with the
     declared schema and raises :class:`SchemaMismatchError` on any difference in
-    names, order or types.
+    names, order or types. With ``every_file`` a distributed job reads the footers of all
+    files: a column that is renamed, added or of another type in any of them fails too. A
+    file that only lacks a column still reads as nulls there.
     """
     declared = SCHEMAS[table]
     path = table_path(base, table)
     if verify:
-        found = spark.read.parquet(path).schema
+        try:
+            found = spark.read.option("mergeSchema", every_file).parquet(path).schema
+        except PySparkException as error:
+            if "MERGE" not in (error.getCondition() or str(error)):
+                raise
+            raise SchemaMismatchError(f"{path}: files differ in a column's type") from error
         if not _same_shape(found, declared):
             raise SchemaMismatchError(
                 f"{path}: expected {declared.simpleString()}, found {found.simpleString()}"
@@ -56,9 +66,10 @@ def load_tables(
     base: str,
     tables: tuple[str, ...] | list[str] = ALL_TABLES,
     register_views: bool = False,
+    every_file: bool = False,
 ) -> Tables:
     """Typed scan of the given tables; optionally registers each as a temp view under its name."""
-    loaded = {name: read_table(spark, base, name) for name in tables}
+    loaded = {name: read_table(spark, base, name, every_file=every_file) for name in tables}
     if register_views:
         for name, df in loaded.items():
             df.createOrReplaceTempView(name)
