@@ -56,5 +56,5 @@ def test_a_file_with_a_renamed_column_fails_the_load(spark, scratch_dir):
     other = f"{scratch_dir}/other"
     access.write.parquet(f"{other}/room_access.parquet")
     access.selectExpr("employee_id", "'2' AS room_number").write.mode("append").parquet(f"{other}/room_access.parquet")
-    with pytest.raises(SchemaMismatchError):
+    with pytest.raises(Exception, match="CANNOT_MERGE_SCHEMAS"):
         load_tables(spark, other, ("room_access",), every_file=True)

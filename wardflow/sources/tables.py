@@ -7,7 +7,6 @@ difference instead of coercing; values are never changed on the way in.
 
 from __future__ import annotations
 
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -42,18 +41,13 @@ def read_table(
     ``verify`` compares a file footer's schema (metadata only, no data scan) with the
     declared schema and raises :class:`SchemaMismatchError` on any difference in
     names, order or types. With ``every_file`` a distributed job reads the footers of all
-    files: a column that is renamed, added or of another type in any of them fails too. A
-    file that only lacks a column still reads as nulls there.
+    files: a column that is renamed or added in any of them fails too, and for another type
+    Spark's own merge fails. A file that only lacks a column still reads as nulls there.
     """
     declared = SCHEMAS[table]
     path = table_path(base, table)
     if verify:
-        try:
-            found = spark.read.option("mergeSchema", every_file).parquet(path).schema
-        except PySparkException as error:
-            if "MERGE" not in (error.getCondition() or str(error)):
-                raise
-            raise SchemaMismatchError(f"{path}: files differ in a column's type") from error
+        found = spark.read.option("mergeSchema", every_file).parquet(path).schema
         if not _same_shape(found, declared):
             raise SchemaMismatchError(
                 f"{path}: expected {declared.simpleString()}, found {found.simpleString()}"
