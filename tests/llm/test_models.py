@@ -45,3 +45,20 @@ def test_notices_are_found_within_longer_texts(spark):
     notices = spark.createDataFrame(licenses.NOTICES, "license string, text string")
     found = {(r.doc_id, r.license) for r in licenses.scan_notices(docs, notices).collect()}
     assert found == {(0, "MIT"), (4, "GPL")}
+
+
+def test_short_notices_and_whole_licence_texts_are_found(spark):
+    templates = licenses.license_templates()
+    short = {
+        0: ("Made up for this test. All rights reserved.", "All-Rights-Reserved"),
+        1: ("All rights reserved", "All-Rights-Reserved"),
+        2: ("Licensed under CC BY 4.0", "CC-BY"),
+        3: ("Creative Commons Attribution-ShareAlike 4.0 International License", "CC-BY-SA"),
+        4: ("under the terms of the GNU Affero General Public License", "AGPL"),
+    }
+    whole = {10 + i: (f"three words before {text}", license) for i, (license, text) in enumerate(templates[len(licenses.NOTICES) :])}
+    cases = short | whole
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in cases.items()] + [(5, "all rights"), (6, None)], "doc_id long, text string")
+    found = licenses.scan_notices(docs, spark.createDataFrame(templates, "license string, text string")).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == sorted((i, license) for i, (_, license) in cases.items())
+    assert {r.first_word for r in found if r.doc_id >= 10} == {3}
