@@ -123,7 +123,7 @@ class Postings:
     def bounds(self, terms: np.ndarray, weights: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The most that a document of each interval can score, and the one where a single term counts most.
 
-        The bound is the sum of each term's range maximum, and is exact for an interval of one document.
+        The bound is the sum of each term's range maximum.
         """
         begin = self.before[terms[:, None], low].astype(np.int64)
         size = self.before[terms[:, None], high] - begin
@@ -136,6 +136,16 @@ class Postings:
         most = top[worth.argmax(axis=0), np.arange(len(low))]
         return worth.sum(axis=0), SHARD - 1 - (most & (SHARD - 1))
 
+    def scores(self, terms: np.ndarray, weights: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """What single documents score."""
+        rows = self.before[terms]
+        at = rows[:, places]
+        held = rows[:, places + 1] > at
+        impact = self.table[0][(self.starts[terms][:, None] + at)[held]] >> _PLACE
+        out = np.zeros(at.shape, np.int64)
+        out[held] = impact
+        return weights @ out
+
     def best(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The places and scores of the k documents that score most, above 0, ties to the first.
 
@@ -154,8 +164,8 @@ class Postings:
             single = np.repeat(low[short] - np.cumsum(size) + size, size) + np.arange(size.sum())
             single = np.concatenate([single, split[wide]])
             if len(single):
-                score, _ = self.bounds(terms, weights, single, single + 1)
-                found, scores = np.concatenate([found, single]), np.concatenate([scores, score])
+                found = np.concatenate([found, single])
+                scores = np.concatenate([scores, self.scores(terms, weights, single)])
                 order = np.lexsort((found, -scores))[:k]
                 found, scores = found[order], scores[order]
                 if len(scores) == k:
