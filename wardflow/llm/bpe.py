@@ -12,11 +12,24 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.llm.texts import byte_slices, read_documents, safe_pieces, ship_package, vocabulary_file
+from wardflow.llm.texts import (
+    PieceCache,
+    byte_slices,
+    group_count,
+    packed_groups,
+    read_documents,
+    safe_pieces,
+    ship_package,
+    unpacked,
+    vocabulary_file,
+)
 
 #: Split pattern that belongs to the public rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Most parts that the distinct words are dealt into.
+PARTS = 1024
+
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """Token bytes and their ids from a rank file."""
@@ -64,50 +77,50 @@ def encode_documents(docs: DataFrame, ranks: Broadcast, docs_per_block: int = 40
     """Token ids of every whole text: doc_id, n_tokens, ids (little-endian 32-bit).
 
     ``ranks`` is the broadcast result of ``read_ranks``; a vocabulary's size is fixed. Documents are dealt
-    into blocks. Each block names its distinct words once; the words of all blocks are shuffled by word, packed
-    and compressed, so that all copies of a word meet in one part and it is encoded once. The ids go back in the
-    words' order, and the block puts each text together by position.
+    into blocks, packed and compressed. Each block names its distinct words once; the words of all blocks are shuffled by
+    word, so that all copies of a word meet in one part and it is encoded once. A part streams through its task, which keeps
+    a bounded number of encoded words. The ids go back in the words' order, and the block puts each text together by position.
 
     A null or empty text has no ids. A null doc_id and repeated rows are kept. An empty table gives none.
     """
     ship_package(docs.sparkSession)
-    blocks = max(1, docs.count() // docs_per_block)
+    blocks = group_count(docs, docs_per_block)
     dealt = docs.select(
         F.col("doc_id").cast("long"),
         "text",
         F.pmod(F.xxhash64(F.lit("blocks"), "doc_id", F.length("text")), F.lit(blocks)).alias("block"),
     )
+    dealt = packed_groups(dealt, "block")
 
-    parts = max(16, 2 * blocks)
+    parts = min(max(16, 2 * blocks), PARTS)
     small = "<u2" if len(ranks.value) <= 1 << 16 else "<u4"
 
     def words(table: pa.Table) -> pa.Table:
         packed = [
             _pack_lists(np.array([len(x) for x in part]), np.frombuffer(b"".join(part), np.uint8))
-            for part in _block_words(table, parts)
+            for part in _block_words(unpacked(table), parts)
         ]
         block = np.full(parts, table.column("block")[0].as_py(), np.int64)
         return pa.table({"block": block, "part": np.arange(parts), "packed": pa.array(packed, pa.binary())})
 
-    def encode(table: pa.Table) -> pa.Table:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import tiktoken
 
         encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks.value, special_tokens={})
-        known: dict[bytes, bytes] = {}
-        packed = []
-        for value in table.column("packed"):
-            found = _lists(value.as_py(), "u1", "u1")
-            for word in found:
-                if word not in known:
-                    known[word] = np.array(encoding.encode_ordinary(word.decode()), small).tobytes()
-            ids = [known[x] for x in found]
-            size = np.dtype(small).itemsize
-            packed.append(_pack_lists(np.array([len(x) // size for x in ids]), np.frombuffer(b"".join(ids), small)))
-        return pa.table({"block": table["block"], "part": table["part"], "packed": pa.array(packed, pa.binary())})
+        cache = PieceCache(lambda new: (np.array(encoding.encode_ordinary(x.decode()), small).tobytes() for x in new))
+        size = np.dtype(small).itemsize
+        for batch in batches:
+            for row in range(batch.num_rows):
+                found = _lists(batch.column("packed")[row].as_py(), "u1", "u1")
+                ids = list(map(cache.of([found]).__getitem__, found))
+                packed = _pack_lists(np.array([len(x) // size for x in ids]), np.frombuffer(b"".join(ids), small))
+                place = batch.slice(row, 1)
+                yield pa.RecordBatch.from_arrays([place["block"], place["part"], pa.array([packed], pa.binary())], batch.schema.names)
 
     def reassemble(table: pa.Table, encoded: pa.Table) -> pa.Table:
         if not table.num_rows:
             return pa.table({"doc_id": pa.array([], pa.int64()), "n_tokens": pa.array([], pa.int64()), "ids": pa.array([], pa.binary())})
+        table = unpacked(table)
         known: dict[str, bytes] = {}
         for part, value in zip(_block_words(table, parts), encoded.sort_by("part").column("packed"), strict=True):
             known.update(zip(map(bytes.decode, part), _lists(value.as_py(), small, "<u4"), strict=True))
@@ -123,7 +136,8 @@ def encode_documents(docs: DataFrame, ranks: Broadcast, docs_per_block: int = 40
         )
 
     packed = "block long, part long, packed binary"
-    encoded = dealt.groupBy("block").applyInArrow(words, packed).groupBy("part").applyInArrow(encode, packed)
+    named = dealt.groupBy("block").applyInArrow(words, packed)
+    encoded = named.repartition(parts, "part").mapInArrow(encode, packed)
     return (
         dealt.groupBy("block")
         .cogroup(encoded.groupBy("block"))

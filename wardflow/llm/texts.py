@@ -12,7 +12,8 @@ from itertools import islice
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardflow.session import new_run_dir
 
@@ -48,6 +49,12 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def neutral_names(docs: DataFrame) -> tuple[DataFrame, list[Column]]:
+    """The rows under column names that clash with no operator's, but for text, and the columns to select to undo it."""
+    names = [x if x == "text" else f"column_{i}" for i, x in enumerate(docs.columns)]
+    return docs.toDF(*names), [F.col(name).alias(x) for name, x in zip(names, docs.columns, strict=True)]
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All texts of a column as one byte array, and where each starts (one more at the end); null is empty."""
     filled = pc.fill_null(column, "").cast(pa.large_string())
@@ -70,6 +77,38 @@ def byte_slices(
                 yield batch.slice(begin, end - begin)
 
 
+def group_count(docs: DataFrame, per_group: int, group_bytes: int = 32 << 20) -> int:
+    """How many even groups hold about ``per_group`` texts each, or ``group_bytes`` if the texts are long."""
+    rows, size = docs.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    return max(1, rows // per_group, size // group_bytes)
+
+
+def packed_groups(rows: DataFrame, key: str) -> DataFrame:
+    """Rows packed for a shuffle by ``key``: each value holds the rows of one group that lay close together, compressed."""
+    ship_package(rows.sparkSession)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        how = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3))
+        for batch in byte_slices(batches, limit=8 * SLICE_BYTES):
+            group = batch.column(key).to_numpy()
+            order = np.argsort(group, kind="stable")
+            begins = np.flatnonzero(np.diff(group[order], prepend=group[order[0]] - 1))
+            packed = []
+            for some in np.split(order, begins[1:]):
+                sink = pa.BufferOutputStream()
+                with pa.ipc.new_stream(sink, batch.schema, options=how) as writer:
+                    writer.write_batch(batch.take(pa.array(some)))
+                packed.append(sink.getvalue().to_pybytes())
+            yield pa.RecordBatch.from_arrays([pa.array(group[order][begins]), pa.array(packed, pa.binary())], [key, "packed"])
+
+    return rows.mapInArrow(pack, f"{key} long, packed binary")
+
+
+def unpacked(table: pa.Table) -> pa.Table:
+    """The rows that ``packed_groups`` packed."""
+    return pa.concat_tables([pa.ipc.open_stream(x.as_py()).read_all() for x in table.column("packed")])
+
+
 def vocabulary_file(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer file; the folder defaults to the one that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
