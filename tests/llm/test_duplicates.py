@@ -59,3 +59,14 @@ def test_empty_tables_give_no_rows(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert near.near_duplicates(none).count() == 0
     assert remove_repeats(none).count() == 0
+
+
+def test_any_doc_ids_give_the_first_holder(spark):
+    passage = "Eighty bytes of text that two documents share, made up for this test, no less, ok?"
+    for ids in ((2**58, 2**58 + 1), (-(2**62), -5), (1, None), (-1, 2**63 - 2)):
+        docs = spark.createDataFrame([(x, passage) for x in ids], "doc_id long, text string")
+        assert {r.doc_id: r.n_removed for r in remove_repeats(docs).collect()} == {ids[0]: 0, ids[1]: len(passage)}
+        docs = spark.createDataFrame([(x, f"{x} {passage}") for x in ids], "doc_id long, text string")
+        assert {r.doc_id: r.n_removed for r in remove_repeats(docs).collect()} == {ids[0]: 0, ids[1]: len(passage) + 1}
+    same = spark.createDataFrame([(7, passage)] * 3, "doc_id long, text string")
+    assert [r.n_removed for r in remove_repeats(same).collect()] == [0, 0, 0]

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.llm.hashing import mix, prefix_sums, run_hashes
-from wardflow.llm.texts import byte_slices, read_documents, ship_package, text_bytes
+from wardflow.llm.texts import byte_slices, group_count, packed_groups, read_documents, ship_package, text_bytes, unpacked
 
 #: Length in bytes of a passage that counts as repeated, and of the lead by which suffixes are sampled.
 PASSAGE, LEAD = 50, 16
@@ -103,11 +103,10 @@ def _binary(data: np.ndarray, begin: np.ndarray, size: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(size), [None, pa.py_buffer(offsets), pa.py_buffer(data[take])])
 
 
-def earliest_holders(before: pa.Array, suffix: pa.Array, holder: np.ndarray) -> pa.Array:
-    """For each context, runs of its passages with the first document that holds them.
+def earliest_holders(before: pa.Array, suffix: pa.Array, holder: np.ndarray) -> tuple[pa.Array, pa.Array]:
+    """For each context, runs of its passages: the place of the first document that holds them, and their number.
 
-    Passages are taken from the one that starts latest to the one that starts earliest. A run is one number:
-    the document's place times 64, plus the run's length.
+    Passages are taken from the one that starts latest to the one that starts earliest.
     """
     behind = np.array([len(x) for x in before.to_pylist()], np.int64)
     whole = pa.array([a + b for a, b in zip(before.to_pylist(), suffix.to_pylist(), strict=True)], pa.binary())
@@ -123,16 +122,20 @@ def earliest_holders(before: pa.Array, suffix: pa.Array, holder: np.ndarray) ->
     np.minimum.at(least, same, holder[row])
     found = least[same]
     change = np.flatnonzero(np.concatenate([[True], (row[1:] != row[:-1]) | (found[1:] != found[:-1])]))
-    runs = found[change] * 64 + np.diff(np.append(change, len(row)))
-    return pa.ListArray.from_arrays(pa.array(np.searchsorted(change, first), pa.int32()), pa.array(runs))
+    edges = pa.array(np.searchsorted(change, first), pa.int32())
+    lengths = np.diff(np.append(change, len(row))).astype(np.int8)
+    return pa.ListArray.from_arrays(edges, pa.array(found[change])), pa.ListArray.from_arrays(edges, pa.array(lengths))
 
 
-def remove_repeats(docs: DataFrame, docs_per_block: int = 4000, whole_characters: bool = False) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, docs_per_block: int = 4000, whole_characters: bool = False, carry: tuple[str, ...] = ()
+) -> DataFrame:
     """Cut from each text every byte of a 50-byte passage that also stands in a document with a smaller doc_id.
 
     Returns doc_id, n_bytes, n_removed, n_spans (maximal runs of removed bytes), removed (their starts
     and ends, in turn) and kept (the remaining bytes). With ``whole_characters``, a character of several bytes
-    goes only if all of them do, so that what is kept is text again.
+    goes only if all of them do, so that what is kept is text again. Columns named by ``carry`` come along in a
+    struct ``carried``.
 
     Equal texts meet in one block and count there as one, but for texts that more than a thousandth of all
     documents have, which are spread. Suffixes are sampled so that every passage has one at a place that its content decides. Blocks of
@@ -142,46 +145,53 @@ def remove_repeats(docs: DataFrame, docs_per_block: int = 4000, whole_characters
     cross a batch's boundary are put together. There the first holder of every passage is found and
     sent back to the blocks.
 
-    A null or shorter text keeps all its bytes. Rows that share a doc_id do not count as earlier than each other, and
-    rows without one come last. Every row gives one row.
+    A null or shorter text keeps all its bytes. Any 64-bit doc_id will do. Rows that share a doc_id do not count as earlier
+    than each other, and rows without one come last, beside the greatest possible doc_id. Every row gives one row.
     """
     ship_package(docs.sparkSession)
     rows = docs.count()
-    blocks = max(1, rows // docs_per_block)
+    blocks = group_count(docs, docs_per_block)
     parts = max(32, 2 * blocks)
     digest = F.unhex(F.md5(F.coalesce("text", F.lit("")).cast("binary")))
     common = docs.groupBy(digest.alias("common")).count().where(F.col("count") > max(1, rows // 1000)).select("common")
     dealt = (
-        docs.select("doc_id", "text", digest.alias("digest"))
+        docs.select("doc_id", "text", digest.alias("digest"), (F.struct(*carry) if carry else F.lit(0)).alias("carried"))
         .join(F.broadcast(common), F.col("digest") == F.col("common"), "left")
         .select(
             F.col("doc_id").cast("long"),
-            F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 57) - 1)).alias("place"),
+            F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("place"),
             "text",
             "digest",
+            "carried",
             F.pmod(F.when(F.col("common").isNull(), F.xxhash64("digest")).otherwise(F.xxhash64("doc_id")), F.lit(blocks)).alias("block"),
         )
     )
+    kind = dict(dealt.dtypes)["carried"]
+    dealt = packed_groups(dealt, "block")
 
-    def leads(table: pa.Table) -> pa.Table:
+    def leads(packed: pa.Table) -> pa.Table:
+        table = unpacked(packed)
         own = table.filter(pa.array(~_copies(table)))
         found = np.unique(np.concatenate([np.unique(x.lead) for *_, x in _documents(own)]))
         part = ((found >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
         edges = np.searchsorted(part, np.arange(parts + 1, dtype=np.uint64))
-        packed = [found[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:], strict=True)]
-        block = np.full(parts, table.column("block")[0].as_py(), np.int64)
-        return pa.table({"part": np.arange(parts), "block": block, "leads": pa.array(packed, pa.binary())})
+        some = np.flatnonzero(np.diff(edges))
+        values = [found[edges[x] : edges[x + 1]].tobytes() for x in some]
+        block = np.full(len(some), table.column("block")[0].as_py(), np.int64)
+        return pa.table({"part": some, "block": block, "leads": pa.array(values, pa.binary())})
 
     def shared(table: pa.Table) -> pa.Table:
         each = [np.frombuffer(x, np.uint64) for x in table.column("leads").to_pylist()]
         every = np.sort(np.concatenate(each))
         again = np.unique(every[1:][every[1:] == every[:-1]])
-        packed = [x[_among(x, again)[0]].tobytes() for x in each]
-        return pa.table({"block": table.column("block"), "leads": pa.array(packed, pa.binary())})
+        values = [x[_among(x, again)[0]].tobytes() for x in each]
+        some = pa.array([bool(x) for x in values])
+        return pa.table({"block": table.column("block"), "leads": pa.array(values, pa.binary())}).filter(some)
 
-    def contexts(table: pa.Table, elsewhere: pa.Table) -> pa.Table:
+    def contexts(packed: pa.Table, elsewhere: pa.Table) -> pa.Table:
+        table = unpacked(packed)
         known = np.sort(_joined(elsewhere.column("leads"), np.uint64))
-        slices = list(_documents(table.filter(pa.array(~_copies(table))))) if table.num_rows else []
+        slices = list(_documents(table.filter(pa.array(~_copies(table)))))
         if slices:
             lead = np.concatenate([x.lead for *_, x in slices])
             holder = np.concatenate([place[x.text] for place, _, _, x in slices])
@@ -222,7 +232,8 @@ def remove_repeats(docs: DataFrame, docs_per_block: int = 4000, whole_characters
             if table.num_rows:
                 one = table.combine_chunks().to_batches()[0]
                 runs = earliest_holders(one.column("before"), one.column("suffix"), one.column("holder").to_numpy())
-                yield pa.RecordBatch.from_arrays([one.column("block"), one.column("context"), runs], ["block", "context", "runs"])
+                names = ["block", "context", "holders", "lengths"]
+                yield pa.RecordBatch.from_arrays([one.column("block"), one.column("context"), *runs], names)
 
         for batch in batches:
             table = pa.Table.from_batches([batch])
@@ -237,27 +248,28 @@ def remove_repeats(docs: DataFrame, docs_per_block: int = 4000, whole_characters
         if rest is not None:
             yield from solved(rest)
 
-    def cut(table: pa.Table, solved: pa.Table) -> pa.Table:
+    def cut(packed: pa.Table, solved: pa.Table) -> pa.Table:
+        table = unpacked(packed)
         solved = solved.sort_by("context").combine_chunks()
         known = solved.column("context").to_numpy()
-        runs = solved.column("runs").combine_chunks()
+        runs = solved.column("holders").combine_chunks()
         edges = runs.offsets.to_numpy().astype(np.int64)
-        values = runs.values.to_numpy()
+        holders, lengths = runs.values.to_numpy(), solved.column("lengths").combine_chunks().values.to_numpy()
         removed, kept, sizes = [], [], []
         copies = _copies(table)
-        for place, data, starts, found in _documents(table) if table.num_rows else ():
+        for place, data, starts, found in _documents(table):
             held, row = _among(found.context, known)
             chosen, row = np.flatnonzero(held), row[held]
             count = edges[row + 1] - edges[row] if len(row) else row
             owner = np.repeat(np.arange(len(row)), count)
             first = np.cumsum(count) - count
-            run = values[edges[row][owner] + np.arange(len(owner)) - first[owner]] if len(row) else values[:0]
-            length = run % 64
+            run = edges[row][owner] + np.arange(len(owner)) - first[owner] if len(row) else row
+            length = lengths[run].astype(np.int64)
             done = np.cumsum(length)
             done = done - length - (done - length)[first][owner] if len(row) else done
             own = chosen[owner]
             latest = found.at[own] - np.maximum(PASSAGE - found.after[own], 0) - done
-            earlier = run // 64 < place[found.text[own]]
+            earlier = holders[run] < place[found.text[own]]
             change = np.zeros(len(data) + 1, np.int64)
             np.add.at(change, (latest - length + 1)[earlier], 1)
             np.add.at(change, (latest + PASSAGE)[earlier], -1)
@@ -281,6 +293,7 @@ def remove_repeats(docs: DataFrame, docs_per_block: int = 4000, whole_characters
                 "n_spans": pa.array([len(x) // 2 for x in removed], pa.int64()),
                 "removed": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int64), *removed]))),
                 "kept": pa.array(kept, pa.binary()),
+                "carried": table.column("carried"),
             }
         )
 
@@ -293,11 +306,12 @@ def remove_repeats(docs: DataFrame, docs_per_block: int = 4000, whole_characters
     solved = (
         suffixes.repartitionByRange(F.substring("suffix", 1, LEAD))
         .sortWithinPartitions("suffix")
-        .mapInArrow(resolve, "block long, context long, runs array<long>")
+        .mapInArrow(resolve, "block long, context long, holders array<long>, lengths array<tinyint>")
     )
-    return by_block.cogroup(solved.groupBy("block")).applyInArrow(
-        cut, "doc_id long, n_bytes long, n_removed long, n_spans long, removed array<long>, kept binary"
+    done = by_block.cogroup(solved.groupBy("block")).applyInArrow(
+        cut, f"doc_id long, n_bytes long, n_removed long, n_spans long, removed array<long>, kept binary, carried {kind}"
     )
+    return done if carry else done.drop("carried")
 
 
 def run_repeat_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -307,8 +321,11 @@ def run_repeat_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents without the passages that earlier ones hold, and with their new lengths."""
-    kept = remove_repeats(docs, whole_characters=True).select("doc_id", F.decode("kept", "UTF-8").alias("kept"))
-    others = docs.select([x for x in docs.columns if x not in ("text", "n_chars")])
-    columns = {"text": F.col("kept"), "n_chars": F.length("kept").cast(dict(docs.dtypes).get("n_chars", "int"))}
-    return others.join(kept, "doc_id").select([columns[x].alias(x) if x in columns else x for x in docs.columns])
+    """The documents without the passages that earlier ones hold, and with their new lengths.
+
+    Every row stays as one row, with a missing or repeated doc_id too; a null text becomes an empty one.
+    """
+    cut = remove_repeats(docs, whole_characters=True, carry=tuple(x for x in docs.columns if x not in ("text", "n_chars")))
+    text = F.decode("kept", "UTF-8")
+    new = {"text": text, "n_chars": F.length(text).cast(dict(docs.dtypes).get("n_chars", "int"))}
+    return cut.select([new[x].alias(x) if x in new else F.col("carried").getField(x).alias(x) for x in docs.columns])
