@@ -13,7 +13,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from wardflow.llm.hashing import byte_class, word_hashes
 from wardflow.llm.samples import held_out, sample_texts
-from wardflow.llm.texts import byte_slices, read_documents, ship_package, text_bytes
+from wardflow.llm.texts import byte_slices, neutral_names, read_documents, ship_package, stored, text_bytes
 
 #: Everything but letters: ASCII bytes that are none. Bytes of longer characters count as letters.
 NOT_LETTERS = byte_class(x for x in range(128) if not chr(x).isalpha())
@@ -56,36 +56,44 @@ def _known_words(hashes: np.ndarray, first: np.ndarray, words: np.ndarray) -> tu
     return pairs // len(words), pairs % len(words)
 
 
+def telling_words(counts: DataFrame, positive: int, unlabelled: int, most: int = 1000) -> np.ndarray:
+    """The words that positive texts hold most in excess of unlabelled ones, as sorted hashes.
+
+    ``counts`` has positive, word and texts, the number of texts of a kind that hold the word; further rows of a word add up.
+    """
+    held = [F.coalesce(F.sum(F.when(F.col("positive") == kind, F.col("texts"))), F.lit(0)) for kind in (True, False)]
+    usual = (F.col("elsewhere") + 1) / (unlabelled + 1)
+    excess = (F.col("held") / positive - usual) / F.sqrt(usual / positive)
+    best = (
+        counts.where("word != 0")
+        .groupBy("word")
+        .agg(held[0].alias("held"), held[1].alias("elsewhere"))
+        .where("held >= 3")
+        .select("word", excess.alias("excess"))
+        .where("excess > 4")
+        .orderBy(F.desc("excess"), "word")
+        .limit(most)
+    )
+    return np.sort(np.array([x.word for x in best.collect()], np.int64).view(np.uint64))
+
+
 def fit_positive_unlabelled(
-    positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, max_words: int = 1000, steps: int = 400
+    words: np.ndarray, positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, steps: int = 400
 ) -> WordModel:
     """Fit a logistic classifier by the non-negative positive-unlabelled risk.
 
-    Each example is an array of word hashes and ``prior`` the share of positives in unlabelled text.
+    Each example is an array of places in ``words`` and ``prior`` the share of positives in unlabelled text.
     The risk of negatives is estimated as that of all unlabelled text less the positives' part of it. Where
     that estimate falls below zero the model has begun to memorise unlabelled text, and the step goes
-    the other way. Only the ``max_words`` words are learned that positives hold most in excess of
-    unlabelled text. Without positive examples every score is the prior.
+    the other way. Without positive examples every score is the prior.
     """
     prior = min(max(prior, 1e-4), 1 - 1e-4)
     rest = float(np.log(prior / (1 - prior)))
     if not positive or not unlabelled:
         return WordModel(np.zeros(0, np.uint64), np.zeros(0), rest)
-    found, counts = np.unique(np.concatenate(positive), return_counts=True)
-    everywhere, also = np.unique(np.concatenate(unlabelled), return_counts=True)
-    place = np.minimum(np.searchsorted(everywhere, found), len(everywhere) - 1)
-    usual = (np.where(everywhere[place] == found, also[place], 0) + 1) / (len(unlabelled) + 1)
-    excess = (counts / len(positive) - usual) / np.sqrt(usual / len(positive))
-    excess[(found == 0) | (counts < 3)] = 0
-    best = np.argsort(-excess, kind="stable")[:max_words]
-    words = np.sort(found[best][excess[best] > 4])
-
-    def rows(examples: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        first = np.concatenate([[0], np.cumsum([len(x) for x in examples])])
-        return _known_words(np.concatenate(examples), first, words)
-
-    p_row, p_word = rows(positive)
-    u_row, u_word = rows(unlabelled)
+    (p_row, p_word), (u_row, u_word) = (
+        (np.repeat(np.arange(len(x)), [len(one) for one in x]), np.concatenate(x)) for x in (positive, unlabelled)
+    )
     weights, bias = np.zeros(len(words)), rest
     moment, scale = np.zeros(len(words) + 1), np.zeros(len(words) + 1)
     for step in range(1, steps + 1):
@@ -106,25 +114,43 @@ def fit_positive_unlabelled(
     return WordModel(words, weights, float(bias))
 
 
-def train_toxicity(docs: DataFrame, toxic: DataFrame, prior: float, bound: int = 3000) -> WordModel:
+def train_toxicity(docs: DataFrame, toxic: DataFrame, prior: float, bound: int = 8000) -> WordModel:
     """Learn from at most ``bound`` texts confirmed as toxic and as many others taken without labels.
 
-    ``docs`` are the documents that may be learned from and ``toxic`` the doc_ids confirmed as toxic.
+    ``docs`` are the documents that may be learned from and ``toxic`` the doc_ids confirmed as toxic. Spark counts the words;
+    the driver receives the telling ones, and for each example which of them it holds.
     """
     ship_package(docs.sparkSession)
 
-    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in byte_slices(batches, limit=1 << 20):
             hashes, first = word_hashes(*text_bytes(batch.column("text")), NOT_LETTERS, BEGINNINGS)
-            found = [np.unique(hashes[a:b]).tobytes() for a, b in zip(first[:-1], first[1:], strict=True)]
+            kinds = batch.column("positive").to_numpy(zero_copy_only=False)
+            each = [np.unique(hashes[a:b]) for a, b in zip(first[:-1], first[1:], strict=True)]
+            for kind in np.unique(kinds):
+                word, texts = np.unique(np.concatenate([x for x, y in zip(each, kinds, strict=True) if y == kind]), return_counts=True)
+                columns = [pa.array(np.full(len(word), kind)), pa.array(word.view(np.int64)), pa.array(texts)]
+                yield pa.RecordBatch.from_arrays(columns, ["positive", "word", "texts"])
+
+    def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in byte_slices(batches, limit=1 << 20):
+            row, word = _known_words(*word_hashes(*text_bytes(batch.column("text")), NOT_LETTERS, BEGINNINGS), words)
+            edges = np.searchsorted(row, np.arange(batch.num_rows + 1))
+            found = [word[a:b].astype(np.uint16).tobytes() for a, b in zip(edges[:-1], edges[1:], strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column("positive"), pa.array(found, pa.binary())], ["positive", "words"])
 
     confirmed = toxic.select("doc_id", F.lit(True).alias("positive"))
     others = docs.select("doc_id", F.lit(False).alias("positive"))
-    texts = sample_texts(docs, confirmed, bound).unionByName(sample_texts(docs, others, bound))
-    found = texts.select("text", "positive").mapInArrow(words, "positive boolean, words binary").collect()
+    texts = sample_texts(docs, confirmed, bound).unionByName(sample_texts(docs, others, bound)).select("text", "positive")
+    texts = stored(texts, "toxicity-examples")
+    sizes = {x.positive: x["count"] for x in texts.groupBy("positive").count().collect()}
+    words = np.zeros(0, np.uint64)
+    if len(sizes) == 2:
+        words = telling_words(texts.mapInArrow(count, "positive boolean, word long, texts long"), sizes[True], sizes[False])
+    found = texts.mapInArrow(known, "positive boolean, words binary").collect()
     examples = {kind: sorted(bytes(x.words) for x in found if x.positive == kind) for kind in (True, False)}
-    return fit_positive_unlabelled(*([np.frombuffer(x, np.uint64) for x in examples[kind]] for kind in (True, False)), prior)
+    both = ([np.frombuffer(x, np.uint16).astype(np.int64) for x in examples[kind]] for kind in (True, False))
+    return fit_positive_unlabelled(words, *both, prior)
 
 
 def score_toxicity(docs: DataFrame, model: WordModel, column: str = "score") -> DataFrame:
@@ -162,6 +188,6 @@ def run_toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents that the classifier does not call toxic."""
-    scored = score_toxicity(docs, toxicity_model(spark, tables_dir), "toxicity_score")
-    return scored.where("toxicity_score < 0.5").select(docs.columns)
+    """The documents that the classifier does not call toxic, whatever their doc_ids and other columns."""
+    plain, named = neutral_names(docs)
+    return score_toxicity(plain, toxicity_model(spark, tables_dir)).where("score < 0.5").select(named)
