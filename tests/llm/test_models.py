@@ -36,6 +36,26 @@ def test_searches_equal_brute_force(spark):
             assert [r.vec_id for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == i] == best
 
 
+def test_neighbours_with_default_settings_reach_most_of_brute_force(spark):
+    """Vectors around made-up centres, some of another length, with a repeated row and an empty table."""
+    draw = np.random.default_rng(4)
+    rows = draw.normal(size=(60, 32))[draw.integers(0, 60, 6000)] + 0.6 * draw.normal(size=(6000, 32))
+    data = [(i, x.tolist()) for i, x in enumerate(rows)] + [(7000 + i, [float(i), 1.0]) for i in range(4)] + [(1, rows[1].tolist())] * 30
+    table = spark.createDataFrame(data, "vec_id long, embedding array<double>")
+    asked = table.where("vec_id % 100 = 0 or vec_id = 1")
+    found: dict[int, list[int]] = {}
+    for r in nearest_neighbours(table, asked, 10).orderBy("rank").collect():
+        found.setdefault(r.query_id, []).append(r.vec_id)
+    assert found.pop(7000) == [7001, 7002, 7003]
+    hits = 0
+    for i, near in found.items():
+        best = np.argsort(((rows - rows[i]) ** 2).sum(axis=1), kind="stable")[1:11]
+        assert len(set(near)) == 10
+        hits += len(set(near) & set(best.tolist()))
+    assert hits >= 0.9 * 10 * len(found) and len(found) == 61
+    assert nearest_neighbours(table.limit(0), asked.limit(0), 10).count() == 0
+
+
 def test_notices_are_found_within_longer_texts(spark):
     texts = [
         "some words before it. Released under the MIT License. and after", None, "", "released under a license",

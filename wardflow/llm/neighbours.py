@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -87,50 +88,67 @@ def nearest_neighbours(
     queries: DataFrame,
     k: int,
     trees: int = 12,
-    leaf_share: float = 1 / 256,
-    visited: int = 300,
+    leaf_share: float = 1 / 400,
+    visited: int = 260,
     sample: int = 20_000,
 ) -> DataFrame:
     """About the ``k`` nearest vectors of each query by Euclidean distance: query_id, rank, vec_id, score.
 
-    Both tables have vec_id and embedding, with finite components. The forest is grown from at most
-    ``sample`` vectors, with leaves that hold about ``leaf_share`` of them; then every vector is put into its leaf of
-    each tree. A query visits the ``visited`` best leaves of the forest, and distances to all vectors there are
-    computed exactly. Of equal vectors only the k + 1 with the smallest vec_id can appear in any result, so the
-    others are left out before; this keeps leaves small. A query's own vec_id is no neighbour, ties go to
-    the smaller vec_id, and rows without a vec_id or with another length than the first sampled vector take no part.
+    Both tables have vec_id and embedding, with finite components. A forest is grown for each length of vectors that
+    occurs, from at most ``sample`` vectors in all, with leaves that hold about ``leaf_share`` of them; then every vector
+    is put into its leaf of each tree. A query visits the ``visited`` best leaves of its forest, and distances to all
+    vectors there are computed exactly. Of equal vectors only the k + 1 with the smallest vec_id can appear in any
+    result, so the others are left out before; this keeps leaves small. A query's own vec_id is no neighbour and ties go to
+    the smaller vec_id. Repeated rows count once, and rows without a vec_id take no part. An empty table has no neighbours.
     """
     ship_package(vectors.sparkSession)
     copies = Window.partitionBy("embedding").orderBy("vec_id")
     vectors = (
         vectors.where(F.col("vec_id").isNotNull())
         .select("vec_id", "embedding")
+        .distinct()
         .withColumn("copy", F.row_number().over(copies))
         .where(F.col("copy") <= k + 1)
     )
     picked = vectors.where("copy = 1").orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).select("embedding").collect()
-    length = len(picked[0].embedding) if picked else 0
-    rows = np.array([x.embedding for x in picked if len(x.embedding) == length], float).reshape(-1, length)
+    by_length: dict[int, list] = {}
+    for x in picked:
+        by_length.setdefault(len(x.embedding), []).append(x.embedding)
     random = np.random.default_rng(11)
-    leaf_size = max(2 * k, int(len(rows) * leaf_share))
-    grown = [grow_tree(rows, leaf_size, random) for _ in range(trees)]
-    forest = vectors.sparkSession.sparkContext.broadcast(grown)
+    forests = {}
+    for length, some in by_length.items():
+        rows = np.array(some, float)
+        leaf_size = max(2 * k, int(len(rows) * leaf_share))
+        forests[length] = [grow_tree(rows, leaf_size, random) for _ in range(trees)]
+    shared = vectors.sparkSession.sparkContext.broadcast(forests)
+
+    def forest(length: int) -> list[Tree]:
+        """The trees for a length; one that is too rare for the sample has a single leaf."""
+        return shared.value.get(length) or [Tree(np.zeros((1, length)), np.zeros(1), np.array([[-1, -1]]))]
+
+    def alike(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[tuple[pa.Array, list[Tree], pa.RecordBatch]]:
+        """Rows of one length at a time, with that length and its forest."""
+        for whole in batches:
+            lengths = pc.list_value_length(whole.column("embedding"))
+            for length in lengths.unique().to_pylist():
+                same = whole.filter(pc.equal(lengths, length))
+                for begin in range(0, same.num_rows, limit):
+                    batch = same.slice(begin, limit)
+                    yield pa.array([length] * batch.num_rows, pa.int32()), forest(length), batch
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for length, grown, batch in alike(batches, 10_000):
             found = matrix(batch.column("embedding"))
-            for number, tree in enumerate(forest.value):
+            for number, tree in enumerate(grown):
                 leaf = pa.array((number << 32) + tree.leaves(found))
-                yield pa.RecordBatch.from_arrays([leaf, *batch.columns], ["leaf", "vec_id", "embedding"])
+                yield pa.RecordBatch.from_arrays([length, leaf, *batch.columns], names)
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for begin in range(0, whole.num_rows, 100):
-                batch = whole.slice(begin, 100)
-                leaves = [nearest_leaves(forest.value, x, visited) for x in matrix(batch.column("embedding"))]
-                row = pa.array(np.repeat(np.arange(len(leaves)), [len(x) for x in leaves]))
-                leaf = pa.array([(tree << 32) + number for x in leaves for tree, number in x], pa.int64())
-                yield pa.RecordBatch.from_arrays([leaf, *(x.take(row) for x in batch.columns)], ["leaf", "vec_id", "embedding"])
+        for length, grown, batch in alike(batches, 100):
+            leaves = [nearest_leaves(grown, x, visited) for x in matrix(batch.column("embedding"))]
+            row = pa.array(np.repeat(np.arange(len(leaves)), [len(x) for x in leaves]))
+            leaf = pa.array([(tree << 32) + number for x in leaves for tree, number in x], pa.int64())
+            yield pa.RecordBatch.from_arrays([length.take(row), leaf, *(x.take(row) for x in batch.columns)], names)
 
     def rerank(members: pa.Table, visitors: pa.Table) -> pa.Table:
         found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
@@ -146,16 +164,17 @@ def nearest_neighbours(
         return pa.table([np.concatenate(x) for x in zip(*found, strict=True)], schema=FOUND)
 
     def usable(rows: DataFrame) -> DataFrame:
-        return rows.where(F.col("vec_id").isNotNull() & (F.size("embedding") == length)).select(
+        return rows.where(F.col("vec_id").isNotNull() & (F.size("embedding") > 0)).select(
             F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")
         )
 
-    placed = "leaf long, vec_id long, embedding array<double>"
+    names = ["length", "leaf", "vec_id", "embedding"]
+    placed = "length int, leaf long, vec_id long, embedding array<double>"
     found = (
         usable(vectors)
         .mapInArrow(place, placed)
-        .groupBy("leaf")
-        .cogroup(usable(queries).mapInArrow(visit, placed).groupBy("leaf"))
+        .groupBy("length", "leaf")
+        .cogroup(usable(queries).mapInArrow(visit, placed).groupBy("length", "leaf"))
         .applyInArrow(rerank, "query_id long, vec_id long, score double")
     )
     return best_of_each(found.distinct(), k, nearest_first=True)
