@@ -198,6 +198,13 @@ def run_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near duplicates at five-word shingles."""
-    kept = near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """One document of each group of near duplicates at five-word shingles.
+
+    Rows are told apart by their place in a stored copy, not by doc_id, so that rows which share an id or have none are
+    judged too. Of a group the first row in that order stays. Texts without words are all kept.
+    """
+    whole = F.struct(*docs.columns).alias("whole")
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), whole), "near-duplicates")
+    found = near_duplicates(rows.select(F.col("row").alias("doc_id"), F.col("whole.text").alias("text")))
+    kept = found.where("kept").select(F.col("doc_id").alias("row"))
+    return rows.join(kept, "row", "left_semi").select("whole.*")

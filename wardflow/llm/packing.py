@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.llm.texts import PieceCache, byte_slices, kept_cache, read_documents, ship_package, vocabulary_file
+from wardflow.llm.texts import PieceCache, byte_slices, group_count, kept_cache, read_documents, ship_package, vocabulary_file
 
 PACKED = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, "
@@ -118,7 +118,7 @@ def pack_documents(
     with open(vocabulary, encoding="utf-8") as file:
         model = docs.sparkSession.sparkContext.broadcast(file.read())
     key = ("ids", sha256(model.value.encode()).hexdigest())
-    groups = max(1, docs.count() // docs_per_group)
+    groups = group_count(docs, docs_per_group)
     end = array("I", [end_id]).tobytes()
 
     def pack(table: pa.Table) -> pa.Table:

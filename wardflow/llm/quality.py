@@ -14,7 +14,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from wardflow.llm.hashing import SPACES, byte_class, per_text, word_hashes
 from wardflow.llm.samples import held_out, sample_texts
-from wardflow.llm.texts import byte_slices, read_documents, ship_package, text_bytes
+from wardflow.llm.texts import byte_slices, neutral_names, read_documents, ship_package, text_bytes
 
 CAPITALS = byte_class(range(65, 91))
 DIGITS = byte_class(range(48, 58))
@@ -193,6 +193,6 @@ def run_quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents that the rules do not reject for their quality."""
-    scored = score_quality(docs, quality_model(spark, tables_dir), "quality_score")
-    return scored.where("quality_score >= 0.3").select(docs.columns)
+    """The documents that the rules do not reject for their quality, whatever their doc_ids and other columns."""
+    plain, named = neutral_names(docs)
+    return score_quality(plain, quality_model(spark, tables_dir)).where("score >= 0.3").select(named)
