@@ -87,3 +87,10 @@ def row_struct(columns: list[str]) -> Column:
 def ntz_literal(value) -> Column:
     """A TIMESTAMP_NTZ literal from a naive datetime, independent of any time zone setting."""
     return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
+def micros(ts: Column | str) -> Column:
+    """Microseconds since 1970 of a TIMESTAMP_NTZ, independent of any time zone setting."""
+    ts = col_or_name(ts)
+    minutes = F.unix_date(F.to_date(ts)) * F.lit(1440).cast("bigint") + F.hour(ts) * 60 + F.minute(ts)
+    return minutes * 60_000_000 + (F.date_part(F.lit("SECOND"), ts) * 1_000_000).cast("bigint")

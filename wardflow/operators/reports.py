@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-from wardflow.functions.columns import person_name, postal_address
+from wardflow.functions.columns import person_name, postal_address, row_struct
 from wardflow.schemas import TS
 
 Tables = dict[str, DataFrame]
@@ -258,6 +258,23 @@ def discharge_summaries(t: Tables, keys: DataFrame | None = None) -> DataFrame:
     )
 
 
+def applied_discharge_summaries(t: Tables, applied: DataFrame) -> DataFrame:
+    """The summary of each applied discharge (seq, start_date, ssn), for admissions that have an examination.
+
+    Of several patient rows with one ssn the first in the order of all columns counts, so a discharge gives one row.
+    Replayed discharges of one admission share its summary, which is put together once.
+    """
+    first = (
+        t["patient"]
+        .join(applied.select("ssn").distinct(), "ssn", "left_semi")
+        .groupBy("ssn")
+        .agg(F.min(row_struct(t["patient"].columns)).alias("row"))
+        .select("row.*")
+    )
+    summaries = discharge_summaries(t | {"patient": first}, keys=applied)
+    return applied.join(summaries, ["start_date", "ssn"]).select("seq", "ssn", "start_date", "patient_name", "address", "notes")
+
+
 ADMISSION_REPORT_SQL = """
 WITH per_number AS (
   SELECT admission_num, count(*) AS keys, min(start_date) AS start_date, min(ssn) AS ssn

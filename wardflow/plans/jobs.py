@@ -18,8 +18,10 @@ from wardflow.operators import changes as C
 from wardflow.operators import hierarchy as H
 from wardflow.operators import ingest as I
 from wardflow.operators import quality as Q
+from wardflow.operators import register as G
 from wardflow.operators import reports as P
 from wardflow.operators import rules as R
+from wardflow.operators import timeline as TL
 from wardflow.schemas import ALL_TABLES
 from wardflow.session import new_run_dir, shared_dir
 from wardflow.sources.snapshots import write_snapshot
@@ -413,6 +415,44 @@ def run_admission_change_quarantine(spark: SparkSession, tables_dir: str) -> Dat
     return C.apply_change_feed(t, t["admission_change"])[1]
 
 
+def run_discharge_summaries_applied(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A summary for every discharge of the whole feed that was applied, at the state of its turn."""
+    t = _load(spark, tables_dir, "admission", "admission_number", "examination", "room_stay", "admission_change", "employee",
+              "patient")
+    return P.applied_discharge_summaries(t, C.apply_change_feed(t, t["admission_change"])[2])
+
+
+# ---------------------------------------------------------------- time and records
+
+
+def run_repair_admission_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find admissions for rows that refer to none; write the three child tables with repaired keys."""
+    t = _load(spark, tables_dir, "admission", *TL.CHILDREN)
+    run = new_run_dir(spark, "repair_admission_links")
+    links = write_and_read(TL.repair_admission_links(t), f"{run}/links")
+    for name, repaired in TL.with_repaired_links(t, links).items():
+        repaired.write.parquet(table_path(run, name))
+    return links
+
+
+def run_readmissions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Admissions after which the patient came back within 30 days."""
+    return TL.readmissions(_load(spark, tables_dir, "admission")["admission"])
+
+
+def run_daily_census(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Patients, intensive-care patients and rooms in use at every midnight."""
+    return TL.daily_census(_load(spark, tables_dir, "room_stay", "room_service"))
+
+
+def run_patient_register(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One entry per person; rows without a nine-digit ssn are written to a quarantine."""
+    register, unknown = G.patient_register(_load(spark, tables_dir, "patient")["patient"])
+    run = new_run_dir(spark, "patient_register")
+    unknown.write.parquet(f"{run}/quarantine")
+    return write_and_read(register, f"{run}/register")
+
+
 # ---------------------------------------------------------------- hierarchy
 
 

@@ -1,4 +1,4 @@
-"""Upgrade of the old admission layout: text dates plus ``HHmm`` text times to timestamps.
+"""Upgrade of the old table layouts: text dates plus ``HHmm`` text times to timestamps.
 
 The old layout kept each date as 'yyyy-MM-dd' text and each time of day as up to four
 digits without leading zeros ('905' is 09:05, '0' is midnight). The upgrade parses
@@ -12,7 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.schemas import TS
+from wardflow.functions.columns import byte_length
+from wardflow.schemas import SCHEMAS, TEXT_WIDTHS, TS
+from wardflow.session import new_run_dir
+from wardflow.sources.tables import table_path, write_and_read
 
 DATE_FORMAT = "yyyy-MM-dd"
 
@@ -101,3 +104,33 @@ def upgrade_legacy_admissions(legacy: DataFrame) -> DataFrame:
         },
         keep=["ssn"],
     )
+
+
+def upgrade_legacy_table(legacy: DataFrame, table: str) -> DataFrame:
+    """Old rows of a table, in the columns of ``LEGACY_LAYOUTS``, to its current columns and ``status``."""
+    own, layout = SCHEMAS[table].names, LEGACY_LAYOUTS[table]
+    return upgrade_legacy(legacy, layout, [x for x in own if x not in layout]).select(*own, "status")
+
+
+def upgrade_legacy_examinations(legacy: DataFrame) -> DataFrame:
+    """Old examination rows to the current columns, status and reason.
+
+    A row is rejected for its 'time' if that does not parse, else for its 'length' if the comment is wider than the current
+    layout allows; the old one had room for more. A rejected row keeps its whole comment and has no start.
+    """
+    parsed = upgrade_legacy_table(legacy, "examination")
+    too_long = F.coalesce(byte_length("comments") > TEXT_WIDTHS["examination"]["comments"], F.lit(False))
+    reasoned = parsed.withColumn("reason", F.when(F.col("status") == "rejected", "time").when(too_long, "length"))
+    fits = F.col("reason").isNull()
+    return reasoned.withColumn("start_date", F.when(fits, F.col("start_date"))).withColumn(
+        "status", F.when(fits, "upgraded").otherwise("rejected")
+    )
+
+
+def store_upgraded(upgraded: DataFrame, table: str) -> DataFrame:
+    """Write upgraded and rejected rows apart in a fresh folder, and read both back.
+
+    ``status=upgraded`` holds the rows to load and ``status=rejected`` is the quarantine.
+    """
+    run = new_run_dir(upgraded.sparkSession, f"upgrade_legacy_{table}")
+    return write_and_read(upgraded, table_path(run, table), partition_by=["status"])
