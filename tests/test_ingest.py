@@ -106,3 +106,14 @@ def test_batch_into_stored_tables(spark):
     t = {"employee": stored_emp, "room_access": table(spark, "room_access", [(1, 5)])}
     assert rows(I.ingest_batch(t, "room_access", access), "employee_id", "room_number", "rule") == {
         (1, 5, "primary_key"): 1, (1, 6, None): 1, (7, 5, "foreign_key"): 1}
+
+
+def test_a_row_that_repeats_a_stored_key_claims_no_other(spark):
+    day, numbered, other = T(2024, 1, 1), "111111111", "222222222"
+    admissions = [(D("1.00"), D("65.00"), day, None, None, x) for x in (numbered, other)]
+    t = {"admission": table(spark, "admission", admissions), "admission_number": table(spark, "admission_number", [(5, day, numbered)])}
+    new = table(spark, "admission_number", [(7, day, numbered), (7, day, other)]).coalesce(1)
+    assert {(r.ssn, r.status, r.rule) for r in I.ingest_batch(t, "admission_number", new).collect()} == {
+        (numbered, "rejected", "primary_key"),
+        (other, "accepted", None),
+    }

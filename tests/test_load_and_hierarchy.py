@@ -7,6 +7,7 @@ from wardflow.operators import ingest as I
 from wardflow.plans.load_all import validate_and_load_all
 from wardflow.schemas import STORED_TABLES
 from wardflow.sources.tables import load_tables
+from wardflow.schemas import SCHEMAS
 from tests.helpers import D, table
 
 
@@ -77,3 +78,35 @@ def test_report_counts_match_a_plain_walk(spark):
     emp = table(spark, "employee", [_emp(e, m) for e, m in managers.items()])
     got = {r.employee_id: r.all_reports for r in H.transitive_report_counts({"employee": emp}).collect()}
     assert got == _walk_counts(managers)
+
+
+def test_long_chains_take_few_rounds(spark, monkeypatch):
+    """A chain of 3,000 made-up employees: both the counts and the cascade double their reach each round."""
+    from pyspark.sql.classic.dataframe import DataFrame as Frame
+
+    from wardflow.operators.changes import descendants
+
+    calls = []
+    checkpoint = Frame.checkpoint
+    monkeypatch.setattr(Frame, "checkpoint", lambda self, eager=True: calls.append(1) or checkpoint(self, eager))
+    chain = spark.createDataFrame([(i, i - 1 if i else None) for i in range(3000)], "employee_id long, manager_id long")
+    counts = {r.employee_id: r.all_reports for r in H.transitive_report_counts({"employee": chain}).collect()}
+    assert counts == {i: 2999 - i for i in range(3000)}
+    assert len(calls) < 80
+    calls.clear()
+    gone = descendants(chain, spark.createDataFrame([(1000,)], "employee_id long"))
+    assert sorted(r.employee_id for r in gone.collect()) == list(range(1000, 3000))
+    assert len(calls) < 30
+
+
+def test_cascade_follows_several_managers_cycles_and_ids_without_rows(spark):
+    from wardflow.operators.changes import cascade_delete_employees, descendants
+
+    links = [(2, 10), (3, 2), (4, 3), (4, 8), (5, 4), (6, 7), (7, 6), (8, None), (9, 8), (11, 5), (11, 12), (12, 11), (13, 12), (14, 99)]
+    rows_ = spark.createDataFrame(links, "employee_id long, manager_id long")
+    gone = descendants(rows_, spark.createDataFrame([(10,)], "employee_id long"))
+    assert sorted(r.employee_id for r in gone.collect()) == [2, 3, 4, 5, 10, 11, 12, 13]
+    doctors = spark.createDataFrame([(10, "x", None, None), (8, "x", None, None)], SCHEMAS["doctor"])
+    t = {"employee": spark.createDataFrame([], SCHEMAS["employee"]), "doctor": doctors}
+    remaining, _ = cascade_delete_employees(t, root=10)
+    assert [r.employee_id for r in remaining["doctor"].collect()] == [8]

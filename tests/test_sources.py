@@ -87,3 +87,13 @@ def test_legacy_layouts_of_examinations_and_units(spark):
     got = {r.serial_number: (r.last_inspection_time, r.status)
            for r in upgrade_legacy(units, LEGACY_LAYOUTS["equipment_unit"], ["serial_number"]).collect()}
     assert got == {"K1": (T(2021, 3, 2), "upgraded"), "K2": (None, "upgraded"), "K3": (None, "rejected")}
+
+
+def test_a_single_file_without_a_column_fails(spark, scratch_dir):
+    path = f"{scratch_dir}/doctor.parquet"
+    whole = spark.createDataFrame([(1, "Easton", "F", "ENT")], "employee_id long, medical_school string, gender string, specialty string")
+    whole.write.parquet(path)
+    assert load_tables(spark, scratch_dir, ["doctor"], every_file=True)["doctor"].count() == 1
+    whole.drop("specialty").write.mode("append").parquet(path)
+    with pytest.raises(SchemaMismatchError):
+        load_tables(spark, scratch_dir, ["doctor"], every_file=True)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from wardflow.functions.columns import ntz_literal
+from wardflow.operators.hierarchy import reporting_chains
 from wardflow.operators.rules import ADMISSION_COLUMNS
 from wardflow.schemas import LONG, PRIMARY_KEYS, REFERENCES, STORED_TABLES, TS
 from wardflow.session import ensure_checkpoint_dir
@@ -354,8 +355,9 @@ def descendants(employee: DataFrame, roots: DataFrame) -> DataFrame:
     """Ids deleted with ``roots`` (column employee_id): the roots and, repeatedly, every
     employee row reporting to a deleted id.
 
-    A frontier grows one level per round and is anti-joined with the ids already
-    found, so cycles end the search; each round is checkpointed.
+    An id with one manager shares its manager's fate unless it is a root. Pointer jumping therefore takes it up to the next
+    id that decides: a root, one whose rows name several managers, or the top, in about log2 of the steps between. Only
+    the deciding ids are then searched from the roots, a frontier at a time; ids already found end it in a cycle.
     """
     ensure_checkpoint_dir(employee.sparkSession)
     links = (
@@ -365,19 +367,30 @@ def descendants(employee: DataFrame, roots: DataFrame) -> DataFrame:
         .checkpoint(eager=True)
     )
     found = roots.select("employee_id").dropna().distinct().checkpoint(eager=True)
+    per_id = links.groupBy("employee_id").agg(F.count("*").alias("_managers"), F.min("manager_id").alias("manager_id"))
+    followers = per_id.where("_managers = 1").select("employee_id", "manager_id").join(found, "employee_id", "left_anti")
+    several = per_id.where("_managers > 1").select("employee_id").join(found, "employee_id", "left_anti")
+    deciding = found.union(several).withColumn("manager_id", F.lit(None).cast("bigint"))
+    fate = reporting_chains({"employee": followers.union(deciding)}).select("employee_id", "top_id").checkpoint(eager=True)
+
+    up = links.join(several, "employee_id", "left_semi").join(
+        fate.select(F.col("employee_id").alias("manager_id"), "top_id"), "manager_id"
+    )
+    up = up.select("employee_id", "top_id").dropna().distinct().checkpoint(eager=True)
     frontier = found
     while True:
         nxt = (
-            links.join(frontier.withColumnRenamed("employee_id", "manager_id"), "manager_id", "left_semi")
+            up.join(frontier.withColumnRenamed("employee_id", "top_id"), "top_id", "left_semi")
             .select("employee_id")
             .distinct()
             .join(found, "employee_id", "left_anti")
             .checkpoint(eager=True)
         )
         if nxt.isEmpty():
-            return found
+            break
         found = found.union(nxt).checkpoint(eager=True)
         frontier = nxt
+    return fate.join(found.withColumnRenamed("employee_id", "top_id"), "top_id", "left_semi").select("employee_id")
 
 
 def cascade_delete(t: Tables, table: str, keys: DataFrame) -> tuple[Tables, DataFrame]:
@@ -426,7 +439,10 @@ def cascade_delete(t: Tables, table: str, keys: DataFrame) -> tuple[Tables, Data
         for flag in flags:
             deleted = deleted | F.coalesce(F.col(flag), F.lit(False))
         marked = marked.withColumn("_gone", deleted)
-        if any(ref.parent == name and ref.child != name for ref in REFERENCES):
+        if name == table:
+            # Keys without a row count too: what depends on them goes as well.
+            gone[name] = roots.checkpoint(eager=True)
+        elif any(ref.parent == name and ref.child != name for ref in REFERENCES):
             gone[name] = (
                 marked.filter(F.col("_gone")).select(*PRIMARY_KEYS[name]).distinct().checkpoint(eager=True)
             )

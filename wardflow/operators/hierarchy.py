@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.session import ensure_checkpoint_dir, new_run_dir
+from wardflow.session import ensure_checkpoint_dir
 
 Tables = dict[str, DataFrame]
 
@@ -122,13 +122,33 @@ def cycle_members(mgr: DataFrame, looping: DataFrame) -> DataFrame:
     return members.join(state, "employee_id").select("employee_id", F.col("low").alias("cycle_id"))
 
 
+def reports_below(forest: DataFrame) -> DataFrame:
+    """How many ids lie below each id of a forest (employee_id, manager_id); ids without any are left out.
+
+    After k rounds an id knows how many ids lie fewer than 2^k levels below it, itself included, and which id is 2^k levels
+    above. The next round adds its count to the one of that id. So rounds grow with log2 of the depth, and ids whose
+    pointer has passed the top drop out of the work.
+    """
+    sizes = forest.select("employee_id", F.lit(1).cast("bigint").alias("size")).checkpoint(eager=True)
+    above = forest.where("manager_id is not null").withColumnRenamed("manager_id", "up").checkpoint(eager=True)
+    while not above.isEmpty():
+        gained = above.join(sizes, "employee_id").groupBy(F.col("up").alias("employee_id")).agg(F.sum("size").alias("gained"))
+        sizes = (
+            sizes.join(gained, "employee_id", "full")
+            .select("employee_id", (F.coalesce("size", F.lit(0)) + F.coalesce("gained", F.lit(0))).alias("size"))
+            .checkpoint(eager=True)
+        )
+        further = above.select(F.col("employee_id").alias("up"), F.col("up").alias("further"))
+        above = above.join(further, "up").select("employee_id", F.col("further").alias("up")).checkpoint(eager=True)
+    return sizes.select("employee_id", (F.col("size") - 1).alias("size")).where("size > 0")
+
+
 def transitive_report_counts(t: Tables) -> DataFrame:
     """Per employee id: distinct direct reports and distinct reports at any depth.
 
     No (report, manager) pairs are formed. Cutting the out-edge of every cycle member
-    leaves a forest; each id's count of reports is its subtree size there, summed
-    level by level from the deepest level up (ids are written partitioned by depth, so
-    each round reads one level and the total work is linear). Every id whose chain
+    leaves a forest; each id's count of reports is its subtree size there, found by
+    ``reports_below`` in about log2(depth) rounds. Every id whose chain
     enters a cycle reaches all of its members, so a member's count is the size of its
     cycle's whole component minus one.
     """
@@ -146,24 +166,7 @@ def transitive_report_counts(t: Tables) -> DataFrame:
         )
         .checkpoint(eager=True)
     )
-    forest = reporting_chains({"employee": cut}).select("employee_id", "depth")
-    levels = f"{new_run_dir(spark, 'report_levels')}/levels"
-    cut.join(forest, "employee_id").write.partitionBy("depth").parquet(levels)
-    by_level = spark.read.parquet(levels)
-    deepest = by_level.agg(F.max("depth")).first()[0] or 0
-    sizes = None
-    below = spark.createDataFrame([], "employee_id bigint, size bigint")
-    for level in range(deepest, 0, -1):
-        nodes = by_level.filter(F.col("depth") == F.lit(level)).select("employee_id", "manager_id")
-        below = (
-            nodes.join(below, "employee_id", "left")
-            .groupBy(F.col("manager_id").alias("employee_id"))
-            .agg(F.sum(F.lit(1) + F.coalesce(F.col("size"), F.lit(0))).cast("bigint").alias("size"))
-            .checkpoint(eager=True)
-        )
-        sizes = below if sizes is None else sizes.unionByName(below)
-    if sizes is None:
-        sizes = spark.createDataFrame([], "employee_id bigint, size bigint")
+    sizes = reports_below(cut)
     subtree = mgr.select("employee_id").join(sizes, "employee_id", "left").select(
         "employee_id", F.coalesce(F.col("size"), F.lit(0)).cast("bigint").alias("size")
     )

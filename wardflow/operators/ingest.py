@@ -109,9 +109,24 @@ def validate(
     row_rules: list[tuple[str, Column]],
     key_rules: list[KeyRule],
     order_cols: list[str],
+    stored: DataFrame | None = None,
 ) -> DataFrame:
-    """Tagged rows with ``_rule`` set to the first failing rule (row rules, then key rules)."""
-    out = df.withColumn(RULE, first_failing(row_rules))
+    """Tagged rows with ``_rule`` set to the first failing rule (row rules, then key rules).
+
+    Keys on ``stored`` rows are taken. A row that repeats one is rejected before the batch's own rows are compared, so it
+    cannot claim another of its keys from a row that is otherwise fine.
+    """
+    return apply_key_rules(df.withColumn(RULE, first_failing(row_rules)), key_rules, order_cols, stored)
+
+
+def apply_key_rules(
+    df: DataFrame, key_rules: list[KeyRule], order_cols: list[str], stored: DataFrame | None = None
+) -> DataFrame:
+    """Mark survivors that repeat a stored key, then those that are not the first of their key in the batch."""
+    out = df
+    if stored is not None:
+        for rule in key_rules:
+            out = reject_seen_keys(out, stored.select(*rule.key).dropna(), list(rule.key), rule.name)
     for rule in key_rules:
         out = apply_key_rule(out, rule, order_cols)
     return out
@@ -147,7 +162,7 @@ def _cols(table: str) -> list[str]:
 # ---------------------------------------------------------------- simple tables
 
 
-def ingest_patients(new: DataFrame) -> DataFrame:
+def ingest_patients(new: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """Patients: trailing spaces leave fixed-width text, '' becomes null, then checks."""
     cols = _cols("patient")
     cleaned = tag_rows(new).select(
@@ -165,11 +180,12 @@ def ingest_patients(new: DataFrame) -> DataFrame:
         ],
         [KeyRule("primary_key", ("ssn",))],
         cols,
+        stored,
     )
     return finish(out, cols)
 
 
-def ingest_doctors(new: DataFrame, employee: DataFrame) -> DataFrame:
+def ingest_doctors(new: DataFrame, employee: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """Doctors against stored employee ids; text kept exactly as given."""
     cols = _cols("doctor")
     tagged = with_presence(tag_rows(new), employee, {"employee_id": "employee_id"}, "_emp")
@@ -182,11 +198,12 @@ def ingest_doctors(new: DataFrame, employee: DataFrame) -> DataFrame:
         ],
         [KeyRule("primary_key", ("employee_id",))],
         cols,
+        stored,
     )
     return finish(out, cols)
 
 
-def ingest_room_services(new: DataFrame) -> DataFrame:
+def ingest_room_services(new: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """Room services; services compare exactly, rooms are not checked (no room table)."""
     cols = _cols("room_service")
     out = validate(
@@ -197,11 +214,12 @@ def ingest_room_services(new: DataFrame) -> DataFrame:
         ],
         [KeyRule("primary_key", tuple(cols))],
         cols,
+        stored,
     )
     return finish(out, cols)
 
 
-def _ingest_employee_link(table: str, new: DataFrame, employee: DataFrame) -> DataFrame:
+def _ingest_employee_link(table: str, new: DataFrame, employee: DataFrame, stored: DataFrame | None) -> DataFrame:
     cols = _cols(table)
     tagged = with_presence(tag_rows(new), employee, {"employee_id": "employee_id"}, "_emp")
     out = validate(
@@ -209,21 +227,22 @@ def _ingest_employee_link(table: str, new: DataFrame, employee: DataFrame) -> Da
         [("not_null", any_missing(table, cols)), ("foreign_key", ~F.col("_emp"))],
         [KeyRule("primary_key", tuple(cols))],
         cols,
+        stored,
     )
     return finish(out, cols)
 
 
-def ingest_room_access(new: DataFrame, employee: DataFrame) -> DataFrame:
+def ingest_room_access(new: DataFrame, employee: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """Room access rows against stored employee ids."""
-    return _ingest_employee_link("room_access", new, employee)
+    return _ingest_employee_link("room_access", new, employee, stored)
 
 
-def ingest_technician_types(new: DataFrame, employee: DataFrame) -> DataFrame:
+def ingest_technician_types(new: DataFrame, employee: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """Employee skills with equipment types against stored employee ids."""
-    return _ingest_employee_link("technician_type", new, employee)
+    return _ingest_employee_link("technician_type", new, employee, stored)
 
 
-def ingest_admission_numbers(new: DataFrame, admission: DataFrame) -> DataFrame:
+def ingest_admission_numbers(new: DataFrame, admission: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """Admission numbers: required, unique, on an existing admission, one per admission."""
     cols = _cols("admission_number")
     tagged = with_presence(
@@ -238,6 +257,7 @@ def ingest_admission_numbers(new: DataFrame, admission: DataFrame) -> DataFrame:
         ],
         [KeyRule("primary_key", ("start_date", "ssn")), KeyRule("unique", ("admission_num",))],
         cols,
+        stored,
     )
     return finish(out, cols)
 
@@ -262,17 +282,21 @@ def examination_row_rules(new: DataFrame, employee: DataFrame, admission: DataFr
     )
 
 
-def ingest_examinations(new: DataFrame, employee: DataFrame, admission: DataFrame) -> DataFrame:
+def ingest_examinations(
+    new: DataFrame, employee: DataFrame, admission: DataFrame, stored: DataFrame | None = None
+) -> DataFrame:
     """Examinations: a comment is required everywhere; any employee may examine."""
     cols = _cols("examination")
     out = examination_row_rules(tag_rows(new), employee, admission)
-    for rule in [KeyRule("primary_key", tuple(cols))]:
-        out = apply_key_rule(out, rule, cols)
-    return finish(out, cols)
+    return finish(apply_key_rules(out, [KeyRule("primary_key", tuple(cols))], cols, stored), cols)
 
 
 def ingest_room_stays(
-    new: DataFrame, admission: DataFrame, room_service: DataFrame, months: int = R.FOLLOWUP_MONTHS
+    new: DataFrame,
+    admission: DataFrame,
+    room_service: DataFrame,
+    months: int = R.FOLLOWUP_MONTHS,
+    stored: DataFrame | None = None,
 ) -> DataFrame:
     """Room stays, plus the follow-up each accepted Emergency stay sets on its admission."""
     cols = _cols("room_stay")
@@ -291,6 +315,7 @@ def ingest_room_stays(
         ],
         [KeyRule("primary_key", ("room_number", "admission_start_date", "ssn"))],
         cols,
+        stored,
     )
     followup = F.when(
         F.col(RULE).isNull() & F.col("_emergency").isNotNull(),
@@ -319,6 +344,7 @@ def ingest_equipment_units(
     technician_type: DataFrame,
     as_of: dt.datetime = R.INSPECTION_AS_OF,
     months: int = R.INSPECTION_MONTHS,
+    stored: DataFrame | None = None,
 ) -> DataFrame:
     """Equipment units: stale inspections are refreshed first, then the rows are checked."""
     cols = _cols("equipment_unit")
@@ -333,6 +359,7 @@ def ingest_equipment_units(
         ],
         [KeyRule("primary_key", ("serial_number", "type_id"))],
         cols,
+        stored,
     )
     return finish(out, cols)
 
@@ -499,25 +526,11 @@ def reject_orphaned_reports(rows: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- any table
 
 
-def reject_stored_keys(
-    outcome: DataFrame, stored: DataFrame, key: list[str], rule: str = "primary_key"
-) -> DataFrame:
-    """Accepted rows whose key is already stored fail ``rule``: stored rows come first."""
-    seen = stored.select(*key).dropna().distinct().withColumn("_stored_key", F.lit(True))
-    hit = (F.col("status") == F.lit(ACCEPTED)) & F.col("_stored_key").isNotNull()
-    return (
-        outcome.join(seen, key, "left")
-        .withColumn("rule", F.when(hit, F.lit(rule)).otherwise(F.col("rule")))
-        .withColumn("status", F.when(hit, F.lit(REJECTED)).otherwise(F.col("status")))
-        .select(*outcome.columns)
-    )
-
-
 def ingest_batch(t: Tables, table: str, new: DataFrame) -> DataFrame:
     """Validate incoming rows for ``table`` against the stored tables ``t``.
 
     Parents are the stored tables; rows whose key is already stored are rejected as
-    duplicates. Returns one row per incoming row with status and rule (plus the new
+    duplicates before the incoming rows are compared with each other. Returns one row per incoming row with status and rule (plus the new
     admission number, or the follow-up date, where the table has one). ``new`` should
     be a file scan or a checkpointed DataFrame, so that its rows are tagged the same
     way if a task is recomputed.
@@ -532,22 +545,18 @@ def ingest_batch(t: Tables, table: str, new: DataFrame) -> DataFrame:
             t["admission_number"],
             earlier_keys=stored.select("start_date", "ssn") if stored is not None else None,
         )
-    outcome = {
-        "doctor": lambda: ingest_doctors(new, t["employee"]),
-        "patient": lambda: ingest_patients(new),
-        "room_service": lambda: ingest_room_services(new),
-        "admission_number": lambda: ingest_admission_numbers(new, t["admission"]),
-        "examination": lambda: ingest_examinations(new, t["employee"], t["admission"]),
-        "room_stay": lambda: ingest_room_stays(new, t["admission"], t["room_service"]),
-        "equipment_unit": lambda: ingest_equipment_units(new, t["technician_type"]),
-        "technician_type": lambda: ingest_technician_types(new, t["employee"]),
-        "room_access": lambda: ingest_room_access(new, t["employee"]),
+    stored = t.get(table)
+    return {
+        "doctor": lambda: ingest_doctors(new, t["employee"], stored),
+        "patient": lambda: ingest_patients(new, stored),
+        "room_service": lambda: ingest_room_services(new, stored),
+        "admission_number": lambda: ingest_admission_numbers(new, t["admission"], stored),
+        "examination": lambda: ingest_examinations(new, t["employee"], t["admission"], stored),
+        "room_stay": lambda: ingest_room_stays(new, t["admission"], t["room_service"], stored=stored),
+        "equipment_unit": lambda: ingest_equipment_units(new, t["technician_type"], stored=stored),
+        "technician_type": lambda: ingest_technician_types(new, t["employee"], stored),
+        "room_access": lambda: ingest_room_access(new, t["employee"], stored),
     }[table]()
-    if table in t:
-        outcome = reject_stored_keys(outcome, t[table], list(PRIMARY_KEYS[table]))
-        for column in (c for owner, c in UNIQUE_COLUMNS if owner == table):
-            outcome = reject_stored_keys(outcome, t[table], [column], "unique")
-    return outcome
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

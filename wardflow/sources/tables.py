@@ -7,6 +7,8 @@ difference instead of coercing; values are never changed on the way in.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -15,6 +17,9 @@ from wardflow.schemas import ALL_TABLES, SCHEMAS
 
 Tables = dict[str, DataFrame]
 
+#: Files whose footers Spark reads at the same time.
+FOOTERS_AT_ONCE = 16
+
 
 class SchemaMismatchError(ValueError):
     """Raised when a stored table does not have the declared columns and types."""
@@ -40,18 +45,25 @@ def read_table(
 
     ``verify`` compares a file footer's schema (metadata only, no data scan) with the
     declared schema and raises :class:`SchemaMismatchError` on any difference in
-    names, order or types. With ``every_file`` a distributed job reads the footers of all
-    files: a column that is renamed or added in any of them fails too, and for another type
-    Spark's own merge fails. A file that only lacks a column still reads as nulls there.
+    names, order or types. With ``every_file`` each file's own footer is compared, so a column that a single
+    file lacks, adds or renames fails too. One job merges them all first, which finds most faults at once; only a
+    lacking column needs a look at each file, a few at a time. Spark reads the footers, wherever the files lie.
     """
     declared = SCHEMAS[table]
     path = table_path(base, table)
-    if verify:
-        found = spark.read.option("mergeSchema", every_file).parquet(path).schema
+
+    def check(file: str, merged: bool = False) -> None:
+        found = spark.read.option("mergeSchema", merged).parquet(file).schema
         if not _same_shape(found, declared):
             raise SchemaMismatchError(
-                f"{path}: expected {declared.simpleString()}, found {found.simpleString()}"
+                f"{file}: expected {declared.simpleString()}, found {found.simpleString()}"
             )
+
+    if verify:
+        check(path, merged=every_file)
+    if verify and every_file:
+        with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+            list(pool.map(check, spark.read.schema(declared).parquet(path).inputFiles()))
     return spark.read.schema(declared).parquet(path)
 
 
