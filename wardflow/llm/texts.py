@@ -89,7 +89,7 @@ def packed_groups(rows: DataFrame, key: str) -> DataFrame:
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         how = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3))
-        for batch in byte_slices(batches, limit=8 * SLICE_BYTES):
+        for batch in byte_slices(batches, limit=2 * SLICE_BYTES):
             group = batch.column(key).to_numpy()
             order = np.argsort(group, kind="stable")
             begins = np.flatnonzero(np.diff(group[order], prepend=group[order[0]] - 1))
