@@ -146,3 +146,31 @@ def test_refused_changes_are_kept_with_their_first_reason(spark):
         11: "unknown_admission", 12: "rekey_refused", 14: "unknown_admission",
     }
     assert rows(refused) == collections.Counter((*x, reasons[x[0]]) for x in feed if x[0] in reasons)
+
+
+def test_each_applied_discharge_has_one_summary(spark):
+    """A re-keyed admission, replayed rows, a reopening and a repeated patient, all made up."""
+    from wardflow.operators.reports import applied_discharge_summaries
+
+    old, new, seen = T(2020, 1, 1), T(2020, 2, 1), T(2020, 3, 1)
+    feed = [
+        _feed(1, "discharge", start=old, ssn="A"), _feed(2, "rekey", start=old, ssn="A", new_start=new, new_ssn="A"),
+        _feed(3, "discharge", start=old, ssn="A"), _feed(4, "discharge", start=new, ssn="A", end=old),
+        _feed(5, "discharge", start=seen, ssn="B", end=seen), _feed(6, "discharge", start=seen, ssn="B"),
+        _feed(7, "discharge", start=T(2021, 1, 1), ssn="B"),
+    ]
+    t = {
+        "admission": table(spark, "admission", [(D("1.00"), D("65.00"), s, None, None, p) for s, p in ((old, "A"), (seen, "B"))]),
+        "admission_number": table(spark, "admission_number", []),
+        "examination": table(spark, "examination", [(1, seen, "fine", "B"), (9, seen, "lost", "B"), (1, new, "later", "A")]),
+        "room_stay": table(spark, "room_stay", []),
+        "patient": table(spark, "patient", [("B", "Bo", "Y", None, "Troy", None, None), ("B", "Bo", None, "Elm", None, None, None),
+                                            ("A", "Al", "X", None, None, None, None)]),
+        "employee": table(spark, "employee", [(None, "Dee", "Doc", None, 1, None, None, None, None, None, "Regular")]),
+    }
+    _, rejected, applied = C.apply_change_feed(t, table(spark, "admission_change", feed * 2))
+    found = {r.seq: (r.ssn, r.start_date, r.patient_name, r.address, [tuple(x) for x in r.notes])
+             for r in applied_discharge_summaries(t, applied).collect()}
+    bo = ("B", seen, "Bo ", "Elm, , ", [("Dee Doc", "fine")])
+    assert found == {4: ("A", new, "Al X", ", , ", [("Dee Doc", "later")]), 5: bo, 6: bo}
+    assert sorted(r.seq for r in rejected.collect()) == [3, 7]

@@ -79,3 +79,14 @@ def test_census_counts_midnights(spark):
     found = {r.day.day: tuple(r)[1:] for r in TL.daily_census(t).collect()}
     assert found == {1: (0, 0, 0), 2: (1, 1, 2), 3: (2, 1, 2), 4: (1, 1, 1), 5: (0, 0, 0), 6: (0, 0, 0), 7: (1, 0, 1)}
     assert TL.daily_census(t | {"room_stay": t["room_stay"].limit(0)}).count() == 0
+
+
+def test_room_usage_counts_overlaps_once(spark):
+    at = lambda hours, month=3: T(2024, month, 10, hours)
+    stays = [
+        (at(1), at(3), 1, A, "1"), (at(2), at(4), 1, A, "1"), (at(3), at(5), 1, A, "2"), (at(5), at(6), 1, A, "3"),
+        (at(8), at(9, 5), 1, A, "4"), (at(1, 4), at(2, 4), 1, A, "5"), (at(1), at(2), 3, A, "1"), (at(2), at(1), 2, A, "1"),
+    ]
+    t = {"room": table(spark, "room", [(1, 1), (1, 0), (2, None)]), "room_stay": table(spark, "room_stay", stays * 2)}
+    used = 5 * 3600 + int((at(9, 5) - at(8)).total_seconds())
+    assert rows(TL.room_usage(t)) == {(1, 5, used, 2, at(3)): 1, (2, 0, 0, 0, None): 1}

@@ -75,6 +75,37 @@ def assign_admission_numbers(t: Tables) -> DataFrame:
     return number_new_keys(new_keys, largest_number(t["admission_number"]))
 
 
+def inspection_plan(t: Tables, as_of: dt.datetime = INSPECTION_AS_OF, months: int = INSPECTION_MONTHS) -> DataFrame:
+    """Who can inspect each overdue unit: employees who work with its type and may enter its room.
+
+    One row per distinct unit inspected strictly before the cutoff, with status and technicians, sorted. The status says what
+    is lacking: 'no_technician' for the type, 'no_room' for a unit in storage, 'no_access' to the room; else it is 'ready'.
+    A unit without an inspection time is not overdue. Technicians are found once for each type and room, not for each unit.
+    """
+    unit = ["serial_number", "type_id", "room_number", "last_inspection_time"]
+    overdue = t["equipment_unit"].where(F.col("last_inspection_time") < ntz_literal(inspection_cutoff(as_of, months)))
+    overdue = overdue.select(*unit).distinct()
+    skilled = t["technician_type"].select("employee_id", "type_id").distinct().join(t["employee"], "employee_id", "left_semi")
+    able = (
+        overdue.select("type_id", "room_number")
+        .dropna()
+        .distinct()
+        .join(skilled, "type_id")
+        .join(t["room_access"].select("employee_id", "room_number").distinct(), ["employee_id", "room_number"])
+        .groupBy("type_id", "room_number")
+        .agg(F.sort_array(F.collect_list("employee_id")).alias("technicians"))
+    )
+    types = skilled.select("type_id").distinct().withColumn("known", F.lit(True))
+    status = (
+        F.when(F.col("known").isNull(), "no_technician")
+        .when(F.col("room_number").isNull(), "no_room")
+        .when(F.col("technicians").isNull(), "no_access")
+        .otherwise("ready")
+    )
+    found = overdue.join(types, "type_id", "left").join(able, ["type_id", "room_number"], "left")
+    return found.select(*unit, status.alias("status"), F.coalesce("technicians", F.array().cast("array<bigint>")).alias("technicians"))
+
+
 ASSIGN_ADMISSION_NUMBERS_SQL = """
 WITH new_keys AS (
   SELECT DISTINCT start_date, ssn FROM admission a
@@ -226,3 +257,19 @@ FROM (
   FROM equipment_unit u
 )
 """
+
+INSPECTION_PLAN_SQL = """
+WITH u AS (
+  SELECT DISTINCT serial_number, type_id, room_number, last_inspection_time FROM equipment_unit
+  WHERE last_inspection_time < TIMESTAMP '2024-11-15'
+),
+k AS (SELECT DISTINCT employee_id, type_id FROM technician_type WHERE employee_id IN (SELECT employee_id FROM employee))
+SELECT serial_number, type_id, room_number, last_inspection_time,
+  CASE WHEN type_id NOT IN (SELECT type_id FROM k) THEN 'no_technician' WHEN room_number IS NULL THEN 'no_room'
+       WHEN len(technicians) = 0 THEN 'no_access' ELSE 'ready' END AS status, technicians
+FROM (
+  SELECT u.*, coalesce((SELECT list(DISTINCT k.employee_id ORDER BY k.employee_id) FROM k JOIN room_access a USING (employee_id)
+    WHERE k.type_id = u.type_id AND a.room_number = u.room_number), []) AS technicians
+  FROM u
+) u
+"""

@@ -180,6 +180,45 @@ def daily_census(t: Tables) -> DataFrame:
     return days.join(sums, "day", "left").select("day", *running)
 
 
+def room_usage(t: Tables) -> DataFrame:
+    """For every room on record: its patients, the seconds it was in use, and the most patients at once.
+
+    One row per room_number: patients, used_seconds, most_patients and most_patients_at, the first moment with that
+    number. Stays that overlap count once in the time; a patient's own overlapping stays are one. A stay that
+    ends as another begins does not overlap it. Rooms without stays have zeros and no moment.
+
+    Arrivals and departures are summed for each moment. The number present is added up within months first, so that a
+    room with very many stays is spread over tasks, and what each month begins with comes from one row a month.
+    """
+    rooms = t["room"].select("room_number").dropna().distinct()
+    stays = real_stays(t["room_stay"]).join(rooms, "room_number", "left_semi").where("ssn is not null")
+    merged = merged_stays(stays.select("room_number", "ssn", F.col("start_date").alias("low"), F.col("end_date").alias("high")), ["room_number", "ssn"])
+    ends = F.array(F.struct(F.col("low").alias("at"), F.lit(1).alias("change")), F.struct(F.col("high").alias("at"), F.lit(-1).alias("change")))
+    moves = merged.select("room_number", F.explode(ends).alias("end")).select("room_number", "end.*")
+    moments = moves.groupBy("room_number", "at").agg(F.sum("change").alias("change")).withColumn("month", F.trunc(F.to_date("at"), "month"))
+
+    months = Window.partitionBy("room_number").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    opening = moments.groupBy("room_number", "month").agg(F.sum("change").alias("net"))
+    opening = opening.select("room_number", "month", F.coalesce(F.sum("net").over(months), F.lit(0)).alias("opening"))
+    so_far = Window.partitionBy("room_number", "month").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    present = moments.withColumn("within", F.sum("change").over(so_far)).join(opening, ["room_number", "month"])
+    now = F.col("opening") + F.col("within")
+    before = now - F.col("change")
+    # The time in use is the sum of the moments at which a room empties, less those at which it fills.
+    edge = F.when((before > 0) & (now == 0), micros("at")).when((before == 0) & (now > 0), -micros("at")).otherwise(0)
+    usage = present.select("room_number", "at", now.alias("now"), edge.alias("edge")).groupBy("room_number").agg(
+        F.floor(F.sum("edge") / 1_000_000).alias("used_seconds"),
+        F.max("now").alias("most_patients"),
+        F.max_by("at", F.struct("now", -micros("at"))).alias("most_patients_at"),
+    )
+    patients = merged.select("room_number", "ssn").distinct().groupBy("room_number").agg(F.count("*").alias("patients"))
+    return rooms.join(patients, "room_number", "left").join(usage, "room_number", "left").select(
+        "room_number",
+        *[F.coalesce(x, F.lit(0)).cast("bigint").alias(x) for x in ("patients", "used_seconds", "most_patients")],
+        "most_patients_at",
+    )
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 REPAIR_ADMISSION_LINKS_SQL = """
@@ -234,3 +273,26 @@ SELECT CAST(midnight AS DATE) AS day, count(DISTINCT ssn) AS patients,
 FROM days LEFT JOIN s ON s.start_date <= midnight AND midnight < s.end_date
 GROUP BY midnight
 """
+
+ROOM_USAGE_SQL = """
+WITH s AS (SELECT DISTINCT room_number, ssn, start_date, end_date FROM room_stay WHERE end_date > start_date),
+crowd AS (
+  SELECT m.room_number, m.start_date AS moment, count(DISTINCT s.ssn) AS n
+  FROM (SELECT DISTINCT room_number, start_date FROM s) m
+  JOIN s ON s.room_number = m.room_number AND s.start_date <= m.start_date AND m.start_date < s.end_date
+  GROUP BY ALL
+),
+most AS (SELECT room_number, n, min(moment) AS moment FROM crowd c
+         WHERE n = (SELECT max(n) FROM crowd d WHERE d.room_number = c.room_number) GROUP BY ALL),
+cut AS (
+  SELECT room_number, start_date, end_date, greatest(start_date, coalesce(max(end_date) OVER (
+    PARTITION BY room_number ORDER BY start_date, end_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), start_date)) AS fresh
+  FROM s
+),
+used AS (SELECT room_number, sum(greatest(epoch_us(end_date) - epoch_us(fresh), 0)) // 1000000 AS used FROM cut GROUP BY room_number),
+who AS (SELECT room_number, count(DISTINCT ssn) AS patients FROM s GROUP BY room_number)
+SELECT r.room_number, coalesce(who.patients, 0) AS patients, CAST(coalesce(used.used, 0) AS BIGINT) AS used_seconds,
+  coalesce(most.n, 0) AS most_patients, most.moment AS most_patients_at
+FROM (SELECT DISTINCT room_number FROM room) r
+LEFT JOIN who USING (room_number) LEFT JOIN used USING (room_number) LEFT JOIN most USING (room_number)
+"""

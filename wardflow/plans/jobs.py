@@ -445,6 +445,16 @@ def run_daily_census(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TL.daily_census(_load(spark, tables_dir, "room_stay", "room_service"))
 
 
+def run_room_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long and by how many patients every room on record was used."""
+    return TL.room_usage(_load(spark, tables_dir, "room", "room_stay"))
+
+
+def run_inspection_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Overdue equipment with the employees who can inspect it."""
+    return R.inspection_plan(_load(spark, tables_dir, "equipment_unit", "technician_type", "room_access", "employee"))
+
+
 def run_patient_register(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One entry per person; rows without a nine-digit ssn are written to a quarantine."""
     register, unknown = G.patient_register(_load(spark, tables_dir, "patient")["patient"])

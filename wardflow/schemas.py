@@ -116,6 +116,10 @@ SCHEMAS: dict[str, StructType] = {
         ("new_start_date", TS),
         ("new_ssn", TEXT),
     ),
+    "room": _struct(
+        ("room_number", LONG),
+        ("occupied", LONG),
+    ),
 }
 
 # The eleven stored tables, parents before children; admission_change is a feed.
