@@ -200,11 +200,18 @@ def run_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def keep_first_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near duplicates at five-word shingles.
 
-    Rows are told apart by their place in a stored copy, not by doc_id, so that rows which share an id or have none are
-    judged too. Of a group the first row in that order stays. Texts without words are all kept.
+    Of a group the document with the smallest doc_id stays. Rows that share a doc_id, or have none, are judged by their
+    texts like all others, each under a 64-bit hash of its place in a stored copy. Texts without words are all kept.
     """
     whole = F.struct(*docs.columns).alias("whole")
     rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), whole), "near-duplicates")
-    found = near_duplicates(rows.select(F.col("row").alias("doc_id"), F.col("whole.text").alias("text")))
-    kept = found.where("kept").select(F.col("doc_id").alias("row"))
-    return rows.join(kept, "row", "left_semi").select("whole.*")
+    given, own = F.col("whole.doc_id").cast("long"), F.xxhash64(F.lit("row"), "row")
+    repeated = rows.groupBy(given.alias("id")).count().where("id is not null and count > 1").select("id")
+    repeated = stored(repeated, "near-duplicates")
+    rows = rows.withColumn("id", F.coalesce(given, own))
+    if not repeated.isEmpty():
+        marked = rows.join(repeated.withColumn("again", F.lit(True)), "id", "left")
+        rows = marked.withColumn("id", F.when(F.col("again"), own).otherwise(F.col("id"))).drop("again")
+    found = near_duplicates(rows.select(F.col("id").alias("doc_id"), F.col("whole.text").alias("text")))
+    kept = found.where("kept").select(F.col("doc_id").alias("id"))
+    return rows.join(kept, "id", "left_semi").select("whole.*")
