@@ -89,7 +89,7 @@ def nearest_neighbours(
     k: int,
     trees: int = 12,
     leaf_share: float = 1 / 400,
-    visited: int = 260,
+    visited: int = 340,
     sample: int = 20_000,
 ) -> DataFrame:
     """About the ``k`` nearest vectors of each query by Euclidean distance: query_id, rank, vec_id, score.
