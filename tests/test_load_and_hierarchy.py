@@ -3,7 +3,6 @@
 from pyspark.sql import functions as F
 
 from wardflow.operators import hierarchy as H
-from wardflow.operators import ingest as I
 from wardflow.plans.load_all import validate_and_load_all
 from wardflow.schemas import STORED_TABLES
 from wardflow.sources.tables import load_tables
