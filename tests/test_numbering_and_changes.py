@@ -6,6 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 from wardflow.operators import changes as C
+from wardflow.operators.history import admission_history
 from wardflow.operators.numbering import number_rows
 from tests.helpers import D, T, rows, table
 
@@ -82,10 +83,39 @@ def test_change_feed_matches_one_at_a_time_replay(spark):
         "examination": table(spark, "examination", exams),
         "room_stay": table(spark, "room_stay", []),
     }
-    final, _, _ = C.apply_change_feed(t, table(spark, "admission_change", feed))
+    changes = table(spark, "admission_change", feed)
+    final, rejected, _ = C.apply_change_feed(t, changes)
     got = rows(final, "visit_cost", "start_date", "end_date", "ssn")
     assert got == _simulate(adm, num, children, feed)
 
+    versions = sorted(map(tuple, admission_history(t, changes).collect()), key=lambda r: r[:3])
+    stored = {(r[2], r[5]) for r in adm}
+    assert {r[:2] for r in versions if r[2:6:3] == (0, None)} == stored
+    assert sorted([r[3] for r in versions if r[3]] + [r.seq for r in rejected.collect()]) == sorted({c[0] for c in feed})
+    for upto in (50, 150, 250, 400):  # the version in force after any change is what a feed cut off there leaves
+        state = {r[:2]: (r[8], r[6], r[9], r[7]) for r in versions if (r[3] or 0) <= upto < (r[4] or 500)}
+        assert len(state) == len(stored)
+        once = [r for i, r in enumerate(adm) if r not in adm[:i]]
+        assert collections.Counter(state.values()) == _simulate(once, num, children, [c for c in feed if c[0] <= upto])
+
+
+def test_large_groups_of_rekeys_are_replayed_in_turns(spark):
+    rnd = random.Random(3)
+    keys = [(T(2020, 1, d), p) for d in range(1, 8) for p in "AB"]
+    feed = [
+        _feed(seq, "rekey", start=a[0], ssn=a[1], new_start=b[0], new_ssn=b[1])
+        for seq in rnd.sample(range(-200, 200), 60) for a, b in [rnd.choices(keys, k=2)]
+    ]
+    t = {
+        "admission": table(spark, "admission", [(D(1), D(65), d, None, None, p) for d, p in keys[::2]]),
+        "admission_number": table(spark, "admission_number", [(i, d, p) for i, (d, p) in enumerate(keys[::3])]),
+        "examination": table(spark, "examination", [(1, *keys[4][:1], "note", keys[4][1])]),
+        "room_stay": table(spark, "room_stay", []),
+    }
+    changes = table(spark, "admission_change", feed)
+    assert len(list(C.rekey_turns(changes, at_once=25))) == 4
+    assert rows(C.replay_rekeys(t, changes, at_once=25)) == rows(C.replay_rekeys(t, changes))
+
 
 def test_cascade_from_patient_reaches_grandchildren(spark):
     t = {

@@ -6,12 +6,14 @@ with an arrival ``seq``; rows sharing a seq are copies and count once. For payme
 and discharges the last change per admission wins, found with ``max`` over
 ``struct(seq, value)`` per key, a partial aggregation that a hot admission cannot
 skew. Re-keys depend on one another, so they are replayed in order, but only within
-a connected group of keys that changes link together.
+a connected group of keys that changes link together, and a large group in several turns.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -20,6 +22,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from wardflow.functions.columns import ntz_literal
 from wardflow.operators.hierarchy import reporting_chains
+from wardflow.operators.numbering import number_rows
 from wardflow.operators.rules import ADMISSION_COLUMNS
 from wardflow.schemas import LONG, PRIMARY_KEYS, REFERENCES, STORED_TABLES, TS
 from wardflow.session import ensure_checkpoint_dir
@@ -194,141 +197,111 @@ def key_components(edges: DataFrame) -> DataFrame:
         labels = updated.drop("_changed")
 
 
-def replay_rekeys(t: Tables, changes: DataFrame) -> DataFrame:
+def rekey_turns(rekeys: DataFrame, at_once: int) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Re-keys to replay one turn after another, each with ``group`` (the keys it is linked with), and the groups' keys.
+
+    Groups of up to ``at_once`` re-keys share no key, so they all go in the first turn. Larger ones are cut into stretches
+    of ``at_once`` re-keys in seq order. Within such a stretch fewer keys are linked, so it falls into groups of its own,
+    and none is larger than the stretch.
+    """
+    old = F.struct("start_date", "ssn")
+    new = F.struct(F.col("new_start_date").alias("start_date"), F.col("new_ssn").alias("ssn"))
+
+    def linked(part: DataFrame) -> tuple[DataFrame, DataFrame]:
+        keys = key_components(part.select(old.alias("src"), new.alias("dst"))).withColumnRenamed("label", "group")
+        return part.withColumn("node", old).join(keys, "node").drop("node"), keys
+
+    whole, keys = linked(rekeys)
+    whole = whole.checkpoint(eager=True)
+    large = whole.groupBy("group").count().where(F.col("count") > at_once).select("group").checkpoint(eager=True)
+    yield whole.join(large, "group", "left_anti"), keys.join(large, "group", "left_anti")
+    if large.isEmpty():
+        return
+    rest = number_rows(whole.join(large, "group", "left_semi").drop("group"), ["seq"], first=0, name="place")
+    for start in range(0, rest.count(), at_once):
+        yield linked(rest.where(F.col("place").between(start, start + at_once - 1)).drop("place"))
+
+
+def replay_rekeys(t: Tables, changes: DataFrame, at_once: int = 1_000_000) -> DataFrame:
     """Decide every re-key in arrival order and trace where each original key ends up.
 
     Output rows of kind 'change' carry (seq, status, final key when applied); rows of
     kind 'move' map an original key to its final key; rows of kind 'step' record that
-    the rows of an original key moved to a new key at a seq. A change with a missing old or
-    new value is rejected outright; the rest are grouped by the connected component
-    of keys they link and replayed per component, in parallel across components.
+    the rows of an original key moved to a new key at a seq.
+
+    A re-key with a missing value, or whose old key has examinations or stays, is refused whatever came before it. The
+    others are replayed by groups of linked keys, in parallel, with at most ``at_once`` re-keys in one call. What stands
+    at each key is kept between turns.
     """
     # Defined here so that it is shipped to executors by value, whether or not this
     # package is installed there.
     columns = [f.name for f in REPLAY_SCHEMA.fields]
 
-    def _replay_group(pdf: pd.DataFrame) -> pd.DataFrame:
-        """Apply one component's re-keys in seq order against its own keys' state."""
-        pdf = pdf.drop(columns=["_component"]).sort_values("seq", kind="stable")
-        occupied: dict = {}
-        groups: dict = {}
-
-        def key(start, ssn):
-            return (pd.Timestamp(start), ssn)
-
-        for r in pdf.itertuples(index=False):
-            for k, in_adm, in_num in (
-                (key(r.start_date, r.ssn), r.old_in_admission, r.old_in_number),
-                (key(r.new_start_date, r.new_ssn), r.new_in_admission, r.new_in_number),
-            ):
-                if k not in occupied:
-                    occupied[k] = bool(in_adm)
-                    groups[k] = [k] if (in_adm or in_num) else []
+    def _replay_group(rekeys: pd.DataFrame, standing: pd.DataFrame) -> pd.DataFrame:
+        """Apply one group's re-keys in seq order, given the original keys that stand at its keys."""
+        origins: dict = {}
+        taken = set()
+        for r in standing.itertuples(index=False):
+            origins.setdefault((r.start_date, r.ssn), []).append((r.orig_start_date, r.orig_ssn))
+            if r.is_admission:
+                taken.add((r.start_date, r.ssn))
         out = []
-        for r in pdf.itertuples(index=False):
-            old, new = key(r.start_date, r.ssn), key(r.new_start_date, r.new_ssn)
-            ok = occupied[old] and (new == old or not occupied[new]) and not r.old_has_children
-            if ok:
-                if new != old:
-                    for origin in groups[old]:
-                        out.append(("step", r.seq, None, origin[0], origin[1], new[0], new[1]))
-                    groups[new] = groups[new] + groups[old]
-                    groups[old] = []
-                    occupied[new], occupied[old] = True, False
-                out.append(("change", r.seq, "applied", None, None, new[0], new[1]))
-            else:
+        for r in rekeys.sort_values("seq").itertuples(index=False):
+            old, new = (r.start_date, r.ssn), (r.new_start_date, r.new_ssn)
+            if old not in taken or (new != old and new in taken):
                 out.append(("change", r.seq, "rejected", None, None, None, None))
-        for location, members in groups.items():
-            for origin in members:
-                if origin != location:
-                    out.append(("move", None, None, origin[0], origin[1], location[0], location[1]))
+                continue
+            out.append(("change", r.seq, "applied", None, None, *new))
+            if new != old:
+                moving = origins.pop(old)
+                out.extend(("step", r.seq, None, *origin, *new) for origin in moving)
+                origins.setdefault(new, []).extend(moving)
+                taken.remove(old)
+                taken.add(new)
         return pd.DataFrame(out, columns=columns)
 
-    rekeys = changes_of_kind(changes, REKEY).select(
-        "seq", *KEY, "new_start_date", "new_ssn"
-    )
-    complete = (
-        F.col("start_date").isNotNull()
-        & F.col("ssn").isNotNull()
-        & F.col("new_start_date").isNotNull()
-        & F.col("new_ssn").isNotNull()
-    )
-    incomplete = rekeys.filter(~complete).select(
-        F.lit("change").alias("kind"),
-        "seq",
-        F.lit("rejected").alias("status"),
-        F.lit(None).cast(TS).alias("orig_start_date"),
-        F.lit(None).cast("string").alias("orig_ssn"),
-        F.lit(None).cast(TS).alias("final_start_date"),
-        F.lit(None).cast("string").alias("final_ssn"),
-    )
     ensure_checkpoint_dir(changes.sparkSession)
-    live = rekeys.filter(complete).checkpoint(eager=True)
-    old = F.struct(F.col("start_date"), F.col("ssn"))
-    new = F.struct(F.col("new_start_date").alias("start_date"), F.col("new_ssn").alias("ssn"))
-    components = key_components(live.select(old.alias("src"), new.alias("dst")))
+    rekeys = changes_of_kind(changes, REKEY).select("seq", *KEY, "new_start_date", "new_ssn").checkpoint(eager=True)
+    complete = rekeys.dropna()
 
     # Only keys that some re-key touches matter: each stored table is semi-joined with
     # that small key set before anything is de-duplicated, so the cost follows the
     # number of re-keys, not the size of the stored tables.
-    touched = (
-        live.select(*KEY)
-        .union(live.select(F.col("new_start_date").alias("start_date"), F.col("new_ssn").alias("ssn")))
-        .distinct()
-        .checkpoint(eager=True)
-    )
-
-    def present(df: DataFrame, flag: str, start_col: str = "start_date") -> DataFrame:
-        keys = df.select(F.col(start_col).alias("start_date"), "ssn")
-        return keys.join(touched, KEY, "left_semi").distinct().withColumn(flag, F.lit(True))
-
-    admission_keys = present(t["admission"], "_a")
-    number_keys_ = present(t["admission_number"], "_n")
-    child_keys = (
-        present(t["examination"], "_c")
-        .unionByName(present(t["room_stay"], "_c", "admission_start_date"))
-        .distinct()
-    )
-
-    enriched = live
-    for prefix, s_col, n_col in (("old", "start_date", "ssn"), ("new", "new_start_date", "new_ssn")):
-        enriched = (
-            enriched.join(
-                admission_keys.withColumnRenamed("start_date", s_col).withColumnRenamed("ssn", n_col),
-                [s_col, n_col],
-                "left",
-            )
-            .join(
-                number_keys_.withColumnRenamed("start_date", s_col).withColumnRenamed("ssn", n_col),
-                [s_col, n_col],
-                "left",
-            )
-            .withColumnRenamed("_a", f"{prefix}_in_admission")
-            .withColumnRenamed("_n", f"{prefix}_in_number")
-        )
-    enriched = enriched.join(child_keys, KEY, "left").withColumnRenamed("_c", "old_has_children")
-    enriched = enriched.withColumn("_old", old).join(
-        components.select(F.col("node").alias("_old"), "label"), "_old"
-    )
-    for c in ("old_in_admission", "old_in_number", "new_in_admission", "new_in_number", "old_has_children"):
-        enriched = enriched.withColumn(c, F.coalesce(F.col(c), F.lit(False)))
-    replayed = (
-        enriched.select(
-            F.col("label").alias("_component"),
-            "seq",
-            *KEY,
-            "new_start_date",
-            "new_ssn",
-            "old_in_admission",
-            "old_in_number",
-            "new_in_admission",
-            "new_in_number",
-            "old_has_children",
-        )
-        .groupBy("_component")
-        .applyInPandas(_replay_group, REPLAY_SCHEMA)
-    )
-    return replayed.unionByName(incomplete)
+    def present(name: str, touched: DataFrame, start: str = "start_date") -> DataFrame:
+        return t[name].select(F.col(start).alias("start_date"), "ssn").join(touched, KEY, "left_semi").distinct()
+
+    old_keys = complete.select(*KEY).distinct()
+    in_use = present("examination", old_keys).union(present("room_stay", old_keys, "admission_start_date"))
+    possible = complete.join(in_use, KEY, "left_anti").checkpoint(eager=True)
+    refused = rekeys.join(possible, "seq", "left_anti").select(F.lit("change").alias("kind"), "seq", F.lit("rejected").alias("status"))
+
+    touched = possible.select(*KEY).union(possible.select("new_start_date", "new_ssn")).distinct().checkpoint(eager=True)
+    standing = (
+        present("admission", touched).withColumn("is_admission", F.lit(True))
+        .union(present("admission_number", touched).withColumn("is_admission", F.lit(False)))
+        .groupBy(F.col("start_date").alias("orig_start_date"), F.col("ssn").alias("orig_ssn"))
+        .agg(F.max("is_admission").alias("is_admission"))
+        .select("*", F.col("orig_start_date").alias("start_date"), F.col("orig_ssn").alias("ssn"))
+    )
+    origin = ["orig_start_date", "orig_ssn"]
+    final = ["final_start_date", "final_ssn"]
+
+    def last_steps(replayed: DataFrame) -> DataFrame:
+        last = replayed.where("kind = 'step'").groupBy(*origin).agg(F.max(F.struct("seq", *final)).alias("last"))
+        return last.select(*origin, *[F.col("last").getField(x).alias(x) for x in final])
+
+    replayed = done = None
+    for turn, keys in rekey_turns(possible, at_once):
+        if done is not None:
+            moved = standing.join(last_steps(done), origin, "left")
+            kept = [F.coalesce(f, k).alias(k) for f, k in zip(final, KEY)]
+            standing = moved.select(*origin, "is_admission", *kept).checkpoint(eager=True)
+        at_keys = standing.join(keys.select("node.*", F.col("group").alias("key_group")), KEY).groupBy("key_group")
+        done = turn.groupBy("group").cogroup(at_keys).applyInPandas(_replay_group, REPLAY_SCHEMA).checkpoint(eager=True)
+        replayed = done if replayed is None else replayed.union(done)
+    away = (F.col("final_start_date") != F.col("orig_start_date")) | (F.col("final_ssn") != F.col("orig_ssn"))
+    moves = last_steps(replayed).where(away).withColumn("kind", F.lit("move"))
+    return replayed.unionByName(moves, allowMissingColumns=True).unionByName(refused, allowMissingColumns=True)
 
 
 def rekey_table(df: DataFrame, moves: DataFrame, start_col: str = "start_date") -> DataFrame:
@@ -552,7 +525,7 @@ def key_intervals(replayed: DataFrame) -> DataFrame:
     """Where the rows of each moved original key were, as seq intervals.
 
     One row per (orig key, location, from_seq, to_seq): the rows were at the location
-    for seq values strictly between from_seq and to_seq (null meaning unbounded).
+    for seq values after from_seq and up to to_seq, the re-key that moved them on (null meaning unbounded).
     Keys that never moved have no rows here and stay at their own key throughout.
     """
     steps = replayed.filter(F.col("kind") == F.lit("step")).select(
@@ -574,7 +547,7 @@ def key_intervals(replayed: DataFrame) -> DataFrame:
 
 def _covers(seq: F.Column) -> F.Column:
     return (F.col("from_seq").isNull() | (F.col("from_seq") < seq)) & (
-        F.col("to_seq").isNull() | (seq < F.col("to_seq"))
+        F.col("to_seq").isNull() | (seq <= F.col("to_seq"))
     )
 
 
@@ -610,39 +583,31 @@ def admission_at(events: DataFrame, intervals: DataFrame, admission: DataFrame)
     return events.join(moved.unionByName(unmoved), "seq", "left")
 
 
-def apply_change_feed(t: Tables, changes: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Apply every change in ascending seq, each seeing the state left by smaller seqs.
+class PlacedFeed(NamedTuple):
+    """The changes of a feed, each with the admission (its original key) that it met at its turn; null where there was none."""
 
-    Re-keys do not depend on payments or discharges, so they are replayed first (per
-    key component). A discharge then applies to the admission standing at its key at
-    its seq, and a payment to the admission standing at the single key that all rows
-    of its number stand at, at its seq. The last applied change of each kind per
-    admission wins. Kinds other than payment, discharge and rekey are rejected.
+    feed: DataFrame
+    replayed: DataFrame  # the outcome of replay_rekeys
+    discharges: DataFrame  # seq, at_start_date, at_ssn, end_date
+    payments: DataFrame  # seq, visit_cost, at_start_date, at_ssn; only those whose number stands at one key
+    numberless: DataFrame  # payments whose number stands at no key or several: seq, reason
+    rekeys: DataFrame  # seq, at_start_date, at_ssn, new_start_date, new_ssn, applied
 
-    Returns the final admission rows with ``admission_num`` (the single number held at
-    the final key, else null), the rejected changes as given with the first reason that holds, and the applied
-    discharges (seq, start_date, ssn) to summarise.
+
+def place_changes(t: Tables, changes: DataFrame) -> PlacedFeed:
+    """Find the admission that each change of the feed meets, in the state left by changes with smaller seqs.
+
+    Re-keys do not depend on payments or discharges, so they are replayed first. A discharge then meets the admission
+    standing at its key at its seq, and a payment the one at the single key that all rows of its number stand at.
     """
-    spark = changes.sparkSession
-    ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(changes.sparkSession)
     feed = changes.dropDuplicates(["seq"])
-    unknown_kind = feed.filter(~F.coalesce(F.col("kind").isin(list(KNOWN_KINDS)), F.lit(False))).select(
-        "seq", F.lit("unknown_kind").alias("reason")
-    )
     replayed = replay_rekeys(t, feed).checkpoint(eager=True)
     intervals = key_intervals(replayed).checkpoint(eager=True)
-    # discharges
     discharges = changes_of_kind(feed, DISCHARGE).select(
         "seq", F.col("start_date").alias("at_start_date"), F.col("ssn").alias("at_ssn"), "end_date"
     )
-    placed = admission_at(discharges, intervals, t["admission"])
-    applied_discharges = placed.filter(F.col("adm_start_date").isNotNull())
-    discharge_win = applied_discharges.groupBy("adm_start_date", "adm_ssn").agg(
-        F.max(F.struct("seq", "end_date")).getField("end_date").alias("_end"),
-        F.lit(True).alias("_ended"),
-    )
 
-    # payments
     payments = changes_of_kind(feed, PAYMENT).select("seq", "admission_num", "visit_cost")
     holders = (
         t["admission_number"].filter(F.col("admission_num").isNotNull())
@@ -665,15 +630,39 @@ def apply_change_feed(t: Tables, changes: DataFrame) -> tuple[DataFrame, DataFra
         "seq", "visit_cost", "_locs",
         F.col("_loc.loc_start_date").alias("at_start_date"), F.col("_loc.loc_ssn").alias("at_ssn"),
     )
-    payment_reason = (
-        F.when(F.col("_locs").isNull(), F.lit("unknown_number"))
-        .when(F.col("_locs") > 1, F.lit("ambiguous_number"))
+    reason = F.when(F.col("_locs").isNull(), "unknown_number").when(F.col("_locs") > 1, "ambiguous_number")
+    resolved = resolved.withColumn("reason", reason)
+    applied = replayed.where("kind = 'change'").select("seq", (F.col("status") == "applied").alias("applied"))
+    rekeys = changes_of_kind(feed, REKEY).join(applied, "seq").select(
+        "seq", F.col("start_date").alias("at_start_date"), F.col("ssn").alias("at_ssn"), "new_start_date", "new_ssn", "applied"
     )
-    resolved = resolved.withColumn("reason", payment_reason)
-    paid = admission_at(
-        resolved.filter(F.col("reason").isNull()).select("seq", "at_start_date", "at_ssn", "visit_cost"),
-        intervals,
-        t["admission"],
+    return PlacedFeed(
+        feed,
+        replayed,
+        admission_at(discharges, intervals, t["admission"]),
+        admission_at(resolved.where("reason is null").select("seq", "at_start_date", "at_ssn", "visit_cost"), intervals, t["admission"]),
+        resolved.where("reason is not null").select("seq", "reason"),
+        admission_at(rekeys, intervals, t["admission"]),
+    )
+
+
+def apply_change_feed(t: Tables, changes: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Apply every change in ascending seq, each seeing the state left by smaller seqs.
+
+    The last applied change of each kind per admission wins. Kinds other than payment, discharge and rekey are rejected.
+
+    Returns the final admission rows with ``admission_num`` (the single number held at
+    the final key, else null), the rejected changes as given with the first reason that holds, and the applied
+    discharges (seq, start_date, ssn) to summarise.
+    """
+    feed, replayed, placed, paid, numberless, rekeys = place_changes(t, changes)
+    unknown_kind = feed.filter(~F.coalesce(F.col("kind").isin(list(KNOWN_KINDS)), F.lit(False))).select(
+        "seq", F.lit("unknown_kind").alias("reason")
+    )
+    applied_discharges = placed.filter(F.col("adm_start_date").isNotNull())
+    discharge_win = applied_discharges.groupBy("adm_start_date", "adm_ssn").agg(
+        F.max(F.struct("seq", "end_date")).getField("end_date").alias("_end"),
+        F.lit(True).alias("_ended"),
     )
     positive = F.coalesce(F.col("visit_cost") > 0, F.lit(False))
     payment_win = paid.filter(F.col("adm_start_date").isNotNull() & positive).groupBy("adm_start_date", "adm_ssn").agg(
@@ -732,19 +721,12 @@ def apply_change_feed(t: Tables, changes: DataFrame) -> tuple[DataFrame, DataFra
     )
     final = updated.join(numbers, KEY, "left").select(*ADMISSION_COLUMNS, "admission_num")
 
-    refused = replayed.filter((F.col("kind") == F.lit("change")) & (F.col("status") == F.lit("rejected"))).select("seq")
-    refused = admission_at(
-        changes_of_kind(feed, REKEY)
-        .select("seq", F.col("start_date").alias("at_start_date"), F.col("ssn").alias("at_ssn"))
-        .join(refused, "seq", "left_semi"),
-        intervals,
-        t["admission"],
-    )
+    refused = rekeys.where("not applied")
     nowhere = F.col("adm_start_date").isNull()
     reasons = (
         unknown_kind
         .unionByName(placed.filter(nowhere).select("seq", F.lit("unknown_admission").alias("reason")))
-        .unionByName(resolved.filter(F.col("reason").isNotNull()).select("seq", "reason"))
+        .unionByName(numberless)
         .unionByName(paid.filter(nowhere | ~positive).select(
             "seq", F.when(nowhere, F.lit("unknown_admission")).otherwise(F.lit("cost_not_positive")).alias("reason")
         ))
@@ -758,6 +740,7 @@ def apply_change_feed(t: Tables, changes: DataFrame) -> tuple[DataFrame, DataFra
     )
     return final, rejected, summaries_for
 
+
 # Re-keys in seq order as a recursive walk; the state is the list of occupied keys
 # among the keys that re-keys touch.
 REKEY_ADMISSIONS_SQL = """

@@ -180,33 +180,55 @@ def daily_census(t: Tables) -> DataFrame:
     return days.join(sums, "day", "left").select("day", *running)
 
 
+def number_present(stays: DataFrame) -> DataFrame:
+    """For every room and moment ``at`` when somebody comes or goes: how many ``arrived``, ``left`` and are there ``now``.
+
+    Takes room_number, low and high. ``since`` is the start of the unbroken use that the moment belongs to, null while the
+    room is empty. Use is broken where all leave, even if others arrive at that moment.
+
+    The number is added up within months first, so that a room with very many stays is spread over tasks, and what each
+    month begins with comes from one row a month.
+    """
+    ends = F.array(
+        F.struct(F.col("low").alias("at"), F.lit(1).alias("arrived"), F.lit(0).alias("left")),
+        F.struct(F.col("high").alias("at"), F.lit(0).alias("arrived"), F.lit(1).alias("left")),
+    )
+    moves = stays.select("room_number", F.explode(ends).alias("end")).select("room_number", "end.*")
+    moments = moves.groupBy("room_number", "at").agg(F.sum("arrived").alias("arrived"), F.sum("left").alias("left"))
+    moments = moments.withColumn("month", F.trunc(F.to_date("at"), "month"))
+    net = F.sum(F.col("arrived") - F.col("left"))
+    by_month = Window.partitionBy("room_number").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    opening = moments.groupBy("room_number", "month").agg(net.alias("net"))
+    opening = opening.select("room_number", "month", F.coalesce(F.sum("net").over(by_month), F.lit(0)).alias("opening"))
+    inside = Window.partitionBy("room_number", "month").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    counted = moments.withColumn("within", net.over(inside)).join(opening, ["room_number", "month"])
+    counted = counted.withColumn("now", F.col("opening") + F.col("within"))
+
+    fresh = F.when((F.col("now") > 0) & (F.col("now") == F.col("arrived")), F.col("at"))
+    starts = counted.groupBy("room_number", "month").agg(F.max(fresh).alias("fresh"))
+    starts = starts.select("room_number", "month", F.max("fresh").over(by_month).alias("carried"))
+    since = F.coalesce(F.max(fresh).over(inside), F.col("carried"))
+    return counted.join(starts, ["room_number", "month"]).select(
+        "room_number", "at", "arrived", "left", "now", F.when(F.col("now") > 0, since).alias("since")
+    )
+
+
 def room_usage(t: Tables) -> DataFrame:
     """For every room on record: its patients, the seconds it was in use, and the most patients at once.
 
     One row per room_number: patients, used_seconds, most_patients and most_patients_at, the first moment with that
     number. Stays that overlap count once in the time; a patient's own overlapping stays are one. A stay that
     ends as another begins does not overlap it. Rooms without stays have zeros and no moment.
-
-    Arrivals and departures are summed for each moment. The number present is added up within months first, so that a
-    room with very many stays is spread over tasks, and what each month begins with comes from one row a month.
     """
     rooms = t["room"].select("room_number").dropna().distinct()
     stays = real_stays(t["room_stay"]).join(rooms, "room_number", "left_semi").where("ssn is not null")
     merged = merged_stays(stays.select("room_number", "ssn", F.col("start_date").alias("low"), F.col("end_date").alias("high")), ["room_number", "ssn"])
-    ends = F.array(F.struct(F.col("low").alias("at"), F.lit(1).alias("change")), F.struct(F.col("high").alias("at"), F.lit(-1).alias("change")))
-    moves = merged.select("room_number", F.explode(ends).alias("end")).select("room_number", "end.*")
-    moments = moves.groupBy("room_number", "at").agg(F.sum("change").alias("change")).withColumn("month", F.trunc(F.to_date("at"), "month"))
-
-    months = Window.partitionBy("room_number").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
-    opening = moments.groupBy("room_number", "month").agg(F.sum("change").alias("net"))
-    opening = opening.select("room_number", "month", F.coalesce(F.sum("net").over(months), F.lit(0)).alias("opening"))
-    so_far = Window.partitionBy("room_number", "month").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
-    present = moments.withColumn("within", F.sum("change").over(so_far)).join(opening, ["room_number", "month"])
-    now = F.col("opening") + F.col("within")
-    before = now - F.col("change")
+    present = number_present(merged)
+    now = F.col("now")
+    before = now - F.col("arrived") + F.col("left")
     # The time in use is the sum of the moments at which a room empties, less those at which it fills.
     edge = F.when((before > 0) & (now == 0), micros("at")).when((before == 0) & (now > 0), -micros("at")).otherwise(0)
-    usage = present.select("room_number", "at", now.alias("now"), edge.alias("edge")).groupBy("room_number").agg(
+    usage = present.select("room_number", "at", "now", edge.alias("edge")).groupBy("room_number").agg(
         F.floor(F.sum("edge") / 1_000_000).alias("used_seconds"),
         F.max("now").alias("most_patients"),
         F.max_by("at", F.struct("now", -micros("at"))).alias("most_patients_at"),

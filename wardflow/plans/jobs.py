@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from wardflow.operators import analytics as A
 from wardflow.operators import changes as C
+from wardflow.operators import exposure as E
 from wardflow.operators import hierarchy as H
+from wardflow.operators import history as HI
 from wardflow.operators import ingest as I
 from wardflow.operators import quality as Q
 from wardflow.operators import register as G
@@ -27,6 +29,7 @@ from wardflow.session import new_run_dir, shared_dir
 from wardflow.sources.snapshots import write_snapshot
 from wardflow.sources.tables import load_tables, table_counts, table_path, write_and_read
 from wardflow.plans.load_all import validate_and_load_all
+from wardflow.plans.load_rooms import load_rooms_and_types
 from wardflow.streaming import jobs as S
 
 
@@ -422,6 +425,12 @@ def run_discharge_summaries_applied(spark: SparkSession, tables_dir: str) -> Dat
     return P.applied_discharge_summaries(t, C.apply_change_feed(t, t["admission_change"])[2])
 
 
+def run_admission_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every state that each admission went through as the whole feed was applied."""
+    t = _load(spark, tables_dir, "admission", "admission_number", "examination", "room_stay", "admission_change")
+    return HI.admission_history(t, t["admission_change"])
+
+
 # ---------------------------------------------------------------- time and records
 
 
@@ -450,6 +459,11 @@ def run_room_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TL.room_usage(_load(spark, tables_dir, "room", "room_stay"))
 
 
+def run_trace_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Everyone who may have caught an infection that the patient with the most stays brought in."""
+    return E.trace_exposure(_load(spark, tables_dir, "room_stay")["room_stay"])
+
+
 def run_inspection_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Overdue equipment with the employees who can inspect it."""
     return R.inspection_plan(_load(spark, tables_dir, "equipment_unit", "technician_type", "room_access", "employee"))
@@ -490,6 +504,11 @@ def run_snapshot_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_snapshot(t, target)[1]
 
 
+def run_load_rooms_and_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load rooms and equipment types, then the five tables that refer to them."""
+    return load_rooms_and_types(spark, tables_dir)
+
+
 # ---------------------------------------------------------------- streaming
 
 

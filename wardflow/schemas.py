@@ -120,6 +120,12 @@ SCHEMAS: dict[str, StructType] = {
         ("room_number", LONG),
         ("occupied", LONG),
     ),
+    "equipment_type": _struct(
+        ("type_id", LONG),
+        ("model", TEXT),
+        ("operational_instructions", TEXT),
+        ("description", TEXT),
+    ),
 }
 
 # The eleven stored tables, parents before children; admission_change is a feed.
