@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import random
 import zlib
 from collections import defaultdict
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from wardflow.llm import bpe, packing, token_counts
@@ -76,6 +78,47 @@ def test_encoding_equals_the_library_and_decodes_to_the_text(spark, docs):
         assert (sha256(r.ids).digest(), bytes(r.decoded)) == (sha256(ids).digest(), text.encode())
 
 
+def test_a_batch_of_words_takes_one_call_of_the_encoder():
+    import tiktoken
+
+    table = bpe.read_ranks(vocabulary_file("byte_bpe_multi_50k.tiktoken"))
+    encoding = tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=table, special_tokens={})
+    calls = []
+
+    def encode(text):
+        calls.append(text)
+        return encoding.encode_ordinary(text)
+
+    found = [" the", "\tword's", " no123", "\n\n  été", " 日本語", "  of"]
+    sizes = np.array([len(x) for x in sorted(table, key=table.get)])
+    ids = bpe.encode_words(pa.array([x.encode() for x in found], pa.large_binary()), encode, sizes, "<u2")
+    assert [np.frombuffer(x, "<u2").tolist() for x in ids.to_pylist()] == [encoding.encode_ordinary(x) for x in found]
+    assert len(calls) == 1
+
+
+def test_words_cut_from_any_white_space_encode_like_the_text():
+    import tiktoken
+
+    table = bpe.read_ranks(vocabulary_file("byte_bpe_multi_50k.tiktoken"))
+    encoding = tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=table, special_tokens={})
+    sizes = np.array([len(x) for x in sorted(table, key=table.get)])
+    letters = "   \n\t\r\x0b\x1c\x1f\x85\xa0\u1680\u2003\u200b\u2028\u202f\u205f\u3000ab1é's.—à日"
+    dice = random.Random(7)
+    texts = ["".join(dice.choices(letters, k=dice.randint(0, 12))) for _ in range(5000)]
+    words, first = bpe.cut_words(pa.array(texts))
+    ids = bpe.encode_words(words, encoding.encode_ordinary, sizes, "<u4").to_pylist()
+    for text, begin, end in zip(texts, first[:-1], first[1:], strict=True):
+        assert np.frombuffer(b"".join(ids[begin:end]), "<u4").tolist() == encoding.encode_ordinary(text), repr(text)
+
+
+def test_missing_ids_decode_to_null_and_unknown_ones_are_refused():
+    tokens = bpe.spellings({b"a": 0, b"bc": 2})
+    ids = [np.array(x, "<u4").tobytes() for x in ([2, 0, 2], [], [1])]
+    assert bpe.decode_ids(pa.array([None, *ids[:2]], pa.binary()), tokens).to_pylist() == [None, b"bcabc", b""]
+    with pytest.raises(ValueError):
+        bpe.decode_ids(pa.array(ids[2:], pa.binary()), tokens)
+
+
 def test_empty_tables_give_no_rows(docs):
     none = docs.limit(0)
     assert token_counts.count_tokens(none, vocabulary_file("byte_bpe_50k.json")).count() == 0

@@ -55,15 +55,19 @@ def neutral_names(docs: DataFrame) -> tuple[DataFrame, list[Column]]:
     return docs.toDF(*names), [F.col(name).alias(x) for name, x in zip(names, docs.columns, strict=True)]
 
 
-def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All texts of a column as one byte array, and where each starts (one more at the end); null is empty."""
-    filled = pc.fill_null(column, "").cast(pa.large_string())
-    starts = np.frombuffer(filled.buffers()[1], np.int64, len(filled) + 1, filled.offset * 8)
-    data = filled.buffers()[2]
+def content(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All values of a large_string or large_binary column as one byte array, and where each starts (one more at the end)."""
+    starts = np.frombuffer(values.buffers()[1], np.int64, len(values) + 1, values.offset * 8)
+    data = values.buffers()[2]
     whole = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
     return whole[starts[0] : starts[-1]], starts - starts[0]
 
 
+def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All texts of a column as one byte array, and where each starts (one more at the end); null is empty."""
+    return content(pc.fill_null(column, "").cast(pa.large_string()))
+
+
 def byte_slices(
     batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
